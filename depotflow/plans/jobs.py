@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.plans import conform, observations, reports, staging, warehouse
+from depotflow.plans import conform, indicators, observations, reports, staging, warehouse
 from depotflow.settings import fresh_dir
 from depotflow.sources import read_table
 
@@ -161,3 +161,84 @@ def build_reports_job(spark: SparkSession, root: str) -> DataFrame:
     enriched(spark, root).write.mode("overwrite").parquet(f"{work}/_enriched")
     shared = spark.read.parquet(f"{work}/_enriched")
     return reports.build_reports(spark, shared, indicator_dictionary(spark, root), f"{work}/published")
+
+
+
+# --- indicator analytics ---------------------------------------------------------------------
+
+def cumulative_all_indicators_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.cumulative_all_indicators(enriched(spark, root))
+
+
+def yearly_indicator_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.yearly_indicator_stats(enriched(spark, root))
+
+
+def year_over_year_change_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.year_over_year_change(enriched(spark, root))
+
+
+def road_share_of_network_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.road_share_of_network(enriched(spark, root))
+
+
+def top_roads_per_indicator_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.top_roads_per_indicator_year(enriched(spark, root))
+
+
+def report_comparison_all_years_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.report_comparison_all_years(enriched(spark, root))
+
+
+def fleet_defect_share_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.fleet_defect_share(enriched(spark, root))
+
+
+def indicator_trend_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.indicator_trend_forecast(enriched(spark, root))
+
+
+def monthly_series_filled_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.monthly_series_filled(enriched(spark, root))
+
+
+def rolling_12_month_sum_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.rolling_12_month_sum(indicators.monthly_series_filled(enriched(spark, root)))
+
+
+def observation_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.observation_anomalies(indicators.monthly_series_filled(enriched(spark, root)))
+
+
+def late_arrival_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.late_arrival_profile(read_table(spark, root, "observations"))
+
+
+def indicator_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.indicator_coverage(enriched(spark, root))
+
+
+def period_type_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.period_type_usage(read_table(spark, root, "observations"),
+                                        read_table(spark, root, "period_types"))
+
+
+def unknown_observation_codes_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.unknown_observation_codes(read_table(spark, root, "observations"),
+                                                road_dictionary(spark, root), indicator_dictionary(spark, root))
+
+
+def dictionary_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.dictionary_conflicts(read_table(spark, root, "roads", file_order=True),
+                                           read_table(spark, root, "indicators", file_order=True))
+
+
+def approx_fact_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.approx_fact_quantiles(read_table(spark, root, "observations"))
+
+
+def observations_latest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every observation into a fresh current-values table and return that table."""
+    out = fresh_dir(spark, "observations_latest")
+    indicators.observations_latest(read_table(spark, root, "observations")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -78,13 +78,13 @@ WHERE strpos(line, 'FULL_CLIENT_NAME') = 0 AND strpos(line, 'varchar') = 0
 """
 
 ROAD_DICTIONARY = f"""
-SELECT road_key, arg_max(name, ord) AS name FROM (
+SELECT road_key, arg_max_null(name, ord) AS name FROM (
   SELECT {zero_pad('dor_id')} AS road_key, name, row_number() OVER () AS ord FROM roads)
 WHERE road_key IS NOT NULL GROUP BY road_key
 """
 
 INDICATOR_DICTIONARY = f"""
-SELECT var_key, arg_max(name, ord) AS name FROM (
+SELECT var_key, arg_max_null(name, ord) AS name FROM (
   SELECT {strip_ws('var_id')} AS var_key, {strip_ws('name')} AS name, row_number() OVER () AS ord FROM indicators)
 GROUP BY var_key
 """
