@@ -8,8 +8,19 @@ under the session's checkpoint directory and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from depotflow.plans import conform, indicators, observations, reports, staging, warehouse
+from pyspark.sql import functions as F
+
+from depotflow.plans import (
+    conform,
+    indicators,
+    observations,
+    quality,
+    register,
+    reports,
+    shop,
+    staging,
+    warehouse,
+)
 from depotflow.settings import fresh_dir
 from depotflow.sources import read_table
 
@@ -242,3 +253,138 @@ def observations_latest_job(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "observations_latest")
     indicators.observations_latest(read_table(spark, root, "observations")).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# --- shop analytics --------------------------------------------------------------------------
+
+def priced_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Conformed tasks with the raw price cell and sheet id."""
+    return conform.conform_tasks_with_price_text(read_table(spark, root, "task_sheets"),
+                                                 read_table(spark, root, "task_rows"))
+
+
+def daily_shop_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return shop.daily_shop_summary(tasks(spark, root))
+
+
+def mechanic_monthly_workload_job(spark: SparkSession, root: str) -> DataFrame:
+    return shop.mechanic_monthly_workload(tasks(spark, root))
+
+
+def mechanic_revenue_rank_job(spark: SparkSession, root: str) -> DataFrame:
+    return shop.mechanic_revenue_rank(shop.mechanic_monthly_workload(tasks(spark, root)))
+
+
+def revenue_by_operation_job(spark: SparkSession, root: str) -> DataFrame:
+    return shop.revenue_by_operation(tasks(spark, root))
+
+
+def revenue_by_manufacturer_model_job(spark: SparkSession, root: str) -> DataFrame:
+    return shop.revenue_by_manufacturer_model(tasks(spark, root))
+
+
+def client_spend_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return shop.client_spend_summary(fact_order_job(spark, root))
+
+
+def car_service_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return shop.car_service_history(tasks(spark, root))
+
+
+def top_operations_per_manufacturer_job(spark: SparkSession, root: str) -> DataFrame:
+    return shop.top_operations_per_manufacturer(tasks(spark, root))
+
+
+def repeat_repairs_30d_job(spark: SparkSession, root: str) -> DataFrame:
+    return shop.repeat_repairs_30d(tasks(spark, root))
+
+
+def workbook_inventory_job(spark: SparkSession, root: str) -> DataFrame:
+    return shop.workbook_inventory(read_table(spark, root, "task_sheets"), read_table(spark, root, "task_rows"))
+
+
+def approx_price_quantiles_by_operation_job(spark: SparkSession, root: str) -> DataFrame:
+    return shop.approx_price_quantiles_by_operation(tasks(spark, root))
+
+
+def approx_distinct_cars_per_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return shop.approx_distinct_cars_per_month(tasks(spark, root))
+
+
+def frequent_operation_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    return shop.frequent_operation_pairs(tasks(spark, root))
+
+
+def price_rule_disagreement_job(spark: SparkSession, root: str) -> DataFrame:
+    return shop.price_rule_disagreement(priced_tasks(spark, root))
+
+
+def unmatched_task_links_job(spark: SparkSession, root: str) -> DataFrame:
+    return shop.unmatched_task_links(tasks(spark, root), read_table(spark, root, "mechanics"),
+                                     staged_clients(spark, root))
+
+
+def sheet_header_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    return shop.sheet_header_audit(read_table(spark, root, "task_sheets"), read_table(spark, root, "task_rows"))
+
+
+# --- register --------------------------------------------------------------------------------
+
+def passport_licence_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    return register.passport_licence_conflicts(staged_clients(spark, root))
+
+
+def co_owned_cars_job(spark: SparkSession, root: str) -> DataFrame:
+    return register.co_owned_cars(staged_clients(spark, root))
+
+
+def client_history_scd2_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the licence history by merging the register file by file into a history table."""
+    lines = read_table(spark, root, "client_lines")
+    staged = staging.stage_clients(lines)
+    work = fresh_dir(spark, "client_history")
+    history = spark.createDataFrame([], "passport string, license string, valid_from_line bigint, "
+                                        "valid_to_line bigint, is_current boolean")
+    files = [r[0] for r in lines.groupBy("file_name").agg(F.min("line_id").alias("m")).orderBy("m").collect()]
+    names = lines.select("line_id", "file_name")
+    for i, f in enumerate(files):
+        batch = staged.join(names.filter(F.col("file_name") == f).select("line_id"), "line_id")
+        merged = register.merge_client_history(history, batch)
+        merged.write.mode("overwrite").parquet(f"{work}/v{i}")
+        history = spark.read.parquet(f"{work}/v{i}")
+    return history
+
+
+def client_household_components_job(spark: SparkSession, root: str) -> DataFrame:
+    return register.client_household_components(staged_clients(spark, root))
+
+
+# --- data checks -----------------------------------------------------------------------------
+
+def validate_client_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Check the register, write clean and quarantined lines, return the quarantined ones."""
+    lines = read_table(spark, root, "client_lines")
+    work = fresh_dir(spark, "validate_client_lines")
+    quality.write_split(quality.client_line_problems(lines), lines, "line_id", work)
+    return spark.read.parquet(f"{work}/quarantine").select("line_id", "file_name", "problems")
+
+
+def validate_task_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Check the task rows, write valid and quarantined rows, return the quarantined ones."""
+    priced = priced_tasks(spark, root)
+    work = fresh_dir(spark, "validate_task_rows")
+    rows = read_table(spark, root, "task_rows")
+    quality.write_split(quality.task_row_problems(priced), rows, "row_id", work)
+    checked = spark.read.parquet(f"{work}/quarantine").select("row_id", "problems")
+    return quality.task_row_problems(priced).select("row_id", "workbook", "sheet_pos", "row_no").join(
+        checked, "row_id")
+
+
+def validate_observations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Check the observations, write clean and quarantined rows, return the quarantined ones."""
+    obs = read_table(spark, root, "observations")
+    work = fresh_dir(spark, "validate_observations")
+    checked = quality.observation_problems(obs, road_dictionary(spark, root), indicator_dictionary(spark, root),
+                                           read_table(spark, root, "period_types"))
+    quality.write_split(checked, obs, "obs_id", work)
+    return spark.read.parquet(f"{work}/quarantine").select("obs_id", "problems")
