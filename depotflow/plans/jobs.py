@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from depotflow.plans import (
     conform,
+    exports,
     indicators,
     observations,
     quality,
@@ -388,3 +389,15 @@ def validate_observations_job(spark: SparkSession, root: str) -> DataFrame:
                                            read_table(spark, root, "period_types"))
     quality.write_split(checked, obs, "obs_id", work)
     return spark.read.parquet(f"{work}/quarantine").select("obs_id", "problems")
+
+
+# --- exports ---------------------------------------------------------------------------------
+
+def observations_to_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Export the observation table to CSV and return it read back."""
+    return exports.export_csv(spark, read_table(spark, root, "observations"), fresh_dir(spark, "observations_csv"))
+
+
+def export_observations_partitioned_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish enriched observations partitioned by year and period type; return the dataset."""
+    return exports.export_partitioned(spark, enriched(spark, root), fresh_dir(spark, "observations_by_year"))

@@ -7,8 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# CSV options that keep every value as it is: no trimming, quotes doubled, empty string
-# distinct from null, timestamps to the microsecond.
+# CSV options that keep every value as it is: no trimming, quotes doubled, timestamps to the
+# microsecond. Null is written as \N and the empty string as "", so the two stay distinct on
+# reading (Spark reads an unquoted empty field and a quoted one alike when null is "").
+CSV_NULL = "\\N"
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -16,9 +18,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": CSV_NULL,
     "emptyValue": '""',
-    "quoteAll": "false",
     "encoding": "UTF-8",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
