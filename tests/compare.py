@@ -27,31 +27,47 @@ def duck_rows(root: str, sql: str) -> list[tuple]:
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits) if abs(v) < 1e12 else float(f"{v:.{digits + 6}g}")
+def _plain(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_plain(x) for x in v)
     if isinstance(v, dict):
-        return tuple(_norm(x, digits) for x in v.values())
+        return tuple(_plain(x) for x in v.values())
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_plain(x) for x in v)
     return v
 
 
-def normalise(rows, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+def _sort_key(v):
+    if v is None:
+        return (0, "")
+    if isinstance(v, bool):
+        return (1, int(v))
+    if isinstance(v, (int, float)):
+        return (2, float(v))
+    if isinstance(v, tuple):
+        return (3, tuple(_sort_key(x) for x in v))
+    return (4, str(v))
 
 
-def diff(spark_rows, duck, digits: int = 6, show: int = 5) -> str:
-    """'' when both sides hold the same rows, else a short description of the difference."""
-    a, b = normalise(spark_rows, digits), normalise(duck, digits)
-    if a == b:
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+            return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+        return a == b
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def diff(spark_rows, duck, rel: float = 1e-9, show: int = 5) -> str:
+    """'' when both sides hold the same rows (floats within ``rel``), else a short description."""
+    a = sorted((tuple(_plain(v) for v in r) for r in spark_rows), key=lambda r: tuple(_sort_key(v) for v in r))
+    b = sorted((tuple(_plain(v) for v in r) for r in duck), key=lambda r: tuple(_sort_key(v) for v in r))
+    if len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b)):
         return ""
-    only_a, only_b = a - b, b - a
-    return (f"spark {sum(a.values())} rows, sql {sum(b.values())} rows; "
-            f"only in spark: {list(only_a.items())[:show]}; only in sql: {list(only_b.items())[:show]}")
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)][:show]
+    return f"spark {len(a)} rows, sql {len(b)} rows; first differing pairs: {bad}"
