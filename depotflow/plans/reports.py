@@ -14,8 +14,13 @@ from depotflow.sinks import publish_tables
 
 
 def _year_range(year: int):
-    """Half-open timestamp range of one calendar year; unlike ``year(c) = y`` it reaches the scan."""
-    return dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
+    """Half-open timestamp range of one calendar year; unlike ``year(c) = y`` it reaches the scan.
+
+    The bounds are naive timestamps, independent of the session time zone.
+    """
+    def start(y: int):
+        return F.lit(dt.datetime(y, 1, 1).isoformat(sep=" ")).cast("timestamp_ntz")
+    return start(year), start(year + 1)
 
 
 def report_cumulative(enriched: DataFrame, period: str = "H", indicator: str = "4110",
@@ -88,7 +93,7 @@ def report_comparison(enriched: DataFrame, period: str = "P", indicators: Sequen
     """
     start, end = _year_range(year)
     rows = enriched.filter((F.col("operiod") == period) & F.col("var_key").isin(list(indicators))
-                           & (F.col("obs_date") >= F.lit(start)) & (F.col("obs_date") < F.lit(end))
+                           & (F.col("obs_date") >= start) & (F.col("obs_date") < end)
                            & F.col("dor_name").isNotNull())
     sums = [F.coalesce(F.sum(F.when(F.col("var_key") == code, F.col("fact"))), F.lit(0.0)).alias(f"value_{code}")
             for code in indicators]
