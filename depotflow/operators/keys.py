@@ -24,15 +24,18 @@ def order_buckets(df: DataFrame, order: str, buckets: int | None = None) -> Colu
     return F.size(F.filter(arr, lambda b: b < F.col(order).cast("double")))
 
 
-def assign_dense_ids(members: DataFrame, order: str, id_col: str = "id",
-                     buckets: int | None = None) -> DataFrame:
+def assign_dense_ids(members: DataFrame, order: str | list[str], id_col: str = "id",
+                     buckets: int | None = None, bucket_by: str | None = None) -> DataFrame:
     """Number members 1..n without gaps in ascending ``order``.
 
-    ``order`` must be numeric, non-null and unique per member (for example the smallest row id
-    of the member's rows). Members are cut into order buckets; rows are numbered inside each
-    bucket and shifted by the sizes of the earlier buckets, a table of one row per bucket.
+    ``order`` (one column or several) must be non-null and unique per member, for example the
+    smallest row id of the member's rows. Members are cut into buckets of the numeric column
+    ``bucket_by`` (default: ``order`` itself), which must be the leading sort field; rows are
+    numbered inside each bucket and shifted by the sizes of the earlier buckets, a table of one
+    row per bucket.
     """
-    bucket = order_buckets(members, order, buckets)
+    order_cols = [order] if isinstance(order, str) else list(order)
+    bucket = order_buckets(members, bucket_by or order_cols[0], buckets)
     tagged = members.withColumn("_bucket", bucket)
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
@@ -40,5 +43,5 @@ def assign_dense_ids(members: DataFrame, order: str, id_col: str = "id",
         F.coalesce(F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
     numbered = tagged.join(F.broadcast(offsets), "_bucket").withColumn(
-        id_col, F.col("_offset") + F.row_number().over(Window.partitionBy("_bucket").orderBy(order)))
+        id_col, F.col("_offset") + F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)))
     return numbered.drop("_bucket", "_offset")

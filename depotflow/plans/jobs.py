@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from depotflow.plans import (
     conform,
     exports,
+    incremental,
     indicators,
     observations,
     quality,
@@ -401,3 +402,27 @@ def observations_to_csv_job(spark: SparkSession, root: str) -> DataFrame:
 def export_observations_partitioned_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish enriched observations partitioned by year and period type; return the dataset."""
     return exports.export_partitioned(spark, enriched(spark, root), fresh_dir(spark, "observations_by_year"))
+
+
+# --- incremental maintenance -----------------------------------------------------------------
+
+def upsert_dim_client_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the register into the client dimension in four batches of lines."""
+    return incremental.replay_register(spark, read_table(spark, root, "client_lines"), fresh_dir(spark, "dim_client"))
+
+
+def upsert_dim_operation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every workbook, in arrival order, into the operation dimension."""
+    out = incremental.replay_workbooks(
+        spark, read_table(spark, root, "task_sheets"), read_table(spark, root, "task_rows"),
+        read_table(spark, root, "mechanics"), read_table(spark, root, "client_lines"),
+        fresh_dir(spark, "dim_operation"), with_fact=False)
+    return out["dim_operation"].select(*incremental.OPERATION_COLUMNS)
+
+
+def incremental_fact_order_append_job(spark: SparkSession, root: str) -> DataFrame:
+    """Append fact rows workbook by workbook, keys resolved against the dimensions of each run."""
+    out = incremental.replay_workbooks(
+        spark, read_table(spark, root, "task_sheets"), read_table(spark, root, "task_rows"),
+        read_table(spark, root, "mechanics"), read_table(spark, root, "client_lines"), fresh_dir(spark, "fact_append"))
+    return out["fact_order"]

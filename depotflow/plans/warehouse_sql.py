@@ -80,3 +80,14 @@ FROM t LEFT JOIN mech ON {drop_initials('t.master')} = mech.k
 LEFT JOIN reg ON t.vin = reg.vin
 LEFT JOIN ops ON t.operation IS NOT DISTINCT FROM ops.name
 """
+
+UPSERT_DIM_OPERATION_SQL = f"""
+WITH t AS (SELECT c.operation, c.row_id, c.workbook, w.received_at FROM ({CONFORM_TASKS}) c
+           JOIN (SELECT workbook, max(received_at) AS received_at FROM task_sheets GROUP BY workbook) w
+             ON c.workbook = w.workbook),
+f AS (SELECT operation AS name, min({{'r': received_at, 'w': workbook, 'i': row_id}}) AS k FROM t GROUP BY operation)
+SELECT row_number() OVER (ORDER BY k.r, k.w, k.i) AS id, name, k.i AS first_row_id, k.r AS first_received_at FROM f
+"""
+
+INCREMENTAL_FACT_ORDER_APPEND_SQL = FACT_ORDER_SQL.replace(
+    f"ops AS ({DIM_OPERATION_SQL})", f"ops AS ({UPSERT_DIM_OPERATION_SQL})")
