@@ -15,6 +15,7 @@ from depotflow.plans import (
     exports,
     incremental,
     indicators,
+    models,
     observations,
     quality,
     register,
@@ -426,3 +427,16 @@ def incremental_fact_order_append_job(spark: SparkSession, root: str) -> DataFra
         spark, read_table(spark, root, "task_sheets"), read_table(spark, root, "task_rows"),
         read_table(spark, root, "mechanics"), read_table(spark, root, "client_lines"), fresh_dir(spark, "fact_append"))
     return out["fact_order"]
+
+
+# --- learned jobs ----------------------------------------------------------------------------
+
+def repair_price_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fit and save the price model, then predict the price of every task with an operation."""
+    return models.repair_price_model(spark, tasks(spark, root), f"{fresh_dir(spark, 'price_model')}/model")
+
+
+def client_segments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Segment warehouse clients by spend, visits and cars."""
+    return models.client_segments(shop.client_spend_summary(fact_order_job(spark, root)),
+                                  f"{fresh_dir(spark, 'client_segments')}/model")
