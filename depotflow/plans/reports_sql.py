@@ -44,3 +44,9 @@ FROM ({ENRICHED})
 WHERE operiod = 'P' AND var_key IN ('200047', '200048') AND year = 2003 AND dor_name IS NOT NULL
 GROUP BY dor_name
 """
+
+BUILD_REPORTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report_name, count(*) AS row_count FROM ({sql})" for name, sql in (
+        ("report_cumulative", REPORT_CUMULATIVE_SQL), ("report_yearly_average", REPORT_YEARLY_AVERAGE_SQL),
+        ("report_cumulative_pivot", f"SELECT DISTINCT dor_name, var_name FROM ({REPORT_CUMULATIVE_PIVOT_SQL})"),
+        ("report_comparison", REPORT_COMPARISON_SQL)))

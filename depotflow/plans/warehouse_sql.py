@@ -91,3 +91,15 @@ SELECT row_number() OVER (ORDER BY k.r, k.w, k.i) AS id, name, k.i AS first_row_
 
 INCREMENTAL_FACT_ORDER_APPEND_SQL = FACT_ORDER_SQL.replace(
     f"ops AS ({DIM_OPERATION_SQL})", f"ops AS ({UPSERT_DIM_OPERATION_SQL})")
+
+RUN_STAGING_SQL = f"""
+SELECT 'clients' AS table_name, count(*) AS row_count FROM ({STAGE_CLIENTS})
+UNION ALL SELECT 'master_tasks', count(*) FROM task_rows
+UNION ALL SELECT 'master_emps', count(*) FROM mechanics
+"""
+
+BUILD_WAREHOUSE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in (
+        ("dim_mechanic", DIM_MECHANIC_SQL), ("dim_client", DIM_CLIENT_SQL), ("dim_manufacturer", DIM_MANUFACTURER_SQL),
+        ("dim_model", DIM_MODEL_SQL), ("dim_car", DIM_CAR_SQL), ("dim_operation", DIM_OPERATION_SQL),
+        ("fact_order", FACT_ORDER_SQL)))
