@@ -77,10 +77,15 @@ def merge_operation_batch(dim: DataFrame, tasks_batch: DataFrame, received: Data
     return merge_members(dim, cands, ["name"], ["_lead", "_wb", "first_row_id"], bucket_by="_lead")
 
 
-def arrival_order(sheets: DataFrame) -> list[str]:
-    """Workbook names in arrival order (received_at, then name); one entry per workbook."""
+def arrival_runs(sheets: DataFrame, runs: int) -> list[list[str]]:
+    """Workbook names in arrival order (received_at, then name), cut into ``runs`` consecutive runs.
+
+    Only the list of workbook names reaches the driver.
+    """
     rows = sheets.groupBy("workbook").agg(F.max("received_at").alias("r")).orderBy("r", "workbook").collect()
-    return [r["workbook"] for r in rows]
+    names = [r["workbook"] for r in rows]
+    size = max(1, -(-len(names) // max(1, runs)))
+    return [names[k:k + size] for k in range(0, len(names), size)]
 
 
 def empty_operation_dim(spark: SparkSession) -> DataFrame:
@@ -93,32 +98,37 @@ def empty_client_dim(spark: SparkSession) -> DataFrame:
 
 
 def replay_workbooks(spark: SparkSession, sheets: DataFrame, rows: DataFrame, mechanics: DataFrame,
-                     lines: DataFrame, work: str, with_fact: bool = True) -> dict[str, DataFrame]:
-    """Process the workbooks one arrival at a time, as the scheduled job does.
+                     lines: DataFrame, work: str, with_fact: bool = True, runs: int = 4) -> dict[str, DataFrame]:
+    """Process the workbooks in arrival order, a run of consecutive arrivals at a time.
 
-    Each run merges the workbook's operations into ``work/dim_operation`` (a new version per run,
+    Each run merges its workbooks' operations into ``work/dim_operation`` (a new version per run,
     ids stable), resolves the fact keys against the dimensions as they stand and appends the
     fact rows to ``work/fact_order/batch=N``. Workbooks listed in ``work/processed`` are skipped.
+    The register side (staged lines and client ids) is written once and shared by all runs.
     """
     received = sheets.groupBy("workbook").agg(F.max("received_at").alias("received_at"))
-    staged = stage_clients(lines)
-    clients = dim_client(staged)
+    if with_fact:
+        stage_clients(lines).write.mode("overwrite").parquet(f"{work}/_register/staged")
+        staged = spark.read.parquet(f"{work}/_register/staged")
+        dim_client(staged).write.mode("overwrite").parquet(f"{work}/_register/dim_client")
+        clients = spark.read.parquet(f"{work}/_register/dim_client")
     dim = empty_operation_dim(spark)
     processed: set[str] = set()
-    for i, wb in enumerate(arrival_order(sheets)):
-        if wb in processed:
+    for i, run in enumerate(arrival_runs(sheets, runs)):
+        todo = [wb for wb in run if wb not in processed]
+        if not todo:
             continue
-        wb_sheets = sheets.filter(F.col("workbook") == wb)
-        batch = conform_tasks(wb_sheets, rows.join(wb_sheets.select("sheet_id"), "sheet_id"))
+        run_sheets = sheets.filter(F.col("workbook").isin(todo))
+        batch = conform_tasks(run_sheets, rows.join(run_sheets.select("sheet_id"), "sheet_id"))
         merged = merge_operation_batch(dim, batch, received)
         merged.write.mode("overwrite").parquet(f"{work}/dim_operation/v{i:06d}")
         dim = spark.read.parquet(f"{work}/dim_operation/v{i:06d}")
         if with_fact:
             fact = fact_order(batch, mechanics, staged, clients, dim.select("id", "name"))
             fact.write.mode("overwrite").parquet(f"{work}/fact_order/batch={i:06d}")
-        spark.createDataFrame([(wb,)], "workbook string").write.mode("overwrite").parquet(
+        spark.createDataFrame([(wb,) for wb in todo], "workbook string").write.mode("overwrite").parquet(
             f"{work}/processed/batch={i:06d}")
-        processed.add(wb)
+        processed.update(todo)
     out = {"dim_operation": dim}
     if with_fact:
         out["fact_order"] = spark.read.parquet(f"{work}/fact_order").drop("batch")
