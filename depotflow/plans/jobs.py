@@ -440,3 +440,20 @@ def client_segments_job(spark: SparkSession, root: str) -> DataFrame:
     """Segment warehouse clients by spend, visits and cars."""
     return models.client_segments(shop.client_spend_summary(fact_order_job(spark, root)),
                                   f"{fresh_dir(spark, 'client_segments')}/model")
+
+
+# --- published report shapes -----------------------------------------------------------------
+
+def report_cumulative_pivot_crosstab_job(spark: SparkSession, root: str) -> DataFrame:
+    """The pivot report as published: one row per (road, indicator), one column per year."""
+    return reports.cumulative_pivot_crosstab(reports.cumulative_pivot_long(enriched(spark, root)))
+
+
+def report_comparison_chart_job(spark: SparkSession, root: str) -> DataFrame:
+    """The comparison chart data with the value columns headed by the indicators' names."""
+    return reports.label_comparison(reports.report_comparison(enriched(spark, root)), indicator_dictionary(spark, root))
+
+
+def client_name_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    """Register lines held back from the client dimension: names with more than three parts."""
+    return warehouse.client_name_quarantine(staged_clients(spark, root))

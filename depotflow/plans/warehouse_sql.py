@@ -103,3 +103,8 @@ BUILD_WAREHOUSE_SQL = " UNION ALL ".join(
         ("dim_mechanic", DIM_MECHANIC_SQL), ("dim_client", DIM_CLIENT_SQL), ("dim_manufacturer", DIM_MANUFACTURER_SQL),
         ("dim_model", DIM_MODEL_SQL), ("dim_car", DIM_CAR_SQL), ("dim_operation", DIM_OPERATION_SQL),
         ("fact_order", FACT_ORDER_SQL)))
+
+CLIENT_NAME_QUARANTINE_SQL = f"""
+SELECT line_id, full_client_name, passport, license, vin FROM ({STAGE_CLIENTS})
+WHERE len(string_split(full_client_name, ' ')) > 3
+"""
