@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.operators.keys import order_buckets
+from depotflow.operators.lookup import checked_broadcast
 
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
@@ -39,6 +40,9 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: str, value: str
     offset_agg = F.sum("_part") if how == "sum" else F.max("_part")
     offsets = per_chunk.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_chunk").alias("_k_chunk"),
                                offset_agg.over(earlier).alias("_offset"))
+    # One row per (key, chunk): broadcast when its size allows, so the rows are shuffled only
+    # once, for the window below.
+    offsets = checked_broadcast(offsets)
     cond = tagged["_chunk"] == offsets["_k_chunk"]
     for k in keys:
         cond = cond & tagged[k].eqNullSafe(offsets[f"_k_{k}"])
