@@ -104,14 +104,22 @@ def top_operations_per_manufacturer(tasks: DataFrame, k: int = 3) -> DataFrame:
 def repeat_repairs_30d(tasks: DataFrame, days: int = 30) -> DataFrame:
     """Tasks repeating an operation on the same car 1 to ``days`` days after an earlier one.
 
-    The earlier task is found with a range window over the car's days, so no pairs of tasks are
-    formed; ties on the latest earlier date go to the largest row id.
+    No pairs of tasks are formed. Days are cut into buckets of ``days`` days; every task is
+    placed in its own bucket and, as a possible earlier task only, in the next bucket. A range
+    window per (car, operation, bucket) then finds the latest earlier task within ``days`` days
+    (ties on the date go to the largest row id), so a car that comes back very often is still
+    spread over many buckets.
     """
     t = with_task_dates(tasks).filter(F.col("operation").isNotNull() & F.col("work_date").isNotNull()
-                                      & F.col("car_key").isNotNull()).withColumn("_day", F.unix_date("work_date"))
-    w = Window.partitionBy("car_key", "operation").orderBy("_day").rangeBetween(-days, -1)
+                                      & F.col("car_key").isNotNull()).select(
+        "row_id", "car_key", "operation", "work_date", F.unix_date("work_date").alias("_day"))
+    t = t.withColumn("_bucket", F.floor(F.col("_day") / days))
+    own = t.withColumn("_target", F.lit(True))
+    carried = t.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_target", F.lit(False))
+    both = own.unionByName(carried)
+    w = Window.partitionBy("car_key", "operation", "_bucket").orderBy("_day").rangeBetween(-days, -1)
     prev = F.max(F.struct(F.col("_day"), F.col("row_id"))).over(w)
-    found = t.withColumn("_prev", prev).filter(F.col("_prev").isNotNull())
+    found = both.withColumn("_prev", prev).filter(F.col("_target") & F.col("_prev").isNotNull())
     return found.select("row_id", "car_key", "operation", "work_date",
                         F.col("_prev.row_id").alias("previous_row_id"),
                         (F.col("_day") - F.col("_prev._day")).cast("int").alias("days_since"))
