@@ -3,9 +3,9 @@
 from depotflow.operators.dictionaries import index_unique, last_wins, with_file_order
 from depotflow.operators.keys import assign_dense_ids, order_buckets
 from depotflow.operators.lookup import checked_broadcast, fits_in_rows, null_safe_join
-from depotflow.operators.windows import running_aggregate
+from depotflow.operators.windows import neighbour_value, running_aggregate
 
 __all__ = [
     "assign_dense_ids", "checked_broadcast", "fits_in_rows", "index_unique", "last_wins",
-    "null_safe_join", "order_buckets", "running_aggregate", "with_file_order",
+    "neighbour_value", "null_safe_join", "order_buckets", "running_aggregate", "with_file_order",
 ]

@@ -56,3 +56,34 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: str, value: str
         local = F.max(value).over(inside)
         result = F.greatest(F.col("_offset"), local)
     return joined.withColumn(out, result).drop("_chunk", "_offset")
+
+
+def neighbour_value(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
+                    previous: bool = True, chunks: int | None = None) -> DataFrame:
+    """Add ``out``: ``value`` on the previous (or next) row of the same ``keys`` in ``order``.
+
+    The same result as ``lag``/``lead`` over a window partitioned by ``keys``, without putting
+    all rows of one key into one task. ``order`` is numeric and unique. ``out`` is null on a
+    key's first (or last) row. A null ``value`` on the neighbouring row is returned as null.
+    """
+    keys = list(keys)
+    chunk = order_buckets(df, order, chunks)
+    tagged = df.withColumn("_chunk", chunk)
+    # The value is wrapped in a struct so that "no neighbour" (null struct) and "neighbour
+    # holds null" (struct of null) stay apart.
+    boxed = F.struct(F.col(value).alias("v"))
+    edge = F.max_by(boxed, order) if previous else F.min_by(boxed, order)
+    per_chunk = tagged.groupBy(*keys, "_chunk").agg(edge.alias("_edge"))
+    by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
+    carried = F.lag("_edge").over(by_chunk) if previous else F.lead("_edge").over(by_chunk)
+    carry = per_chunk.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_chunk").alias("_k_chunk"),
+                             carried.alias("_carry"))
+    # One row per (key, chunk) that holds rows: broadcast when its size allows.
+    carry = checked_broadcast(carry)
+    cond = tagged["_chunk"] == carry["_k_chunk"]
+    for k in keys:
+        cond = cond & tagged[k].eqNullSafe(carry[f"_k_{k}"])
+    joined = tagged.join(carry, cond, "left").drop("_k_chunk", *[f"_k_{k}" for k in keys])
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(order)
+    local = F.lag(boxed).over(inside) if previous else F.lead(boxed).over(inside)
+    return joined.withColumn(out, F.coalesce(local, F.col("_carry")).getField("v")).drop("_chunk", "_carry")

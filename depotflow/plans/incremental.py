@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from depotflow.operators import assign_dense_ids
 from depotflow.plans.conform import conform_tasks
+from depotflow.plans.register import merge_client_history
 from depotflow.plans.staging import stage_clients
 from depotflow.plans.warehouse import CLIENT_MEMBER, dim_client, fact_order, split_client_names
 
@@ -142,17 +143,36 @@ def line_batches(lines: DataFrame, batches: int) -> list[tuple[int | None, int |
     return list(zip(bounds[:-1], bounds[1:]))
 
 
+def _in_range(low: int | None, high: int | None):
+    cond = F.lit(True)
+    if low is not None:
+        cond = cond & (F.col("line_id") > low)
+    if high is not None:
+        cond = cond & (F.col("line_id") <= high)
+    return cond
+
+
 def replay_register(spark: SparkSession, lines: DataFrame, work: str, batches: int = 4) -> DataFrame:
     """Merge the register into the client dimension batch by batch in line order."""
     dim = empty_client_dim(spark)
     for i, (low, high) in enumerate(line_batches(lines, batches)):
-        cond = F.lit(True)
-        if low is not None:
-            cond = cond & (F.col("line_id") > low)
-        if high is not None:
-            cond = cond & (F.col("line_id") <= high)
-        merged, quarantine = merge_client_batch(dim, lines.filter(cond))
+        merged, quarantine = merge_client_batch(dim, lines.filter(_in_range(low, high)))
         merged.write.mode("overwrite").parquet(f"{work}/dim_client/v{i:06d}")
         quarantine.write.mode("overwrite").parquet(f"{work}/quarantine/batch={i:06d}")
         dim = spark.read.parquet(f"{work}/dim_client/v{i:06d}")
     return dim
+
+
+def replay_client_history(spark: SparkSession, lines: DataFrame, work: str, batches: int = 4) -> DataFrame:
+    """Merge the register into the licence history batch by batch in line order.
+
+    Each batch adds its versions and closes the current versions they follow; every merged
+    history is written before the next batch reads it, so the lineage stays one batch long.
+    """
+    history = spark.createDataFrame([], "passport string, license string, valid_from_line bigint, "
+                                        "valid_to_line bigint, is_current boolean")
+    for i, (low, high) in enumerate(line_batches(lines, batches)):
+        merged = merge_client_history(history, stage_clients(lines.filter(_in_range(low, high))))
+        merged.write.mode("overwrite").parquet(f"{work}/history/v{i:06d}")
+        history = spark.read.parquet(f"{work}/history/v{i:06d}")
+    return history

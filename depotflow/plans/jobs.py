@@ -342,20 +342,9 @@ def co_owned_cars_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def client_history_scd2_job(spark: SparkSession, root: str) -> DataFrame:
-    """Build the licence history by merging the register file by file into a history table."""
-    lines = read_table(spark, root, "client_lines")
-    staged = staging.stage_clients(lines)
-    work = fresh_dir(spark, "client_history")
-    history = spark.createDataFrame([], "passport string, license string, valid_from_line bigint, "
-                                        "valid_to_line bigint, is_current boolean")
-    files = [r[0] for r in lines.groupBy("file_name").agg(F.min("line_id").alias("m")).orderBy("m").collect()]
-    names = lines.select("line_id", "file_name")
-    for i, f in enumerate(files):
-        batch = staged.join(names.filter(F.col("file_name") == f).select("line_id"), "line_id")
-        merged = register.merge_client_history(history, batch)
-        merged.write.mode("overwrite").parquet(f"{work}/v{i}")
-        history = spark.read.parquet(f"{work}/v{i}")
-    return history
+    """Build the licence history by merging the register into it in four batches of lines."""
+    return incremental.replay_client_history(spark, read_table(spark, root, "client_lines"),
+                                             fresh_dir(spark, "client_history"))
 
 
 def client_household_components_job(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from depotflow.functions import car_key
 from depotflow.operators.graph import connected_components
+from depotflow.operators.windows import neighbour_value
 
 
 def passport_licence_conflicts(staged: DataFrame) -> DataFrame:
@@ -32,24 +33,28 @@ HISTORY_COLUMNS = ["passport", "license", "valid_from_line", "valid_to_line", "i
 
 
 def _version_starts(lines: DataFrame, previous: DataFrame | None = None) -> DataFrame:
-    """Lines where a passport's licence changes, ``(passport, license, valid_from_line)``."""
-    w = Window.partitionBy("passport").orderBy("line_id")
-    prev = F.lag("license").over(w)
+    """Lines where a passport's licence changes, ``(passport, license, valid_from_line)``.
+
+    The previous line of a passport is found in bounded pieces of ``line_id`` order, so a
+    passport with a very large share of the register is not held by one task.
+    """
+    flagged = neighbour_value(lines, ["passport"], "line_id", "license", "_prev")
+    prev = F.col("_prev")
     if previous is not None:
-        lines = lines.join(previous, "passport", "left")
-        prev = F.coalesce(prev, F.col("_stored_license"))
-    else:
-        lines = lines.withColumn("_stored_license", F.lit(None).cast("string"))
-    flagged = lines.withColumn("_prev", prev)
+        flagged = flagged.join(previous, "passport", "left")
+        # The first batch line of a passport has no previous line in the batch; it compares
+        # with the stored current version.
+        prev = F.coalesce(F.col("_prev"), F.col("_stored_license"))
+    flagged = flagged.withColumn("_prev", prev)
     starts = flagged.filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("license")))
     return starts.select("passport", "license", F.col("line_id").alias("valid_from_line"))
 
 
 def _close(versions: DataFrame) -> DataFrame:
-    w = Window.partitionBy("passport").orderBy("valid_from_line")
-    nxt = F.lead("valid_from_line").over(w)
-    return versions.select("passport", "license", "valid_from_line", nxt.alias("valid_to_line"),
-                           nxt.isNull().alias("is_current"))
+    nxt = neighbour_value(versions, ["passport"], "valid_from_line", "valid_from_line", "valid_to_line",
+                          previous=False)
+    return nxt.select("passport", "license", "valid_from_line", "valid_to_line",
+                      F.col("valid_to_line").isNull().alias("is_current"))
 
 
 def client_history_scd2(staged: DataFrame) -> DataFrame:

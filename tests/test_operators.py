@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from depotflow.operators import assign_dense_ids, index_unique, last_wins, running_aggregate
+from depotflow.operators import assign_dense_ids, index_unique, last_wins, neighbour_value, running_aggregate
 from depotflow.operators.graph import connected_components
 
 
@@ -45,6 +45,25 @@ def test_running_aggregate_matches_pandas(spark, how, exclusive):
     assert got == expected
 
 
+@pytest.mark.parametrize("previous,chunks", [(True, 1), (True, 8), (False, 8), (False, 30)])
+def test_neighbour_value_matches_brute_force(spark, previous, chunks):
+    rng = random.Random(11)
+    rows = []
+    for i in rng.sample(range(1, 50_000), 1500):
+        key = "hot" if rng.random() < 0.5 else rng.choice(["a", "b", "c", None])
+        value = None if rng.random() < 0.15 else f"v{rng.randint(0, 9)}"
+        rows.append((i, key, value))
+    df = spark.createDataFrame(rows, "o bigint, k string, v string").repartition(6)
+    got = {r["o"]: r["n"] for r in neighbour_value(df, ["k"], "o", "v", "n", previous, chunks).collect()}
+    expected = {}
+    for k in {r[1] for r in rows}:
+        seq = sorted((r for r in rows if r[1] == k), key=lambda r: r[0])
+        for j, (o, _, _) in enumerate(seq):
+            near = j - 1 if previous else j + 1
+            expected[o] = seq[near][2] if 0 <= near < len(seq) else None
+    assert got == expected
+
+
 def test_last_wins_takes_latest_row(spark):
     df = spark.createDataFrame([("a", "x", 1), ("a", "y", 3), ("b", None, 5), ("b", "z", 2), ("a", "w", 2)],
                                "k string, v string, o int")
