@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.functions import parse_hours, parse_work_date
+from depotflow.operators.lookup import checked_broadcast
 
 # Candidate back-off chains, finest group first; every chain ends with the operation alone and
 # then all rows.
@@ -81,10 +82,12 @@ class PriceModel:
                 for c in level:
                     e = out[c].eqNullSafe(t[f"_l{i}_{c}"])
                     cond = e if cond is None else cond & e
-                out = out.join(F.broadcast(t) if len(level) <= 1 else t, cond, "left")
+                out = out.join(checked_broadcast(t) if len(level) <= 1 else t, cond, "left")
+                picks.append(F.col(f"_m{i}"))
             else:
-                out = out.crossJoin(F.broadcast(t))
-            picks.append(F.col(f"_m{i}"))
+                # The overall median is one number (null without training rows).
+                overall = t.first()
+                picks.append(F.lit(overall[f"_m{i}"] if overall is not None else None).cast("double"))
         keep = [c for c in out.columns if not c.startswith("_l") and not c.startswith("_m")]
         return out.select(*keep, F.coalesce(*picks).alias("predicted_price"))
 
