@@ -6,24 +6,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def order_buckets(df: DataFrame, order: str, buckets: int | None = None) -> Column:
-    """An order-preserving bucket number for the numeric column ``order``.
+def order_bounds(df: DataFrame, order: str, buckets: int | None = None) -> list[float]:
+    """Bounds cutting the numeric column ``order`` into about ``buckets`` equal-count buckets.
 
-    Bucket bounds are approximate quantiles, so each bucket holds about ``1/buckets`` of the
+    The bounds are approximate quantiles, so each bucket holds about ``1/buckets`` of the
     rows whatever the distribution. Only the bounds (``buckets - 1`` numbers) reach the driver.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     if n <= 1:
-        return F.lit(0)
+        return []
     probs = [i / n for i in range(1, n)]
-    bounds = sorted(set(b for b in df.approxQuantile(order, probs, 1.0 / (4 * n)) if b is not None))
+    return sorted(set(float(b) for b in df.approxQuantile(order, probs, 1.0 / (4 * n)) if b is not None))
+
+
+def bucket_of(order: str, bounds: list[float]) -> Column:
+    """The bucket number of ``order``: how many of the sorted ``bounds`` lie below it."""
     if not bounds:
         return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
+    arr = F.array(*[F.lit(b) for b in bounds])
     return F.size(F.filter(arr, lambda b: b < F.col(order).cast("double")))
 
 
+def order_buckets(df: DataFrame, order: str, buckets: int | None = None) -> Column:
+    """An order-preserving bucket number for the numeric column ``order`` (see ``order_bounds``)."""
+    return bucket_of(order, order_bounds(df, order, buckets))
+
+
 def assign_dense_ids(members: DataFrame, order: str | list[str], id_col: str = "id",
                      buckets: int | None = None, bucket_by: str | None = None) -> DataFrame:
     """Number members 1..n without gaps in ascending ``order``.

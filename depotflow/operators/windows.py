@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.operators.keys import order_buckets
+from depotflow.operators.keys import bucket_of, order_buckets
 from depotflow.operators.lookup import checked_broadcast
 
 
@@ -59,15 +59,17 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: str, value: str
 
 
 def neighbour_value(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
-                    previous: bool = True, chunks: int | None = None) -> DataFrame:
+                    previous: bool = True, chunks: int | None = None,
+                    bounds: list[float] | None = None) -> DataFrame:
     """Add ``out``: ``value`` on the previous (or next) row of the same ``keys`` in ``order``.
 
     The same result as ``lag``/``lead`` over a window partitioned by ``keys``, without putting
     all rows of one key into one task. ``order`` is numeric and unique. ``out`` is null on a
     key's first (or last) row. A null ``value`` on the neighbouring row is returned as null.
+    ``bounds`` (from ``order_bounds``) may be given to share one set of chunks between calls.
     """
     keys = list(keys)
-    chunk = order_buckets(df, order, chunks)
+    chunk = bucket_of(order, bounds) if bounds is not None else order_buckets(df, order, chunks)
     tagged = df.withColumn("_chunk", chunk)
     # The value is wrapped in a struct so that "no neighbour" (null struct) and "neighbour
     # holds null" (struct of null) stay apart.

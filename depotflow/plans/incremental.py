@@ -163,16 +163,32 @@ def replay_register(spark: SparkSession, lines: DataFrame, work: str, batches: i
     return dim
 
 
-def replay_client_history(spark: SparkSession, lines: DataFrame, work: str, batches: int = 4) -> DataFrame:
-    """Merge the register into the licence history batch by batch in line order.
+def file_runs(lines: DataFrame, runs: int) -> list[tuple[int | None, int | None]]:
+    """``(low, high]`` line_id ranges holding the register files in at most ``runs`` runs.
 
-    Each batch adds its versions and closes the current versions they follow; every merged
-    history is written before the next batch reads it, so the lineage stays one batch long.
+    Files hold consecutive line ids, so a run of consecutive files is one range. Only one
+    number per file reaches the driver.
     """
+    starts = [r["s"] for r in lines.groupBy("file_name").agg(F.min("line_id").alias("s")).orderBy("s").collect()]
+    size = max(1, -(-len(starts) // max(1, runs)))
+    cuts = [starts[k] - 1 for k in range(size, len(starts), size)]
+    bounds = [None, *cuts, None]
+    return list(zip(bounds[:-1], bounds[1:]))
+
+
+def replay_client_history(spark: SparkSession, lines: DataFrame, work: str, runs: int = 4) -> DataFrame:
+    """Merge the register into the licence history file by file, in runs of consecutive files.
+
+    The register is staged once; each run reads its line range from the staged table. Each
+    run adds its versions and closes the current versions they follow; every merged history
+    is written before the next run reads it, so the lineage stays one run long.
+    """
+    stage_clients(lines).write.mode("overwrite").parquet(f"{work}/staged")
+    staged = spark.read.parquet(f"{work}/staged")
     history = spark.createDataFrame([], "passport string, license string, valid_from_line bigint, "
                                         "valid_to_line bigint, is_current boolean")
-    for i, (low, high) in enumerate(line_batches(lines, batches)):
-        merged = merge_client_history(history, stage_clients(lines.filter(_in_range(low, high))))
+    for i, (low, high) in enumerate(file_runs(lines, runs)):
+        merged = merge_client_history(history, staged.filter(_in_range(low, high)))
         merged.write.mode("overwrite").parquet(f"{work}/history/v{i:06d}")
         history = spark.read.parquet(f"{work}/history/v{i:06d}")
     return history

@@ -342,7 +342,7 @@ def co_owned_cars_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def client_history_scd2_job(spark: SparkSession, root: str) -> DataFrame:
-    """Build the licence history by merging the register into it in four batches of lines."""
+    """Build the licence history by merging the register into it file by file."""
     return incremental.replay_client_history(spark, read_table(spark, root, "client_lines"),
                                              fresh_dir(spark, "client_history"))
 
@@ -428,7 +428,7 @@ def repair_price_model_job(spark: SparkSession, root: str) -> DataFrame:
 def client_segments_job(spark: SparkSession, root: str) -> DataFrame:
     """Segment warehouse clients by spend, visits and cars."""
     return models.client_segments(shop.client_spend_summary(fact_order_job(spark, root)),
-                                  f"{fresh_dir(spark, 'client_segments')}/model")
+                                  fresh_dir(spark, "client_segments"))
 
 
 # --- published report shapes -----------------------------------------------------------------

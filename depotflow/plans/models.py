@@ -135,17 +135,22 @@ def repair_price_model(spark: SparkSession, tasks: DataFrame, model_path: str) -
     return model.predict(features).select("row_id", "predicted_price")
 
 
-def client_segments(spend: DataFrame, model_path: str, k: int = 4, seed: int = 7) -> DataFrame:
+def client_segments(spend: DataFrame, work: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster clients by spend, visits and cars with k-means on standardised log features.
 
-    ``spend`` is client_spend_summary. The fitted pipeline is saved to ``model_path``.
+    ``spend`` is client_spend_summary. The features are written once to ``work/features``
+    (fitting passes over them several times, and ``spend`` comes from the whole order fact);
+    the fitted pipeline is saved to ``work/model``.
     """
-    feats = spend.select("client_id", "tasks", "cars", "spend",
-                         F.log1p("spend").alias("_s"), F.log1p("tasks").alias("_t"), F.log1p("cars").alias("_c"))
+    spark = spend.sparkSession
+    (spend.select("client_id", "tasks", "cars", "spend",
+                  F.log1p("spend").alias("_s"), F.log1p("tasks").alias("_t"), F.log1p("cars").alias("_c"))
+     .write.mode("overwrite").parquet(f"{work}/features"))
+    feats = spark.read.parquet(f"{work}/features")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["_s", "_t", "_c"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=seed)])
-    pipeline.fit(feats).write().overwrite().save(model_path)
-    scored = PipelineModel.load(model_path).transform(feats)
+    pipeline.fit(feats).write().overwrite().save(f"{work}/model")
+    scored = PipelineModel.load(f"{work}/model").transform(feats)
     return scored.select("client_id", F.col("segment").cast("int"), "tasks", "cars", "spend")

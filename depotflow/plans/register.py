@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from depotflow.functions import car_key
 from depotflow.operators.graph import connected_components
+from depotflow.operators.keys import order_bounds
 from depotflow.operators.windows import neighbour_value
 
 
@@ -32,13 +33,14 @@ def co_owned_cars(staged: DataFrame) -> DataFrame:
 HISTORY_COLUMNS = ["passport", "license", "valid_from_line", "valid_to_line", "is_current"]
 
 
-def _version_starts(lines: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+def _version_starts(lines: DataFrame, previous: DataFrame | None = None,
+                    bounds: list[float] | None = None) -> DataFrame:
     """Lines where a passport's licence changes, ``(passport, license, valid_from_line)``.
 
     The previous line of a passport is found in bounded pieces of ``line_id`` order, so a
     passport with a very large share of the register is not held by one task.
     """
-    flagged = neighbour_value(lines, ["passport"], "line_id", "license", "_prev")
+    flagged = neighbour_value(lines, ["passport"], "line_id", "license", "_prev", bounds=bounds)
     prev = F.col("_prev")
     if previous is not None:
         flagged = flagged.join(previous, "passport", "left")
@@ -50,9 +52,9 @@ def _version_starts(lines: DataFrame, previous: DataFrame | None = None) -> Data
     return starts.select("passport", "license", F.col("line_id").alias("valid_from_line"))
 
 
-def _close(versions: DataFrame) -> DataFrame:
+def _close(versions: DataFrame, bounds: list[float] | None = None) -> DataFrame:
     nxt = neighbour_value(versions, ["passport"], "valid_from_line", "valid_from_line", "valid_to_line",
-                          previous=False)
+                          previous=False, bounds=bounds)
     return nxt.select("passport", "license", "valid_from_line", "valid_to_line",
                       F.col("valid_to_line").isNull().alias("is_current"))
 
@@ -60,7 +62,8 @@ def _close(versions: DataFrame) -> DataFrame:
 def client_history_scd2(staged: DataFrame) -> DataFrame:
     """Licence history per passport: a version per change of licence in register order."""
     lines = staged.filter(F.col("passport") != "").select("passport", "license", "line_id")
-    return _close(_version_starts(lines))
+    bounds = order_bounds(lines, "line_id")
+    return _close(_version_starts(lines, bounds=bounds), bounds)
 
 
 def merge_client_history(history: DataFrame, staged_batch: DataFrame) -> DataFrame:
@@ -68,18 +71,20 @@ def merge_client_history(history: DataFrame, staged_batch: DataFrame) -> DataFra
 
     New versions start where a licence differs from the passport's previous line, the first
     batch line comparing with the stored current version. A current version that is followed
-    by a new one is closed at the new version's first line.
+    by a new one is closed at the new version's first line. Versions start at line ids, so
+    one set of ``line_id`` chunks serves both the line and the version lookups.
     """
     lines = staged_batch.filter(F.col("passport") != "").select("passport", "license", "line_id")
+    bounds = order_bounds(lines, "line_id")
     current = history.filter("is_current").select("passport", F.col("license").alias("_stored_license"))
-    new = _version_starts(lines, current)
+    new = _version_starts(lines, current, bounds)
     first_new = new.groupBy(F.col("passport").alias("_p")).agg(F.min("valid_from_line").alias("_next"))
     closed = history.join(first_new, history["passport"] == first_new["_p"], "left").select(
         "passport", "license", "valid_from_line",
         F.when(F.col("is_current") & F.col("_next").isNotNull(), F.col("_next")).otherwise(F.col("valid_to_line"))
         .alias("valid_to_line"),
         (F.col("is_current") & F.col("_next").isNull()).alias("is_current"))
-    return closed.unionByName(_close(new)).select(*HISTORY_COLUMNS)
+    return closed.unionByName(_close(new, bounds)).select(*HISTORY_COLUMNS)
 
 
 def client_household_components(staged: DataFrame) -> DataFrame:

@@ -114,3 +114,15 @@ def test_history_merge_equals_one_pass(spark):
     assert sorted(tuple(r) for r in step.collect()) == whole
     assert ("0100000001", "000011", 5, None, True) in whole
     assert ("0100000001", "000077", 3, 5, False) in whole
+
+
+def test_history_replayed_by_files_equals_one_pass(spark, tmp_path):
+    files = {1: "r1.txt", 2: "r1.txt", 3: "r2.txt", 4: "r3.txt", 5: "r3.txt"}
+    lines = register_lines(spark).withColumn(
+        "file_name", F.element_at(F.create_map(*[F.lit(x) for kv in files.items() for x in kv]), F.col("line_id")))
+    assert incremental.file_runs(lines, 2) == [(None, 3), (3, None)]
+    assert incremental.file_runs(lines, 3) == [(None, 2), (2, 3), (3, None)]
+    whole = sorted(tuple(r) for r in register.client_history_scd2(stage_clients(lines)).collect())
+    for runs in (1, 2, 3):
+        got = incremental.replay_client_history(spark, lines, str(tmp_path / f"runs{runs}"), runs)
+        assert sorted(tuple(r) for r in got.collect()) == whole
