@@ -177,6 +177,15 @@ SELECT passport, license, valid_from_line,
 FROM v
 """
 
+CLIENT_HOUSEHOLD_COMPONENTS_SQL = f"""
+WITH RECURSIVE p AS (SELECT passport, NULLIF(upper({strip_ws('vin')}), '') AS car
+                     FROM ({STAGE_CLIENTS}) WHERE passport <> ''),
+link AS (SELECT DISTINCT a.passport AS src, b.passport AS dst FROM p a JOIN p b ON a.car = b.car),
+reach(src, dst) AS (SELECT passport, passport FROM p
+                    UNION SELECT r.src, link.dst FROM reach r JOIN link ON r.dst = link.src)
+SELECT src AS passport, min(dst) AS household, count(DISTINCT dst) AS household_size FROM reach GROUP BY src
+"""
+
 VALIDATE_CLIENT_LINES_SQL = f"""
 WITH r AS (SELECT c.line_id, c.file_name, c.line, s.full_client_name, s.passport, s.license, s.vin,
                   min(c.line_id) OVER (PARTITION BY c.line) AS first_id
