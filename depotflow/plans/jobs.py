@@ -422,7 +422,7 @@ def incremental_fact_order_append_job(spark: SparkSession, root: str) -> DataFra
 
 def repair_price_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save the price model, then predict the price of every task with an operation."""
-    return models.repair_price_model(spark, tasks(spark, root), f"{fresh_dir(spark, 'price_model')}/model")
+    return models.repair_price_model(spark, tasks(spark, root), fresh_dir(spark, "price_model"))
 
 
 def client_segments_job(spark: SparkSession, root: str) -> DataFrame:

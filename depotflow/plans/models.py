@@ -127,11 +127,17 @@ def train_price_model(features: DataFrame) -> PriceModel:
     return PriceModel.fit(train, CHAINS[best])
 
 
-def repair_price_model(spark: SparkSession, tasks: DataFrame, model_path: str) -> DataFrame:
-    """Fit the price model, save it to ``model_path`` and predict every task with an operation."""
-    features = price_features(tasks.filter(F.col("operation").isNotNull()))
-    train_price_model(features).save(spark, model_path)
-    model = PriceModel.load(spark, model_path)
+def repair_price_model(spark: SparkSession, tasks: DataFrame, work: str) -> DataFrame:
+    """Fit the price model, save it to ``work/model`` and predict every task with an operation.
+
+    The features are written once to ``work/features``: choosing the chain fits and scores
+    every candidate over them.
+    """
+    price_features(tasks.filter(F.col("operation").isNotNull())).write.mode("overwrite").parquet(
+        f"{work}/features")
+    features = spark.read.parquet(f"{work}/features")
+    train_price_model(features).save(spark, f"{work}/model")
+    model = PriceModel.load(spark, f"{work}/model")
     return model.predict(features).select("row_id", "predicted_price")
 
 
