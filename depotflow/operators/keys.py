@@ -21,11 +21,29 @@ def order_bounds(df: DataFrame, order: str, buckets: int | None = None) -> list[
 
 
 def bucket_of(order: str, bounds: list[float]) -> Column:
-    """The bucket number of ``order``: how many of the sorted ``bounds`` lie below it."""
+    """The bucket number of ``order``: how many of the sorted ``bounds`` lie below it.
+
+    A binary search over the bounds (steps of descending powers of two), so a row costs
+    about log2(len(bounds)) comparisons however many buckets there are.
+    """
     if not bounds:
         return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < F.col(order).cast("double")))
+    n = len(bounds)
+    arr = F.array(*[F.lit(float(b)) for b in bounds])
+    x = F.col(order).cast("double")
+    steps = []
+    step = 1
+    while step * 2 <= n:
+        step *= 2
+    while step >= 1:
+        steps.append(step)
+        step //= 2
+
+    def lift(acc, s):
+        nxt = acc + s
+        return F.when((nxt <= n) & (F.element_at(arr, nxt) < x), nxt).otherwise(acc)
+
+    return F.aggregate(F.array(*[F.lit(s) for s in steps]), F.lit(0), lift)
 
 
 def order_buckets(df: DataFrame, order: str, buckets: int | None = None) -> Column:
