@@ -98,8 +98,7 @@ def ngrams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     if count <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     first = np.flatnonzero(words.row[:count] == words.row[size - 1 :])
-    total, factor = np.zeros(count, np.uint64), _PRIME
-    for i in range(size):
+    total = np.zeros(count, np.uint64)
+    for i, factor in enumerate(np.cumprod(np.full(size, _PRIME), dtype=np.uint64)):
         total += words.hash[i : i + count] * factor
-        factor = factor * _PRIME + np.uint64(2 * i)
     return first, mix(total[first])
