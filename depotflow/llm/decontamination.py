@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotflow.llm.columns import keep_where, set_apart
 from depotflow.llm.words import ALPHANUMERIC, Words, find_words, ngrams, pieces
 from depotflow.settings import fresh_dir
 
@@ -133,9 +134,7 @@ def mark_benchmark_words(docs: DataFrame, benchmark: DataFrame, size: int = 10,
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """The documents in which no window of a benchmark item occurs, with their own columns."""
-    held = [F.col(name).alias(f"own_{name}") for name in docs.columns if name != "text"]
-    marked = mark_benchmark_words(docs.select("text", *held), benchmark, size).where(F.size("spans") == 0)
-    return marked.select(*[F.col(name if name == "text" else f"own_{name}").alias(name) for name in docs.columns])
+    return keep_where(docs, ["text"], lambda rows: mark_benchmark_words(rows, benchmark, size), "size(spans) = 0")
 
 
 def cut_benchmark_words(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
@@ -152,5 +151,6 @@ def cut_benchmark_words(docs: DataFrame, benchmark: DataFrame, size: int = 10) -
                         texts[row] = texts[row][:begin] + texts[row][end:]
             yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
-    marked = mark_benchmark_words(docs, benchmark, size)
-    return marked.mapInArrow(cut, marked.schema).drop("n_words", "spans", "items")
+    renamed, own = set_apart(docs, ["text"])
+    marked = mark_benchmark_words(renamed, benchmark, size)
+    return marked.mapInArrow(cut, marked.schema).select(*own)

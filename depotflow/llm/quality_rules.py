@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotflow.llm.columns import keep_where
 from depotflow.llm.words import SPACES, find_words, ngrams, pieces, text_bytes
 
 #: Very common words of each language.
@@ -161,3 +162,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     kept = docs.drop(*columns)
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields]
     return kept.mapInArrow(judge, ", ".join(fields + [f"{name} {kind}" for name, kind in columns.items()]))
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The documents that pass the quality rules, with their own columns."""
+    return keep_where(docs, ["text", "lang"], judge_quality, "kept")

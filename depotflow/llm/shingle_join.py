@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.llm.words import SPACED, Words, find_words, mix, ngrams, pieces
+from depotflow.llm.columns import set_apart
+from depotflow.llm.words import Words, find_words, mix, ngrams, pieces
 from depotflow.operators.graph import connected_components
 from depotflow.settings import fresh_dir
 
@@ -70,21 +71,21 @@ def _lists(rows: np.ndarray, values: np.ndarray, texts: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def hashed_sets(docs: DataFrame, size: int, share: float, keys: str = "doc_id", text: str = "text") -> DataFrame:
-    """`keys`, set_id, n_shingles and the shingles whose hash lies in the first `share` of all hashes."""
+def hashed_sets(docs: DataFrame, size: int, share: float) -> DataFrame:
+    """doc_id, text_id, set_id, n_shingles and the shingles whose hash lies in the first `share` of all hashes."""
     bound = np.uint64(min(int(share * 2.0**64), 2**64 - 1))
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, text):
+        for batch in pieces(batches, "text"):
             count = batch.num_rows
-            rows, hashes = shingle_sets(find_words(batch.column(text), SPACED), count, size)
+            rows, hashes = shingle_sets(find_words(batch.column("text")), count, size)
             low = hashes <= bound
-            columns = [batch.column(keys), pa.array(set_ids(rows, hashes, count)),
+            columns = [batch.column("doc_id"), batch.column("text_id"), pa.array(set_ids(rows, hashes, count)),
                        pa.array(np.bincount(rows, minlength=count)), _lists(rows[low], hashes[low], count)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_id", "n_shingles", "shingles"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_id", "set_id", "n_shingles", "shingles"])
 
-    return docs.select(keys, text).mapInArrow(
-        hash_texts, "doc_id long, set_id long, n_shingles long, shingles array<long>")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").mapInArrow(
+        hash_texts, "doc_id long, text_id long, set_id long, n_shingles long, shingles array<long>")
 
 
 def _links_of_blocks(threshold: float):
@@ -165,20 +166,20 @@ def linked_sets(sets: DataFrame, threshold: float, block_shingles: int = BLOCK_S
 
 
 def similar_documents(docs: DataFrame, size: int = 5, threshold: float = 0.75) -> DataFrame:
-    """Give every document the smallest doc_id of its group: doc_id, n_shingles, component_id.
+    """Give every document the smallest doc_id of its group: doc_id, n_shingles, component_id, text_id.
 
     Words are split at white space, and A-Z count as a-z. Two documents are linked when the
     Jaccard similarity of their sets of `size`-word shingles is `threshold` or more; a group holds
     what links connect. Documents with fewer words have one shingle of all their words. Documents
     without words, null texts included, are linked with nothing and have n_shingles 0. Repeated
     rows give repeated results, rows with a null doc_id have a group but never name it, and an empty
-    table gives an empty result. Other columns of `docs` are ignored.
+    table gives an empty result. `text_id` is a hash of the text. Other columns of `docs` are ignored.
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "shingle_join")
     hashed_sets(docs, size, COUNTED_SHARE).write.parquet(f"{folder}/documents")
     hashed = spark.read.parquet(f"{folder}/documents")
-    named = hashed.select("doc_id", "set_id", "n_shingles")
+    named = hashed.select("doc_id", "text_id", "set_id", "n_shingles")
 
     alone = (
         hashed.select("set_id", F.explode("shingles").alias("shingle"))
@@ -205,4 +206,18 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: float = 0.75) -
     smallest = grouped.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
     return grouped.join(smallest, "group", "left").select(
         "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
+        F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"), "text_id")
+
+
+def keep_one_of_each(docs: DataFrame, size: int = 5, threshold: float = 0.75) -> DataFrame:
+    """One document of every group of similar ones, with its own columns: the first by doc_id and hash of the text.
+
+    Documents without words are kept, but of rows that repeat both doc_id and text one is left.
+    """
+    groups = similar_documents(docs, size, threshold).withColumn("own", F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_id")))
+    first = groups.groupBy("component_id", "own").agg(F.min(F.struct("doc_id", "text_id")).alias("first"))
+    kept = first.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_id").alias("kept_text")).distinct()
+    renamed, own = set_apart(docs, ["doc_id", "text"])
+    renamed = renamed.withColumn("text_id", F.xxhash64("text"))
+    same = renamed["doc_id"].eqNullSafe(kept["kept_id"]) & (renamed["text_id"] == kept["kept_text"])
+    return renamed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_id"]).select(*own)

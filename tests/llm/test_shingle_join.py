@@ -50,12 +50,12 @@ def rows():
 
 def test_groups_equal_those_of_all_pairs(spark, rows):
     found = similar_documents(spark.createDataFrame(rows, SCHEMA).repartition(5))
-    assert found.columns == ["doc_id", "n_shingles", "component_id"]
-    assert sorted(tuple(r) for r in found.collect()) == compared(rows)
+    assert found.columns == ["doc_id", "n_shingles", "component_id", "text_id"]
+    assert sorted(tuple(r)[:3] for r in found.collect()) == compared(rows)
 
 
 def test_families_larger_than_a_block_keep_their_links(spark, rows, tmp_path):
-    hashed_sets(spark.createDataFrame(rows, SCHEMA), 5, 1.0).where("n_shingles > 0").dropDuplicates(["set_id"]).write.parquet(f"{tmp_path}/sets")
+    hashed_sets(spark.createDataFrame(rows, SCHEMA), 5, 1.0).where("n_shingles > 0").dropDuplicates(["set_id"]).drop("text_id").write.parquet(f"{tmp_path}/sets")
     sets = spark.read.parquet(f"{tmp_path}/sets").drop("doc_id")
 
     def groups(block):
