@@ -6,8 +6,8 @@ Jaccard similarity of their sets reaches a threshold. Multiplying the whole matr
 every pair that shares a stock phrase, so rows and columns that cannot give a link go first:
 
 1. A linked document has at most `(1 - threshold) * size` shingles that its partner lacks. Whoever has
-   more shingles that occur nowhere else leaves. One count per shingle over a fixed share of
-   all shingles is enough for that, and it removes nearly all documents.
+   more shingles that no other set has leaves. A look at a fixed share of all shingles is enough
+   for that, and it removes nearly all documents, those with only equal copies included.
 2. By the same bound, two linked documents share one of their rarest shingles. Documents that share
    one form families, and only rows of one family are multiplied.
 3. Each family is multiplied in blocks of rows. A task adds up the overlap counts of two blocks,
@@ -31,8 +31,8 @@ from depotflow.llm.words import Words, find_words, mix, ngrams, pieces
 from depotflow.operators.graph import connected_components
 from depotflow.settings import fresh_dir
 
-#: Share of all shingles, chosen by hash, whose documents are counted in the first step.
-COUNTED_SHARE = 0.36
+#: Share of all shingles, chosen by hash, that the first step looks at.
+FIRST_SHARE = 0.36
 #: Shingles of one block of rows; two blocks meet in a task.
 BLOCK_SHINGLES = 4_000_000
 
@@ -177,13 +177,13 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: float = 0.75) -
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "shingle_join")
-    hashed_sets(docs, size, COUNTED_SHARE).write.parquet(f"{folder}/documents")
+    hashed_sets(docs, size, FIRST_SHARE).write.parquet(f"{folder}/documents")
     hashed = spark.read.parquet(f"{folder}/documents")
     named = hashed.select("doc_id", "text_id", "set_id", "n_shingles")
 
     alone = (
         hashed.select("set_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
+        .groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last")).where("set_id = last")
         .groupBy("set_id").agg(F.count("*").alias("alone"))
     )
     distinct = named.where("n_shingles > 0").groupBy("set_id").agg(
