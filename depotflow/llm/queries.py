@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.llm.decontamination import mark_benchmark_words
+from depotflow.llm.language_model import score_documents
 from depotflow.llm.mixing import mix_sources
 from depotflow.llm.page_text import extract_text
 from depotflow.llm.personal_data import find_personal_data
@@ -41,6 +42,11 @@ def similar_groups(spark: SparkSession, root: str) -> DataFrame:
     return similar_documents(read_table(spark, root, "documents"))
 
 
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is under a language model of all others."""
+    return score_documents(read_table(spark, root, "documents"))
+
+
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive all web pages, and list the records that the archive then holds."""
     folder = fresh_dir(spark, "web_archive")
