@@ -23,31 +23,35 @@ BACKOFF = 0.4
 PARTITION_BYTES = 8_000_000
 #: Words are told apart by this many bits of their hash.
 _WORD_BITS = np.uint64(32)
-_CELLS = "part int, texts binary, text binary, cell binary, value binary"
+_CELLS = "part int, texts binary, runs binary, cell binary, value binary"
 _LOW = np.uint64(2**32 - 1)
+#: The key of the text whose cells are the counts of words.
+_CORPUS = 0
 
 
-def _packed(parts: int, by: np.ndarray, texts: np.ndarray, text: np.ndarray, cell: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
-    """Cells (text by its place in `texts`, hash, value) as one row for each part of the hash `by`."""
-    part = (mix(by) % np.uint64(parts)).astype(np.int32)
-    order = np.argsort(part, kind="stable")
+def _packed(parts: int, texts: np.ndarray, text: np.ndarray, cell: np.ndarray, value: np.ndarray, by: np.ndarray | None = None) -> pa.RecordBatch:
+    """Cells (text by its place in `texts`, hash, value) as one row for each part of the hash `by`, or else of the cell.
+
+    A row has its cells text by text, so that `runs`, how many each text has, tells whose they are.
+    """
+    part = (mix((cell if by is None else by).astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part * (len(texts) + 1) + text, kind="stable")
     edges = np.searchsorted(part[order], np.arange(parts + 1))
     rows = []
     for number in np.flatnonzero(np.diff(edges)).tolist():
         own = order[edges[number] : edges[number + 1]]
-        used, place = np.unique(text[own], return_inverse=True)
-        rows.append({"part": number, "texts": texts[used].tobytes(), "text": place.astype(np.uint32).tobytes(),
+        used, runs = np.unique(text[own], return_counts=True)
+        rows.append({"part": number, "texts": texts[used].tobytes(), "runs": runs.astype(np.uint32).tobytes(),
                      "cell": cell[own].tobytes(), "value": value[own].astype(np.float32).tobytes()})
     return pa.RecordBatch.from_pylist(rows, pa.schema(
-        [("part", pa.int32()), *[(name, pa.binary()) for name in ("texts", "text", "cell", "value")]]))
+        [("part", pa.int32()), *[(name, pa.binary()) for name in ("texts", "runs", "cell", "value")]]))
 
 
-def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    read = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in table[name]]
-    texts, text = read("texts", np.int64), read("text", np.uint32)
-    before = np.cumsum([0, *map(len, texts)])
-    text = [x + np.int64(n) for x, n in zip(text, before)]
-    return tuple(np.concatenate(x) for x in (texts, text, read("cell", np.uint64), read("value", np.float32)))
+def _unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    texts, runs, cell, value = (
+        np.concatenate([np.frombuffer(x.as_py(), t) for x in table[name]])
+        for name, t in (("texts", np.int64), ("runs", np.uint32), ("cell", kind), ("value", np.float32)))
+    return texts, np.repeat(np.arange(len(texts)), runs), cell, value
 
 
 def _totals(cell: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -82,29 +86,30 @@ def score_documents(docs: DataFrame) -> DataFrame:
             new = np.flatnonzero((np.diff(pair[order], prepend=np.uint64(0)) != 0) | (np.diff(words.row[order], prepend=-1) != 0))
             own = np.diff(np.append(new, len(order)))
             keys = batch.column("key").to_numpy()
-            yield _packed(parts, pair[order[new]], keys, words.row[order[new]], pair[order[new]], own)
+            yield _packed(parts, keys, words.row[order[new]], pair[order[new]], own)
 
     def answer_pairs(table: pa.Table) -> pa.Table:
-        texts, text, pair, own = _unpacked(table.drop_columns(["part"]))
+        texts, text, pair, own = _unpacked(table, np.uint64)
         first, second = pair >> _WORD_BITS, pair & _LOW
         others = _totals(pair, own) - own
         known = (others > 0) & (first > 0)
-        # Cells of the word 0 are parts of scores that are done; negative values divide by a word's count.
+        # Cells of the word 0 are parts of scores that are done; negative values divide by a word's count. The
+        # counts themselves go as cells of a text that stands for the corpus.
         done = np.bincount(text, np.where(known, own * np.log(np.maximum(others, 1)), own * np.log(BACKOFF)), minlength=len(texts))
+        done_texts = np.arange(len(texts))
         word, count = np.unique(second, return_inverse=True)
         count = np.bincount(count, own)
         asked = np.where(known, first, second)
-        counted = np.full(len(word), len(texts))
         return pa.Table.from_batches([
-            _packed(parts, texts.view(np.uint64), texts, np.arange(len(texts)), np.zeros(len(texts), np.uint64), done),
-            _packed(parts, asked, texts, text, asked, np.where(known, -own, own)),
-            _packed(parts, word, np.append(texts, 0), counted, word | (np.uint64(1) << _WORD_BITS), count),
+            _packed(parts, texts, done_texts, np.zeros(len(texts), np.uint32), done, by=texts.view(np.uint64)),
+            _packed(parts, texts, text, asked.astype(np.uint32), np.where(known, -own, own)),
+            _packed(parts, np.array([_CORPUS]), np.zeros(len(word), np.int64), word.astype(np.uint32), count),
         ])
 
     def answer_words(table: pa.Table) -> pa.Table:
-        texts, text, cell, value = _unpacked(table.drop_columns(["part"]))
-        counts = cell > _LOW
-        word, place = np.unique(cell & _LOW, return_inverse=True)
+        texts, text, cell, value = _unpacked(table, np.uint32)
+        counts = texts[text] == _CORPUS
+        word, place = np.unique(cell, return_inverse=True)
         total = np.bincount(place[counts], value[counts], minlength=len(word))[place]
         score = np.where(cell == 0, value, value * np.log(np.maximum(total, 1)))[~counts]
         backed_off = np.where((cell > 0) & (value > 0), value, 0)[~counts]

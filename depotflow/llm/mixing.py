@@ -86,10 +86,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     order = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1)
     added = ["size", "source_size", "target", "copies"]
     sized = docs.select(source_key(F.col("source")).alias("source"), word_count(F.col("text")).alias("size"), order.alias("order"))
-    plan = plan_mix(sized, list(weights), share, max_epochs)
-    written = f"{fresh_dir(docs.sparkSession, 'mixing')}/plan"  # so that Spark knows how small it is
-    plan.write.parquet(written)
-    plan = docs.sparkSession.read.parquet(written).select(F.col("source").alias("planned"), "source_size", "target", "whole", "edge")
+    spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "mixing")
+    sized.write.parquet(f"{folder}/sizes")  # the plan reads them several times
+    plan = plan_mix(spark.read.parquet(f"{folder}/sizes"), list(weights), share, max_epochs)
+    plan.write.parquet(f"{folder}/plan")  # so that Spark knows how small it is
+    plan = spark.read.parquet(f"{folder}/plan").select(F.col("source").alias("planned"), "source_size", "target", "whole", "edge")
     kept = docs.drop(*added)
     copies = F.col("whole") + F.when(order < F.col("edge"), 1).otherwise(0)
     return kept.join(plan, source_key(kept["source"]) == plan["planned"], "left").select(
