@@ -12,10 +12,13 @@ def with_file_order(df: DataFrame, name: str = "_ord") -> DataFrame:
     """Add a column giving each row's position in the files it was read from.
 
     The value is ``(file path, row index)``; it orders rows as they are stored, which is what
-    "the later row wins" refers to. Only valid directly on a Parquet scan.
+    "the later row wins" refers to. Only valid directly on a scan of files. Formats without a row
+    index count the rows of each block of a file as they are read.
     """
-    return df.withColumn(name, F.struct(F.col("_metadata.file_path").alias("file"),
-                                        F.col("_metadata.row_index").alias("row")))
+    known = df.select("_metadata").schema[0].dataType.names
+    row = F.col("_metadata.row_index") if "row_index" in known else F.struct(
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    return df.withColumn(name, F.struct(F.col("_metadata.file_path").alias("file"), row.alias("row")))
 
 
 def last_wins(df: DataFrame, keys: Sequence[str], values: Sequence[str], order: str | Column) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from depotflow.plans.observations import ENRICHED_COLUMNS
 from depotflow.sinks import write_csv, write_json, write_partitioned
 from depotflow.sources.files import read_avro, read_exported_csv, read_json_records
 
-EXPORT_PARTITIONS = ["year", "operiod"]
+# The period type stays in the files too: a folder name does not tell an empty text from null.
+EXPORT_PARTITIONS = ["year", "period_folder"]
 
 
 def export_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -23,7 +25,7 @@ def export_partitioned(spark: SparkSession, enriched: DataFrame, path: str) -> D
     Only the partitions present in ``enriched`` are rewritten, so a dataset built from several
     loads keeps the partitions of the others. A null year or period type gets its own partition.
     """
-    write_partitioned(enriched.select(*ENRICHED_COLUMNS), path, EXPORT_PARTITIONS)
+    write_partitioned(enriched.select(*ENRICHED_COLUMNS, F.col("operiod").alias("period_folder")), path, EXPORT_PARTITIONS)
     return spark.read.schema(enriched.select(*ENRICHED_COLUMNS).schema).option("basePath", path).parquet(path).select(
         *ENRICHED_COLUMNS)
 

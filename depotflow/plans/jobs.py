@@ -49,6 +49,13 @@ def stage_clients_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def register_file_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the lines of all delivered register files, write them as Parquet and return the written table."""
+    out = fresh_dir(spark, "register_files")
+    staging.stage_register_files(read_table(spark, root, "register_files")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def stage_mechanics_job(spark: SparkSession, root: str) -> DataFrame:
     """Stage the staff list, write it as Parquet and return the written table."""
     out = fresh_dir(spark, "stage_mechanics")

@@ -31,7 +31,7 @@ def _first_of(df: DataFrame, keys: list[str], order: str) -> DataFrame:
 def client_line_problems(lines: DataFrame) -> DataFrame:
     """Every non-marker register line with its problem codes (possibly none)."""
     rows = drop_marker_lines(lines).select("line_id", "file_name", "line", *cut_fields())
-    first = _first_of(rows, ["line"], "line_id").withColumnRenamed("line", "_line")
+    first = _first_of(rows.filter(strip_ws("line") != ""), ["line"], "line_id").withColumnRenamed("line", "_line")
     rows = rows.join(first, rows["line"] == first["_line"], "left")
     blank = strip_ws("line") == ""
     name = (F.col("full_client_name") == "") | (F.size(F.split("full_client_name", " ")) > 3)
@@ -97,9 +97,9 @@ def validate_observations(obs: DataFrame, roads: DataFrame, indicators: DataFram
 
 
 def write_split(checked: DataFrame, source: DataFrame, key: str, root: str) -> None:
-    """Write source rows without problems to ``root/clean`` and the others, with their codes,
-    to ``root/quarantine``."""
-    tagged = source.join(checked.select(key, "problems"), key, "left")
-    ok = F.coalesce(F.size("problems"), F.lit(0)) == 0
+    """Write checked source rows without problems to ``root/clean`` and the others, with their codes,
+    to ``root/quarantine``. Rows that were not checked, such as marker lines, go to neither."""
+    tagged = source.join(checked.select(key, "problems"), key)
+    ok = F.size("problems") == 0
     tagged.filter(ok).drop("problems").write.mode("overwrite").parquet(f"{root}/clean")
     tagged.filter(~ok).write.mode("overwrite").parquet(f"{root}/quarantine")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +18,9 @@ def with_task_dates(tasks: DataFrame) -> DataFrame:
     })
 
 
-def _revenue():
-    return F.coalesce(F.sum("price_of_repair"), F.lit(0)).cast("bigint")
+def _revenue(price: str = "price_of_repair"):
+    """The sum of the prices; null if mistyped ones make it too large for a bigint."""
+    return F.coalesce(F.sum(F.col(price).cast("decimal(38,0)")), F.lit(0)).try_cast("bigint")
 
 
 def daily_shop_summary(tasks: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def client_spend_summary(fact: DataFrame) -> DataFrame:
         "client_id", "row_id", "vin", "price", parse_work_date("work_date").alias("day")).distinct()
     return pairs.groupBy("client_id").agg(
         F.countDistinct("row_id").alias("tasks"), F.countDistinct("vin").alias("cars"),
-        F.coalesce(F.sum("price"), F.lit(0)).cast("bigint").alias("spend"),
+        _revenue("price").alias("spend"),
         F.min("day").alias("first_work_date"), F.max("day").alias("last_work_date"))
 
 
@@ -85,7 +85,7 @@ def car_service_history(tasks: DataFrame) -> DataFrame:
                      F.col("price_of_repair").alias("price"))
     grouped = t.groupBy("car_key").agg(
         F.sort_array(F.collect_list(visit)).alias("_visits"), F.count(F.lit(1)).alias("task_count"),
-        F.coalesce(F.sum("price_of_repair"), F.lit(0)).cast("bigint").alias("total_price"))
+        _revenue().alias("total_price"))
     visits = F.transform("_visits", lambda v: F.struct(
         v["work_date"].alias("work_date"), v["operation"].alias("operation"), v["price"].alias("price"),
         v["row_id"].alias("row_id")))
@@ -171,32 +171,25 @@ def operation_baskets(tasks: DataFrame) -> DataFrame:
 def frequent_operation_pairs(tasks: DataFrame, min_baskets: int = 2, min_share: float = 0.001) -> DataFrame:
     """Operation pairs done together on one car on one day, with support and confidence.
 
-    Frequent itemsets come from Spark ML's parallel FP-growth, which never lists the pairs of
-    a basket; a pair is kept when it is in at least ``min_baskets`` baskets and at least
-    ``min_share`` of all baskets.
+    A pair is kept when it is in at least ``min_baskets`` baskets and at least ``min_share`` of all
+    baskets. No pair is more frequent than its rarer operation, so operations below these bounds leave
+    their baskets before the pairs are listed.
     """
     baskets = operation_baskets(tasks)
     n = baskets.count()
-    spark = tasks.sparkSession
-    schema = ("op_a string, op_b string, support bigint, support_share double, "
-              "confidence_ab double, confidence_ba double")
-    if n == 0:
-        return spark.createDataFrame([], schema)
     per_mille = int(round(1 / min_share))
-    min_count = max(min_baskets, -(-n // per_mille))
-    model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n, minConfidence=0.0).fit(
-        baskets.select("items"))
-    sets = model.freqItemsets
-    singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("_item"), F.col("freq").alias("_n"))
-    pairs = sets.filter(F.size("items") == 2).select(
-        F.array_min("items").alias("op_a"), F.array_max("items").alias("op_b"), F.col("freq").alias("support"))
+    items = baskets.select("car_key", "work_date", F.explode("items").alias("item"))
+    often = items.groupBy("item").agg(F.count(F.lit(1)).alias("n")).filter((F.col("n") >= min_baskets) & (F.col("n") * per_mille >= n))
+    left = items.join(often, "item").groupBy("car_key", "work_date").agg(
+        F.sort_array(F.collect_list(F.struct("item", "n"))).alias("items"))
+    first = left.select("items", F.posexplode("items").alias("place", "a"))
+    pairs = first.select("a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("b"))
+    pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("support"))
     pairs = pairs.filter((F.col("support") >= min_baskets) & (F.col("support") * per_mille >= n))
-    a = singles.select(F.col("_item").alias("_a"), F.col("_n").alias("_na"))
-    b = singles.select(F.col("_item").alias("_b"), F.col("_n").alias("_nb"))
-    out = pairs.join(a, pairs["op_a"] == a["_a"]).join(b, pairs["op_b"] == b["_b"])
-    return out.select("op_a", "op_b", F.col("support").cast("bigint"), (F.col("support") / F.lit(float(n))).alias("support_share"),
-                      (F.col("support") / F.col("_na")).alias("confidence_ab"),
-                      (F.col("support") / F.col("_nb")).alias("confidence_ba"))
+    return pairs.select(
+        F.col("a.item").alias("op_a"), F.col("b.item").alias("op_b"), "support",
+        (F.col("support") / F.lit(float(n or 1))).alias("support_share"), (F.col("support") / F.col("a.n")).alias("confidence_ab"),
+        (F.col("support") / F.col("b.n")).alias("confidence_ba"))
 
 
 def price_rule_disagreement(priced: DataFrame) -> DataFrame:

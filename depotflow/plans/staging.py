@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.functions import drop_initials, slice_chars, strip_ws
+from depotflow.operators.keys import assign_dense_ids
 from depotflow.plans.conform import PRICE_HEADER, rows_with_sheets, staged_price
 from depotflow.sinks import publish_tables
 from depotflow.sources import read_table
+from depotflow.sources.files import split_lines
 
 # Fixed-width register layout: field name and zero-based, half-open character range.
 CLIENT_LAYOUT = (
@@ -52,6 +54,20 @@ def stage_clients(lines: DataFrame) -> DataFrame:
     return drop_marker_lines(lines).select("line_id", *cut_fields())
 
 
+def stage_register_files(files: DataFrame) -> DataFrame:
+    """Register files (file_id, file_name, content) to numbered lines with their fields, all text.
+
+    ``line_no`` counts every line of a file from 1, dropped ones too. ``line_id`` is unique across files and
+    follows (file_id, line_no). A byte order mark belongs to the first line.
+    """
+    places = assign_dense_ids(files.select("file_id").distinct(), "file_id", "place")
+    lines = files.join(places, "file_id").select(
+        "file_id", "file_name", "place", F.posexplode(split_lines(F.col("content").cast("string"))).alias("pos", "line"))
+    return drop_marker_lines(lines).select(
+        (F.shiftleft("place", 32) + F.col("pos") + 1).alias("line_id"), "file_id", "file_name",
+        (F.col("pos") + 1).cast("bigint").alias("line_no"), *cut_fields())
+
+
 def stage_mechanics(mechanics: DataFrame) -> DataFrame:
     """Staff records with initials dropped from the three name fields; every column as text."""
     return mechanics.select(

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 # CSV options that keep every value as it is: no trimming, quotes doubled, timestamps to the
 # microsecond. Null is written as \N and the empty string as "", so the two stay distinct on
-# reading (Spark reads an unquoted empty field and a quoted one alike when null is "").
+# reading (Spark reads an unquoted empty field and a quoted one alike when null is ""). A text that
+# could be taken for the null marker gets one more backslash, which reading takes off.
 CSV_NULL = "\\N"
+CSV_NULL_LIKE = r"^\\+N$"
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -34,7 +36,9 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with a header line, replacing the dataset at ``path``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    marked = {name: F.when(F.col(f"`{name}`").rlike(CSV_NULL_LIKE), F.concat(F.lit("\\"), F.col(f"`{name}`")))
+              .otherwise(F.col(f"`{name}`")) for name, kind in df.dtypes if kind == "string"}
+    df.withColumns(marked).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:

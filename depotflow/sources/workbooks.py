@@ -91,10 +91,11 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, modified, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
             for pos, name, rows in decode_workbook(bytes(content)):
                 headers = [h if h is not None else "" for h in (rows[0] if rows else [])]
-                for row_no, cells in enumerate(rows[1:], start=1):
-                    if any(c is not None and c != "" for c in cells):
-                        out.append((path, modified, pos, name, headers, row_no, cells))
-                if len(rows) <= 1:
+                filled = [no for no, cells in enumerate(rows) if no and any(c is not None and c != "" for c in cells)]
+                last = max(filled, default=0)  # blank rows below it hold no data; those above keep their place
+                for row_no, cells in enumerate(rows[1 : last + 1], start=1):
+                    out.append((path, modified, pos, name, headers, row_no, cells))
+                if not last:
                     out.append((path, modified, pos, name, headers, None, None))
         yield pd.DataFrame(out, columns=["path", "modified", "sheet_pos", "sheet_name", "headers", "row_no", "cells"])
 

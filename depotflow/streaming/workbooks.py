@@ -1,10 +1,10 @@
-"""Streaming ingest of task workbooks: each arriving workbook is conformed once and appended.
+"""Streaming ingest of task workbooks: each arriving row is conformed once and appended.
 
 A workbook file holds all sheets and rows of one workbook (the decoded workbook: one row per
 data row with its sheet's attributes). Files are read oldest first; each batch appends its
 workbooks to ``batch_id=N`` of the task table, replacing only that partition, so a batch
-replayed after a restart appends nothing twice and a workbook is appended whole or not at all.
-Workbook names already appended are skipped when a file arrives again.
+replayed after a restart appends nothing twice. Rows are told apart by their ids, so a workbook may
+arrive in several files, and again later or in the same batch.
 """
 
 from __future__ import annotations
@@ -38,13 +38,11 @@ def start_workbook_ingest(spark: SparkSession, source: str, table: str, checkpoi
     stream = spark.readStream.schema(WORKBOOK_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        done = read_if_present(spark, f"{table}/workbooks")
+        batch = batch.dropDuplicates(["row_id"])
+        done = read_if_present(spark, f"{table}/tasks")
         if done is not None:
-            batch = batch.join(done.filter(F.col("batch_id") < batch_id).select("workbook"), "workbook", "left_anti")
-        batch.persist()
+            batch = batch.join(done.filter(F.col("batch_id") < batch_id).select("row_id"), "row_id", "left_anti")
         write_batch(conform_workbooks(batch).select(*TASK_COLUMNS), f"{table}/tasks", batch_id)
-        write_batch(batch.select("workbook").distinct(), f"{table}/workbooks", batch_id)
-        batch.unpersist()
 
     query = (stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
