@@ -33,6 +33,8 @@ from depotflow.settings import fresh_dir
 
 #: Share of all shingles, chosen by hash, that the first step looks at.
 FIRST_SHARE = 0.36
+#: Size of the bitmap that marks the documents left by the first step: 8 MB, however many there are.
+MARK_BITS = 1 << 26
 #: Shingles of one block of rows; two blocks meet in a task.
 BLOCK_SHINGLES = 4_000_000
 
@@ -88,6 +90,19 @@ def hashed_sets(docs: DataFrame, size: int, share: float) -> DataFrame:
         hash_texts, "doc_id long, text_id long, set_id long, n_shingles long, shingles array<long>")
 
 
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of `docs` whose doc_id is in `wanted`, and some more: the more, the fuller the bitmap is.
+
+    Only the bitmap travels, so no text is moved to find them.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARK_BITS)) + 1
+    marks = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("marks"))
+    bit = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.join(F.broadcast(marks), F.bitmap_bucket_number(place) == marks["bucket"])
+    return found.where(F.getbit(byte, bit % 8) == 1).select(*docs.columns)
+
 def _links_of_blocks(threshold: float):
     """A function that multiplies the rows of one pair of blocks and returns a forest of their links."""
 
@@ -190,9 +205,11 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: float = 0.75) -
         F.max("n_shingles").alias("n_shingles"), F.min("doc_id").alias("doc_id"))
     lacking = F.floor(F.col("n_shingles") * (1 - threshold) + 1e-9)
     candidates = distinct.join(alone, "set_id", "left").where(F.coalesce("alone", F.lit(0)) <= lacking)
-    texts = docs.select("doc_id", "text").join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
+    candidates.select("doc_id", "set_id").write.parquet(f"{folder}/candidates")
+    candidates = spark.read.parquet(f"{folder}/candidates")
     (
-        hashed_sets(texts, size, 1.0).where("n_shingles > 0")
+        hashed_sets(_marked(docs.select("doc_id", "text"), candidates), size, 1.0).where("n_shingles > 0")
+        .join(candidates.select("set_id"), "set_id", "left_semi")
         .groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("shingles").alias("shingles"))
         .write.parquet(f"{folder}/sets")
     )

@@ -78,3 +78,16 @@ def test_families_larger_than_a_block_keep_their_links(spark, rows, tmp_path):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_null_ids_and_marks(spark, monkeypatch):
+    from depotflow.llm import shingle_join
+
+    text = "a b c d e f g h i j k l m n o p q r s t"
+    rows = [(None, text, ""), (None, text + " u", ""), (7, text + " v", ""), (8, "x y", "")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert {r["component_id"] for r in similar_documents(docs).collect() if r["doc_id"] != 8} == {7}
+    ids = spark.range(0, 5_000_000_000, 1_000_003).withColumnRenamed("id", "doc_id")
+    wanted = ids.where("doc_id % 10 = 0")
+    found = shingle_join._marked(ids, wanted)
+    assert wanted.exceptAll(found).count() == 0 and found.count() < wanted.count() * 1.1
