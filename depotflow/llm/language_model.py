@@ -2,8 +2,9 @@
 
 The model is two tables of counts, of word pairs and of words, in partitions by hash. A document's pairs are
 sent to the partitions that count them, and each partition answers with what it adds to the document's
-score. Pairs that no other document has back off to their second word, so the words follow in a second
-step. Cells of many documents travel together as packed arrays, which keeps the exploded pairs small.
+score. That takes the count of one word of each pair as well. Every task holds the counts of frequent words, of which there
+are few by definition; only pairs with a rare word ask for its count in a second step. Cells of many
+documents travel together as packed arrays, which keeps the exploded pairs small.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.words import find_words, mix, pieces
+from depotflow.llm.words import Words, find_words, mix, pieces
 
 #: What the score of a word is multiplied with when no other document has its pair.
 BACKOFF = 0.4
 #: Bytes of text for each partition of the counts.
-PARTITION_BYTES = 8_000_000
+PARTITION_BYTES = 16_000_000
+#: A word is frequent if it makes up at least one in so many of all words. No more words than this can be frequent.
+FREQUENT_WORDS = 250_000
 #: Words are told apart by this many bits of their hash.
 _WORD_BITS = np.uint64(32)
 _CELLS = "part int, texts binary, runs binary, cell binary, value binary"
@@ -60,6 +63,24 @@ def _totals(cell: np.ndarray, value: np.ndarray) -> np.ndarray:
     return np.bincount(place, value)[place]
 
 
+def _codes(words: Words) -> np.ndarray:
+    """Each word as a number. None is 0, which stands for the begin of a text."""
+    return np.maximum(words.hash >> _WORD_BITS, np.uint64(1))
+
+
+def _frequent_words(docs: DataFrame, all_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of frequent words in order, and their counts. A last code beyond all words ends them."""
+
+    def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text", 4_000_000):
+            word, count = np.unique(_codes(find_words(batch.column("text"))), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"word": word.astype(np.int64), "count": count})
+
+    counts = docs.select("text").mapInArrow(word_counts, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    found = counts.where(F.col("count") * FREQUENT_WORDS >= all_words).toArrow().sort_by("word")
+    return np.append(found["word"].to_numpy(), 2**32).astype(np.uint64), np.append(found["count"].to_numpy(), 1)
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """The mean score of each document's words: doc_id, n_words, score (a natural logarithm).
 
@@ -70,40 +91,47 @@ def score_documents(docs: DataFrame) -> DataFrame:
     included, have no score. Each row of `docs` gives one row, and its other columns are ignored.
     """
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = int(size // PARTITION_BYTES) + 1
+    n_words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    size, all_words = docs.agg(F.sum(F.octet_length("text")), F.sum(n_words)).first()
+    parts = int((size or 0) // PARTITION_BYTES) + 1
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_words(docs, all_words or 0))
 
     def pair_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 4_000_000):
             words = find_words(batch.column("text"))
-            second = words.hash >> _WORD_BITS
+            second = _codes(words)
             first = np.concatenate([[np.uint64(0)], second[:-1]])[: len(second)]
             begins = np.diff(words.row, prepend=-1) != 0
-            # No word has the hash 0, which stands for the begin of a text.
-            second = np.maximum(second, np.uint64(1))
-            pair = np.where(begins, np.uint64(0), np.maximum(first, np.uint64(1)) << _WORD_BITS) | second
+            pair = np.where(begins, np.uint64(0), first << _WORD_BITS) | second
             order = np.lexsort((pair, words.row))
             new = np.flatnonzero((np.diff(pair[order], prepend=np.uint64(0)) != 0) | (np.diff(words.row[order], prepend=-1) != 0))
             own = np.diff(np.append(new, len(order)))
             keys = batch.column("key").to_numpy()
             yield _packed(parts, keys, words.row[order[new]], pair[order[new]], own)
 
+    def count_of(word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts of frequent words, 1 for others, and which words are frequent."""
+        words, counts = frequent.value
+        place = np.searchsorted(words, word)
+        found = words[place] == word
+        return np.where(found, counts[place], 1), found
+
     def answer_pairs(table: pa.Table) -> pa.Table:
         texts, text, pair, own = _unpacked(table, np.uint64)
         first, second = pair >> _WORD_BITS, pair & _LOW
         others = _totals(pair, own) - own
         known = (others > 0) & (first > 0)
+        asked, sign = np.where(known, first, second), np.where(known, -1, 1)
+        count, found = count_of(asked)
         # Cells of the word 0 are parts of scores that are done; negative values divide by a word's count. The
-        # counts themselves go as cells of a text that stands for the corpus.
-        done = np.bincount(text, np.where(known, own * np.log(np.maximum(others, 1)), own * np.log(BACKOFF)), minlength=len(texts))
-        done_texts = np.arange(len(texts))
-        word, count = np.unique(second, return_inverse=True)
-        count = np.bincount(count, own)
-        asked = np.where(known, first, second)
+        # counts of rare words go as cells of a text that stands for the corpus.
+        done = np.bincount(text, own * (np.log(np.where(known, others, BACKOFF / all_words)) + sign * np.log(count)), len(texts))
+        word, place = np.unique(second, return_inverse=True)
+        rare = ~count_of(word)[1]
         return pa.Table.from_batches([
-            _packed(parts, texts, done_texts, np.zeros(len(texts), np.uint32), done, by=texts.view(np.uint64)),
-            _packed(parts, texts, text, asked.astype(np.uint32), np.where(known, -own, own)),
-            _packed(parts, np.array([_CORPUS]), np.zeros(len(word), np.int64), word.astype(np.uint32), count),
+            _packed(parts, texts, np.arange(len(texts)), np.zeros(len(texts), np.uint32), done, by=texts.view(np.uint64)),
+            _packed(parts, texts, text[~found], asked[~found].astype(np.uint32), (sign * own)[~found]),
+            _packed(parts, np.array([_CORPUS]), np.zeros(rare.sum(), np.int64), word[rare].astype(np.uint32), np.bincount(place, own)[rare]),
         ])
 
     def answer_words(table: pa.Table) -> pa.Table:
@@ -112,20 +140,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
         word, place = np.unique(cell, return_inverse=True)
         total = np.bincount(place[counts], value[counts], minlength=len(word))[place]
         score = np.where(cell == 0, value, value * np.log(np.maximum(total, 1)))[~counts]
-        backed_off = np.where((cell > 0) & (value > 0), value, 0)[~counts]
         keys, key = np.unique(texts[text[~counts]], return_inverse=True)
-        return pa.table({"key": keys, "score": np.bincount(key, score, len(keys)), "backed_off": np.bincount(key, backed_off, len(keys))})
+        return pa.table({"key": keys, "score": np.bincount(key, score, len(keys))})
 
     answers = (
         keyed.mapInArrow(pair_cells, _CELLS).groupBy("part").applyInArrow(answer_pairs, _CELLS)
-        .groupBy("part").applyInArrow(answer_words, "key long, score double, backed_off double")
-        .groupBy("key").agg(F.sum("score").alias("score"), F.sum("backed_off").alias("backed_off"))
+        .groupBy("part").applyInArrow(answer_words, "key long, score double")
+        .groupBy("key").agg(F.sum("score").alias("score"))
     )
-    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    rows = keyed.select("doc_id", "key", words.alias("n_words"))
-    all_words = rows.agg(F.sum("n_words")).first()[0] or 1
+    rows = keyed.select("doc_id", "key", n_words.alias("n_words"))
     copies = rows.groupBy("key").agg(F.count("*").alias("copies"))
-    share = (F.col("score") - F.col("backed_off") * F.log(F.lit(float(all_words)))) / F.col("copies")
-    scored = answers.join(copies, "key").select("key", share.alias("score"))
+    scored = answers.join(copies, "key").select("key", (F.col("score") / F.col("copies")).alias("score"))
     return rows.join(scored, "key", "left").select(
         "doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("score") / F.col("n_words")).alias("score"))

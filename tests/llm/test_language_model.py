@@ -26,7 +26,9 @@ def expected(texts):
     return [len(x) for x in split], scores
 
 
-def test_scores_equal_a_plain_model(spark, monkeypatch):
+@pytest.mark.parametrize("frequent", [3, 60, 250_000])
+def test_scores_equal_a_plain_model(spark, monkeypatch, frequent):
+    monkeypatch.setattr("depotflow.llm.language_model.FREQUENT_WORDS", frequent)
     monkeypatch.setattr("depotflow.llm.language_model.PARTITION_BYTES", 2000)
     rng = random.Random(6)
     vocabulary = ["the", "The", "é", "x,"] * 20 + [f"w{i}" for i in range(200)]
