@@ -2,9 +2,10 @@
 
 The model is two tables of counts, of word pairs and of words, in partitions by hash. A document's pairs are
 sent to the partitions that count them, and each partition answers with what it adds to the document's
-score. That takes the count of one word of each pair as well. Every task holds the counts of frequent words, of which there
-are few by definition; only pairs with a rare word ask for its count in a second step. Cells of many
-documents travel together as packed arrays, which keeps the exploded pairs small.
+score. That takes the count of one word of each pair as well. Every task holds the counts of frequent words,
+of which there are few by definition; only pairs with a rare word ask for its count in a second step. A last
+step adds up each document's parts. Cells of many documents travel together as packed arrays, which keeps
+the exploded pairs small.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ BACKOFF = 0.4
 #: Bytes of text for each partition of the counts.
 PARTITION_BYTES = 16_000_000
 #: A word is frequent if it makes up at least one in so many of all words. No more words than this can be frequent.
-FREQUENT_WORDS = 250_000
+FREQUENT_WORDS = 1_000_000
 #: Words are told apart by this many bits of their hash.
 _WORD_BITS = np.uint64(32)
 _CELLS = "part int, texts binary, runs binary, cell binary, value binary"
@@ -141,12 +142,19 @@ def score_documents(docs: DataFrame) -> DataFrame:
         total = np.bincount(place[counts], value[counts], minlength=len(word))[place]
         score = np.where(cell == 0, value, value * np.log(np.maximum(total, 1)))[~counts]
         keys, key = np.unique(texts[text[~counts]], return_inverse=True)
+        own = np.arange(len(keys))
+        return pa.Table.from_batches([
+            _packed(parts, keys, own, np.zeros(len(keys), np.uint32), np.bincount(key, score, len(keys)), by=keys.view(np.uint64))])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        texts, text, _, score = _unpacked(table, np.uint32)
+        keys, key = np.unique(texts[text], return_inverse=True)
         return pa.table({"key": keys, "score": np.bincount(key, score, len(keys))})
 
     answers = (
         keyed.mapInArrow(pair_cells, _CELLS).groupBy("part").applyInArrow(answer_pairs, _CELLS)
-        .groupBy("part").applyInArrow(answer_words, "key long, score double")
-        .groupBy("key").agg(F.sum("score").alias("score"))
+        .groupBy("part").applyInArrow(answer_words, _CELLS)
+        .groupBy("part").applyInArrow(add_up, "key long, score double")
     )
     rows = keyed.select("doc_id", "key", n_words.alias("n_words"))
     copies = rows.groupBy("key").agg(F.count("*").alias("copies"))
