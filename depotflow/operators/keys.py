@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from depotflow.settings import fresh_dir
+
 
 def order_bounds(df: DataFrame, order: str, buckets: int | None = None) -> list[float]:
     """Bounds cutting the numeric column ``order`` into about ``buckets`` equal-count buckets.
@@ -59,8 +61,12 @@ def assign_dense_ids(members: DataFrame, order: str | list[str], id_col: str = "
     smallest row id of the member's rows. Members are cut into buckets of the numeric column
     ``bucket_by`` (default: ``order`` itself), which must be the leading sort field; rows are
     numbered inside each bucket and shifted by the sizes of the earlier buckets, a table of one
-    row per bucket.
+    row per bucket. The members are written once below the checkpoint folder, as the bounds, the
+    sizes and the numbering all read them.
     """
+    stored = fresh_dir(members.sparkSession, "members")
+    members.write.parquet(stored)
+    members = members.sparkSession.read.parquet(stored)
     order_cols = [order] if isinstance(order, str) else list(order)
     bucket = order_buckets(members, bucket_by or order_cols[0], buckets)
     tagged = members.withColumn("_bucket", bucket)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.functions import drop_initials, slice_chars, strip_ws
@@ -79,24 +79,23 @@ def stage_mechanics(mechanics: DataFrame) -> DataFrame:
 
 
 def stage_tasks(sheets: DataFrame, rows: DataFrame) -> DataFrame:
-    """Every workbook row as text under its sheet's headers exactly as written.
+    """Every workbook row as text: ``(row_id, workbook, sheet_pos, row_no, cells, date)``.
 
-    Sheets are unioned by header name: a header missing from a sheet is null there. The column
-    headed exactly ``Цена ремонта`` keeps only its first run of digits, and ``date`` is the sheet
-    name. The distinct header texts (a short list) decide the columns.
+    ``cells`` pairs each header of the row's sheet, exactly as written, with the row's text below it, in sheet
+    order, so sheets may have any headers, repeated ones included. A cell without a header has a null one, and
+    a header without a cell a null value. The cell headed exactly ``Цена ремонта`` keeps only its first run of
+    digits, and ``date`` is the sheet name.
     """
-    header_names = [r[0] for r in sheets.select(F.explode("headers").alias("h")).distinct()
-                    .orderBy("h").collect()]
     joined = rows_with_sheets(sheets, rows, ["sheet_id", "workbook", "sheet_pos", "sheet_name", "headers"])
-    out = [F.col("row_id"), F.col("workbook"), F.col("sheet_pos"), F.col("row_no")]
-    for h in header_names:
-        pos = F.array_position(F.col("headers"), h)
-        cell = F.when(pos > 0, F.get(F.col("cells"), (pos - 1).cast("int")))
-        if h == PRICE_HEADER:
-            cell = staged_price(cell).cast("string")
-        out.append(cell.alias(h))
-    out.append(F.col("sheet_name").alias("date"))
-    return joined.select(*out)
+    pairs = F.arrays_zip(*[F.coalesce(name, F.array().cast("array<string>")).alias(name) for name in ("headers", "cells")])
+
+    def staged(pair: Column) -> Column:
+        header, value = pair["headers"], pair["cells"]
+        price = staged_price(value).cast("string")
+        return F.struct(header.alias("header"), F.when(header == PRICE_HEADER, price).otherwise(value).alias("value"))
+
+    return joined.select("row_id", "workbook", "sheet_pos", "row_no", F.transform(pairs, staged).alias("cells"),
+                         F.col("sheet_name").alias("date"))
 
 
 def run_staging(spark: SparkSession, lines: DataFrame, mechanics: DataFrame, sheets: DataFrame,

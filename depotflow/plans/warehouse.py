@@ -149,11 +149,8 @@ class Warehouse:
         }
 
 
-def build_warehouse_tables(lines: DataFrame, mechanics: DataFrame, sheets: DataFrame,
-                           rows: DataFrame) -> Warehouse:
-    """All warehouse tables from one read of the inputs."""
-    staged = stage_clients(lines)
-    tasks = conform_tasks(sheets, rows)
+def build_warehouse_tables(staged: DataFrame, mechanics: DataFrame, tasks: DataFrame) -> Warehouse:
+    """All warehouse tables from staged register lines, staff records and conformed tasks."""
     clients = dim_client(staged)
     makers = dim_manufacturer(tasks)
     models = dim_model(tasks, makers)
@@ -169,15 +166,14 @@ def build_warehouse(spark: SparkSession, lines: DataFrame, mechanics: DataFrame,
                     rows: DataFrame, out_root: str) -> DataFrame:
     """Publish the warehouse under ``out_root`` and return ``(table_name, row_count)``.
 
-    The inputs are first written once as a consistent snapshot so that every table is built from
-    the same rows, and each table replaces its previous version whole. Register lines whose name
+    The staged register, the staff list and the conformed tasks are first written once, so that every
+    table is built from the same rows and no input is parsed again. Each table replaces its previous version whole. Register lines whose name
     cannot be split go to ``out_root/_quarantine/client_lines``.
     """
     snap = f"{out_root.rstrip('/')}/_inputs"
-    for name, df in (("client_lines", lines), ("mechanics", mechanics), ("task_sheets", sheets),
-                     ("task_rows", rows)):
+    inputs = {"clients": stage_clients(lines), "mechanics": mechanics, "tasks": conform_tasks(sheets, rows)}
+    for name, df in inputs.items():
         df.write.mode("overwrite").parquet(f"{snap}/{name}")
-    read = {n: spark.read.parquet(f"{snap}/{n}") for n in ("client_lines", "mechanics", "task_sheets", "task_rows")}
-    wh = build_warehouse_tables(read["client_lines"], read["mechanics"], read["task_sheets"], read["task_rows"])
+    wh = build_warehouse_tables(*[spark.read.parquet(f"{snap}/{name}") for name in inputs])
     wh.client_quarantine.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/_quarantine/client_lines")
     return publish_tables(spark, wh.tables(), out_root)

@@ -44,7 +44,7 @@ def shop(spark):
 
 def test_warehouse_golden(shop):
     clients, mechanics, sheets, rows = shop
-    wh = warehouse.build_warehouse_tables(clients, mechanics, sheets, rows)
+    wh = warehouse.build_warehouse_tables(stage_clients(clients), mechanics, conform_tasks(sheets, rows))
     assert [(r.id, r.last_name, r.license, r.patronymic) for r in wh.dim_client.orderBy("id").collect()] == [
         (1, "Орлов", "000011", "Петрович"), (2, "Белова", "000022", "Ильинична"), (3, "Ким", "000033", None),
         (4, "Белова", "000099", "Ильинична")]
