@@ -57,6 +57,18 @@ def parse_hours(col: Column | str) -> Column:
     return F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), text.try_cast("double"))
 
 
+def parse_timestamp(col: Column | str) -> Column:
+    """A time written year first ('2003-01-31 00:00:00', with up to six digits of a fraction), without time zone.
+
+    The time of day may be missing. Null stays null; any other text that names no valid time stops the job.
+    """
+    text = _c(col)
+    written = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$")
+    time = F.when(written, text.try_cast("timestamp_ntz"))
+    refuse = F.raise_error(F.concat(F.lit("no valid time: "), text)).cast("timestamp_ntz")
+    return F.when(text.isNotNull(), F.coalesce(time, refuse))
+
+
 def year_of(col: Column | str) -> Column:
     """Calendar year of a date or timestamp."""
     return F.year(_c(col))

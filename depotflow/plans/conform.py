@@ -32,14 +32,14 @@ def trimmed_headers(headers: Column | str) -> Column:
     return F.transform(h, lambda x: strip_ws(x))
 
 
-def sheet_layout(sheets: DataFrame) -> DataFrame:
+def sheet_layout(sheets: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per sheet with the 1-based cell position of every task field (0 when absent).
 
-    A field takes the leftmost header that maps to it.
+    A field takes the leftmost header that maps to it. ``carry`` names further sheet columns to keep.
     """
     trimmed = trimmed_headers("headers")
     positions = [F.array_position(trimmed, h).cast("int").alias(f"_pos_{f}") for h, f in HEADER_FIELDS.items()]
-    return sheets.select("sheet_id", "workbook", "sheet_pos", "sheet_name", *positions)
+    return sheets.select("sheet_id", "workbook", "sheet_pos", "sheet_name", *carry, *positions)
 
 
 def cell_at(cells: Column, pos: Column) -> Column:
@@ -53,19 +53,19 @@ def rows_with_sheets(sheets: DataFrame, rows: DataFrame, sheet_cols: list[str])
     return rows.join(side, "sheet_id")
 
 
-def conform_tasks(sheets: DataFrame, rows: DataFrame) -> DataFrame:
+def conform_tasks(sheets: DataFrame, rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per workbook data row with the eight task fields mapped from the sheet headers.
 
     Cell text is kept exactly; the price keeps all its digits (``'2 400 р.'`` gives 2400) and
-    ``date`` is the sheet name as written.
+    ``date`` is the sheet name as written. ``carry`` names sheet columns to put in front.
     """
-    layout = sheet_layout(sheets)
+    layout = sheet_layout(sheets, carry)
     joined = rows_with_sheets(layout, rows, layout.columns)
     cells = F.col("cells")
     fields = {f: cell_at(cells, F.col(f"_pos_{f}")) for f in HEADER_FIELDS.values()}
     fields["price_of_repair"] = digits_only_number(fields["price_of_repair"])
     return joined.select(
-        "row_id", "workbook", "sheet_pos", "row_no",
+        *carry, "row_id", "workbook", "sheet_pos", "row_no",
         *[fields[f].alias(f) for f in HEADER_FIELDS.values()],
         F.col("sheet_name").alias("date"))
 

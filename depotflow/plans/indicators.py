@@ -285,3 +285,17 @@ def merge_current_values(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     cols = [*NATURAL_KEY, "obs_id", "fact", "received_at"]
     return latest_by_key(current.select(*cols).unionByName(incoming.select(*cols)), count_versions=False)
+
+
+def resent_observation_impact(obs: DataFrame) -> DataFrame:
+    """What re-sent and corrected measurements add to yearly totals.
+
+    One row per indicator, road, period type and year with a measurement received more than once: the sum over
+    every received row beside the sum over the latest version of each measurement. Undated rows are left out.
+    """
+    measured = observation_versions(obs.filter(F.col("obs_date").isNotNull())).groupBy(*NATURAL_KEY).agg(
+        F.count(F.lit(1)).alias("received"), F.sum("fact").alias("total"), F.max_by("fact", "obs_id").alias("latest"))
+    return measured.groupBy("var_key", road_key("dor_id").alias("road_key"), "operiod", F.year("obs_date").alias("year")).agg(
+        F.sum("received").alias("received_rows"), F.count(F.lit(1)).alias("measurements"),
+        F.coalesce(F.sum("total"), F.lit(0.0)).alias("received_sum"),
+        F.coalesce(F.sum("latest"), F.lit(0.0)).alias("current_sum")).filter("received_rows > measurements")

@@ -26,6 +26,7 @@ from depotflow.plans import (
 )
 from depotflow.settings import fresh_dir
 from depotflow.sources import read_table
+from depotflow.sources.workbooks import decode_files
 
 
 # --- repair shop: sources --------------------------------------------------------------------
@@ -128,6 +129,24 @@ def build_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "task_sheets"), read_table(spark, root, "task_rows"), fresh_dir(spark, "warehouse"))
 
 
+def warehouse_integrity_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build and publish the warehouse, then count the rows that break its keys and links."""
+    out = fresh_dir(spark, "checked_warehouse")
+    warehouse.build_warehouse(spark, read_table(spark, root, "client_lines"), read_table(spark, root, "mechanics"),
+                              read_table(spark, root, "task_sheets"), read_table(spark, root, "task_rows"), out)
+    return warehouse.check_integrity({name: spark.read.parquet(f"{out}/{name}") for name in warehouse.PRIMARY_KEYS})
+
+
+def resolve_task_mechanics_job(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.resolve_task_mechanics(tasks(spark, root), read_table(spark, root, "mechanics"))
+
+
+def workbook_file_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Decode all delivered workbooks, write their sheets, rows and unreadable files, and return the tasks."""
+    books = decode_files(read_table(spark, root, "workbook_files"), fresh_dir(spark, "workbook_files"))
+    return conform.conform_tasks(books.sheets, books.rows, carry=("file_id",)).drop("row_id")
+
+
 # --- indicators ------------------------------------------------------------------------------
 
 def road_dictionary(spark: SparkSession, root: str) -> DataFrame:
@@ -258,6 +277,10 @@ def approx_fact_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return indicators.approx_fact_quantiles(read_table(spark, root, "observations"))
 
 
+def resent_observation_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.resent_observation_impact(read_table(spark, root, "observations"))
+
+
 def observations_latest_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge every observation into a fresh current-values table and return that table."""
     out = fresh_dir(spark, "observations_latest")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.functions import strip_ws, zero_pad
-from depotflow.operators import index_unique, last_wins, null_safe_join
+from depotflow.functions import parse_timestamp, strip_ws, zero_pad
+from depotflow.operators import index_unique, last_wins, null_safe_join, with_file_order
+from depotflow.sources.files import read_avro, read_csv, read_json_array, read_xml_rows
 
 ENRICHED_COLUMNS = ["obs_id", "var_key", "road_key", "dor_name", "var_name", "obs_date", "year",
                     "operiod", "fact"]
@@ -62,3 +63,36 @@ def enrich_observations(obs: DataFrame, roads: DataFrame, indicators: DataFrame)
     with_road = null_safe_join(base, r.filter(F.col("_rk").isNotNull()), [("road_key", "_rk")])
     with_var = null_safe_join(with_road, i.filter(F.col("_vk").isNotNull()), [("var_key", "_vk")])
     return with_var.select(*ENRICHED_COLUMNS)
+
+
+def delivered_indicators(spark: SparkSession, path: str) -> DataFrame:
+    """The indicator lookup from an XML file with one ``<row>`` element per entry."""
+    return load_indicator_dictionary(with_file_order(read_xml_rows(spark, path, "row", "var_id string, name string")))
+
+
+def ingest_dictionaries(spark: SparkSession, roads_avro: str, roads_json: str, indicators_xml: str,
+                        periods_csv: str) -> DataFrame:
+    """All dictionaries from the files they arrive in, one row per ``source`` and ``code``.
+
+    The later entry of a file wins; a period name that occurs twice stops the job. ``months`` and
+    ``cumulative`` are known for periods only.
+    """
+    def entries(source: str, found: DataFrame, code: str, name: str = "name") -> DataFrame:
+        extra = [F.col(c) if c in found.columns else F.lit(None).cast(kind).alias(c)
+                 for c, kind in (("months", "int"), ("cumulative", "boolean"))]
+        return found.select(F.lit(source).alias("source"), F.col(code).alias("code"), F.col(name).alias("name"), *extra)
+
+    json = read_json_array(spark, roads_json, "dor_id bigint, name string")
+    periods = read_csv(spark, periods_csv, "name string, description string, months int, cumulative boolean")
+    return (entries("roads_avro", load_road_dictionary(with_file_order(read_avro(spark, roads_avro))), "road_key")
+            .unionByName(entries("roads_json", load_road_dictionary(with_file_order(json)), "road_key"))
+            .unionByName(entries("indicators", delivered_indicators(spark, indicators_xml), "var_key"))
+            .unionByName(entries("periods", load_period_dictionary(periods), "name", "description")))
+
+
+def ingest_observations(spark: SparkSession, measurements: str, roads_avro: str, indicators_xml: str) -> DataFrame:
+    """Enriched observations from delivered files: Parquet measurements whose ``obs_date`` is text, and the
+    road (Avro) and indicator (XML) dictionaries. A date text that names no valid time stops the job."""
+    obs = spark.read.parquet(measurements).withColumn("obs_date", parse_timestamp("obs_date"))
+    return enrich_observations(obs, load_road_dictionary(with_file_order(read_avro(spark, roads_avro))),
+                               delivered_indicators(spark, indicators_xml))

@@ -7,11 +7,13 @@ or task row), computed with bucketed numbering rather than a global sort.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.functions import drop_initials, split_name
+from depotflow.functions import drop_initials, split_name, strip_ws
 from depotflow.operators import assign_dense_ids, checked_broadcast, null_safe_join
 from depotflow.plans.conform import conform_tasks
 from depotflow.plans.staging import stage_clients
@@ -177,3 +179,85 @@ def build_warehouse(spark: SparkSession, lines: DataFrame, mechanics: DataFrame,
     wh = build_warehouse_tables(*[spark.read.parquet(f"{snap}/{name}") for name in inputs])
     wh.client_quarantine.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/_quarantine/client_lines")
     return publish_tables(spark, wh.tables(), out_root)
+
+
+# The key design: columns that identify a row of a table, and columns that point to another table's column.
+PRIMARY_KEYS = {
+    "dim_mechanic": ["emp_num"],
+    "dim_client": ["id"],
+    "dim_manufacturer": ["id"],
+    "dim_model": ["id"],
+    "dim_car": ["vin"],
+    "dim_operation": ["id"],
+    "fact_order": ["client_id", "operation_id", "emp_num", "vin"],
+}
+LINKS = [
+    ("fact_order", "client_id", "dim_client", "id"),
+    ("fact_order", "operation_id", "dim_operation", "id"),
+    ("fact_order", "emp_num", "dim_mechanic", "emp_num"),
+    ("fact_order", "vin", "dim_car", "vin"),
+    ("dim_car", "model_id", "dim_model", "id"),
+    ("dim_model", "manufacturer_id", "dim_manufacturer", "id"),
+]
+
+
+def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
+    """How many rows break each primary key and each link: ``(rule, row_count, violations)``.
+
+    A row breaks a key when a key column is null or another row has the same key, and a link when its value is
+    null or missing from the table it points to. Rows are counted per value before values are compared.
+    """
+    def per_value(table: str, columns: list[str]) -> DataFrame:
+        return tables[table].groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+
+    def counted(rule: str, values: DataFrame, broken: Column) -> DataFrame:
+        return values.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                          F.coalesce(F.sum(F.when(broken, F.col("n"))), F.lit(0)).alias("violations")).select(
+            F.lit(rule).alias("rule"), "row_count", "violations")
+
+    rules = []
+    for table, key in PRIMARY_KEYS.items():
+        missing = reduce(or_, [F.col(c).isNull() for c in key])
+        rules.append(counted(f"{table}({', '.join(key)})", per_value(table, key), missing | (F.col("n") > 1)))
+    for table, column, target, target_column in LINKS:
+        known = tables[target].select(F.col(target_column).alias("known")).distinct()
+        values = per_value(table, [column]).join(known, F.col(column) == F.col("known"), "left")
+        rules.append(counted(f"{table}.{column} -> {target}.{target_column}", values, F.col("known").isNull()))
+    return reduce(DataFrame.unionByName, rules)
+
+
+def initials(name: Column | str) -> Column:
+    """The initials in a written name, in order: 'Лапин А. Б.' and 'А.Б. Лапин' both give А and Б."""
+    words = F.filter(F.split(strip_ws(name), r"(?U)\s+"), lambda word: word.contains("."))
+    pieces = F.filter(F.split(F.array_join(words, "."), r"\."), lambda piece: piece != "")
+    return F.transform(pieces, lambda piece: F.lower(F.substring(piece, 1, 1)))
+
+
+def resolve_task_mechanics(tasks: DataFrame, mechanics: DataFrame) -> DataFrame:
+    """The one mechanic behind each task: ``(row_id, emp_num, candidates, status)``.
+
+    Candidates share the task's surname; initials written with it must agree with their names where both are
+    known. ``status`` is matched, ambiguous, contradicted (no candidate fits) or unknown (no candidate). Each
+    distinct surname with initials is resolved once, however many tasks carry it.
+    """
+    written = initials("master")
+    asked = ["surname", "first_initial", "second_initial"]
+    named = tasks.select("row_id", drop_initials("master").alias("surname"), F.get(written, 0).alias("first_initial"),
+                         F.get(written, 1).alias("second_initial"))
+    staff = mechanics.select(drop_initials("last_name").alias("surname"), "emp_num", "first_name", "second_name")
+
+    def agrees(name: str, initial: str) -> Column:
+        known = F.lower(F.substring(strip_ws(name), 1, 1))
+        return F.coalesce((known == "") | (known == F.col(initial)), F.lit(True))
+
+    fits = agrees("first_name", "first_initial") & agrees("second_name", "second_initial")
+    candidates = named.select(*asked).distinct().join(staff, "surname").groupBy(*asked, "emp_num").agg(F.max(fits).alias("fits"))
+    answers = candidates.groupBy(*asked).agg(
+        F.count(F.lit(1)).alias("candidates"), F.count_if("fits").alias("fitting"),
+        F.max(F.when(F.col("fits"), F.col("emp_num"))).alias("fitting_emp_num"))
+    answers = answers.select(*[F.col(c).alias(f"answer_{c}") for c in asked], "candidates", "fitting", "fitting_emp_num")
+    found = null_safe_join(named, answers, [(c, f"answer_{c}") for c in asked])
+    status = (F.when(F.col("candidates").isNull(), "unknown").when(F.col("fitting") == 1, "matched")
+              .when(F.col("fitting") > 1, "ambiguous").otherwise("contradicted"))
+    return found.select("row_id", F.when(F.col("fitting") == 1, F.col("fitting_emp_num")).alias("emp_num"),
+                        F.coalesce("candidates", F.lit(0)).alias("candidates"), status.alias("status"))

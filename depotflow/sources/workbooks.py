@@ -1,121 +1,157 @@
 """Task workbooks (.xlsx) decoded on the executors into the task_sheets / task_rows shape.
 
-Spark has no spreadsheet source, so workbook files are read with the ``binaryFile`` source and
-each file is decoded inside ``mapInPandas`` with the standard library (``zipfile`` and an XML
-parser): the sheet list, shared and inline strings, and sparse cells. One workbook is decoded by
-one task; many workbooks are decoded in parallel. Every cell is kept as text, the first row of a
-sheet is its header row and the sheet name is kept as written.
+Spark has no spreadsheet source, so each file is decoded by a small function over its bytes with the
+standard library: the sheet list, shared and inline strings, and sparse rows and cells. One workbook is
+decoded by one task and written at once; sheets, rows and the list of unreadable files come from what was
+written. Every cell is kept as text, and the first row of a sheet is its header row.
 """
 
 from __future__ import annotations
 
 import io
+import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+import zlib
+from decimal import Decimal, InvalidOperation
+from typing import NamedTuple
 from xml.etree import ElementTree
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.operators import assign_dense_ids
+from depotflow.operators import assign_dense_ids, running_aggregate
+from depotflow.settings import fresh_dir
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
-_REL_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+SHEETS_SCHEMA = "array<struct<pos: int, name: string, headers: array<string>, rows: array<array<string>>>>"
+# What a file raises that is no workbook, or not all of one.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, LookupError, ElementTree.ParseError)
 
-DECODED_SCHEMA = ("path string, modified timestamp, sheet_pos int, sheet_name string, "
-                  "headers array<string>, row_no int, cells array<string>")
+
+class Workbooks(NamedTuple):
+    """Decoded workbooks: their sheets and rows, and the files that could not be read."""
+
+    sheets: DataFrame
+    rows: DataFrame
+    unreadable: DataFrame
 
 
 def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
     n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
+    for letter in re.match(r"[A-Z]+", ref).group(0):
+        n = n * 26 + (ord(letter) - 64)
     return n - 1
 
 
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+def _text(item) -> str:
+    """The text of a string item with its formatted runs joined; phonetic hints are left out."""
+    return "".join(t.text or "" for t in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+
+
+def plain_number(text: str) -> str:
+    """The shortest plain decimal of a stored number: '1500.0' gives '1500', '99.90' gives '99.9'."""
+    try:
+        number = Decimal(text)
+    except InvalidOperation:
+        return text
+    if not number.is_finite():
+        return text
+    return str(int(number)) if number == number.to_integral_value() else format(Decimal(repr(float(text))), "f")
+
+
+def _cell_text(cell, shared: list[str]) -> str | None:
+    """A cell as text; empty cells, empty text and errors are null."""
+    kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
+    if kind == "inlineStr":
+        inline = cell.find("{*}is")
+        return _text(inline) or None if inline is not None else None
+    if not stored or kind == "e":
+        return None
+    if kind == "s":
+        return shared[int(stored)] or None
+    if kind == "b":
+        return "TRUE" if stored == "1" else "FALSE"
+    return plain_number(stored) if kind == "n" else stored
 
 
 def _sheet_rows(xml: bytes, shared: list[str]) -> list[list[str | None]]:
-    rows = []
-    for row in ElementTree.fromstring(xml).iter(f"{{{_NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", _NS):
-            kind = c.get("t")
-            v = c.find("m:v", _NS)
-            if kind == "s" and v is not None:
-                value = shared[int(v.text)]
-            elif kind == "inlineStr":
-                node = c.find("m:is", _NS)
-                value = _text(node) if node is not None else None
-            elif kind == "b" and v is not None:
-                value = "TRUE" if v.text == "1" else "FALSE"
-            else:
-                value = v.text if v is not None else None
-            if c.get("r"):
-                cells[_column_index(c.get("r"))] = value
-            else:
-                cells[len(cells)] = value
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
-
-
-def decode_workbook(data: bytes) -> list[tuple[int, str, list[str | None]]]:
+    """The rows from the first to the last filled one, each up to its last filled cell."""
+    filled: dict[int, list[str | None]] = {}
+    row_no = 0
+    for row in ElementTree.fromstring(xml).iterfind("{*}sheetData/{*}row"):
+        row_no = int(row.get("r", row_no + 1))
+        cells: dict[int, str] = {}
+        column = -1
+        for cell in row.iterfind("{*}c"):
+            column = _column_index(cell.get("r")) if cell.get("r") else column + 1
+            value = _cell_text(cell, shared)
+            if value is not None:
+                cells[column] = value
+        if cells:
+            filled[row_no] = [cells.get(i) for i in range(max(cells) + 1)]
+    return [filled.get(no, []) for no in range(1, max(filled, default=0) + 1)]
+
+
+def decode_workbook(data: bytes) -> list[tuple[int, str, list[list[str | None]]]]:
     """``(sheet_pos, sheet_name, rows)`` for every sheet of one .xlsx file, in workbook order."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
-        names = set(z.namelist())
         shared = []
-        if "xl/sharedStrings.xml" in names:
-            shared = [_text(si) for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
-        rels = {r.get("Id"): r.get("Target") for r in
-                ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels")).findall("rel:Relationship", _NS)}
-        sheets = ElementTree.fromstring(z.read("xl/workbook.xml")).find("m:sheets", _NS)
+        if "xl/sharedStrings.xml" in z.namelist():
+            shared = [_text(item) for item in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).iterfind("{*}si")]
+        parts = {link.get("Id"): posixpath.join("/xl", link.get("Target")) for link in
+                 ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))}
         out = []
-        for pos, sheet in enumerate(sheets.findall("m:sheet", _NS)):
-            target = rels[sheet.get(_REL_ID)].lstrip("/")
-            target = target if target.startswith("xl/") else f"xl/{target}"
-            out.append((pos, sheet.get("name"), _sheet_rows(z.read(target), shared)))
+        for pos, sheet in enumerate(ElementTree.fromstring(z.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet")):
+            link = next(value for name, value in sheet.items() if name.endswith("}id"))
+            part = posixpath.normpath(parts[link]).lstrip("/")
+            out.append((pos, sheet.get("name"), _sheet_rows(z.read(part), shared)))
         return out
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for path, modified, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
-            for pos, name, rows in decode_workbook(bytes(content)):
-                headers = [h if h is not None else "" for h in (rows[0] if rows else [])]
-                filled = [no for no, cells in enumerate(rows) if no and any(c is not None and c != "" for c in cells)]
-                last = max(filled, default=0)  # blank rows below it hold no data; those above keep their place
-                for row_no, cells in enumerate(rows[1 : last + 1], start=1):
-                    out.append((path, modified, pos, name, headers, row_no, cells))
-                if not last:
-                    out.append((path, modified, pos, name, headers, None, None))
-        yield pd.DataFrame(out, columns=["path", "modified", "sheet_pos", "sheet_name", "headers", "row_no", "cells"])
+def _decoded_sheets(content):
+    """All sheets of a workbook with headers and data rows; null for a file that is no complete workbook."""
+    try:
+        sheets = decode_workbook(bytes(content or b""))
+    except UNREADABLE:
+        return None
+    return [(pos, name, [header or "" for header in (rows[0] if rows else [])], rows[1:]) for pos, name, rows in sheets]
+
+
+def decode_files(files: DataFrame, out: str) -> Workbooks:
+    """Decode delivered workbooks ``(file_id, file_name, received_at, content)`` and write them below ``out``.
+
+    Writes ``task_sheets``, ``task_rows`` and ``unreadable``. Sheets and rows are numbered from 1 in order of
+    arrival (received_at, file_id, sheet, row). ``row_no`` counts the rows below the header up to the last filled
+    one, blank ones included.
+    """
+    spark = files.sparkSession
+    decoded_sheets = F.udf(_decoded_sheets, SHEETS_SCHEMA, useArrow=False)
+    files.select("file_id", F.col("file_name").alias("workbook"), "received_at",
+                 decoded_sheets("content").alias("sheets")).write.parquet(f"{out}/decoded")
+    decoded = spark.read.parquet(f"{out}/decoded")
+    decoded.filter(F.col("sheets").isNull()).drop("sheets").write.parquet(f"{out}/unreadable")
+    sheets = decoded.select("file_id", "workbook", "received_at", F.explode("sheets").alias("sheet"))
+    places = sheets.select("file_id", F.col("sheet.pos").alias("sheet_pos"), F.size("sheet.rows").cast("bigint").alias("size"),
+                           F.unix_micros(F.col("received_at").cast("timestamp")).alias("arrival"))
+    places = assign_dense_ids(places, ["arrival", "file_id", "sheet_pos"], "sheet_id", bucket_by="arrival")
+    places = running_aggregate(places, [], "sheet_id", "size", "rows_before", exclusive=True)
+    numbered = sheets.withColumn("sheet_pos", F.col("sheet.pos")).join(
+        places.select("file_id", "sheet_pos", "sheet_id", "rows_before"), ["file_id", "sheet_pos"])
+    numbered.select("sheet_id", "file_id", "workbook", "sheet_pos", F.col("sheet.name").alias("sheet_name"),
+                    F.col("sheet.headers").alias("headers"), "received_at").write.parquet(f"{out}/task_sheets")
+    numbered.select("sheet_id", "rows_before", F.posexplode("sheet.rows").alias("pos", "cells")).select(
+        (F.col("rows_before") + F.col("pos") + 1).alias("row_id"), "sheet_id",
+        (F.col("pos") + 1).alias("row_no"), "cells").write.parquet(f"{out}/task_rows")
+    return Workbooks(*[spark.read.parquet(f"{out}/{name}") for name in ("task_sheets", "task_rows", "unreadable")])
 
 
 def read_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> tuple[DataFrame, DataFrame]:
     """Decode every workbook under ``path`` into ``(task_sheets, task_rows)``.
 
-    ``received_at`` is the file's modification time. Sheet and row ids number sheets and rows in
-    arrival order (received_at, file, sheet position, row).
+    ``received_at`` is the file's modification time and ``file_id`` its path.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-    decoded = files.mapInPandas(_decode_batches, DECODED_SCHEMA).select(
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("workbook"), "path",
-        F.col("modified").cast("timestamp_ntz").alias("received_at"), "sheet_pos", "sheet_name", "headers",
-        "row_no", "cells", F.unix_micros("modified").alias("_lead"))
-    sheets = assign_dense_ids(decoded.select("workbook", "path", "received_at", "sheet_pos", "sheet_name", "headers",
-                                             "_lead").dropDuplicates(["path", "sheet_pos"]),
-                              ["_lead", "path", "sheet_pos"], "sheet_id", bucket_by="_lead")
-    sheet_ids = sheets.select("path", "sheet_pos", "sheet_id")
-    rows = decoded.filter(F.col("row_no").isNotNull()).join(sheet_ids, ["path", "sheet_pos"])
-    rows = assign_dense_ids(rows, ["_lead", "path", "sheet_pos", "row_no"], "row_id", bucket_by="_lead")
-    return (sheets.select("sheet_id", "workbook", "sheet_pos", "sheet_name", "headers", "received_at"),
-            rows.select("row_id", "sheet_id", "row_no", "cells"))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path).select(
+        F.col("path").alias("file_id"), F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"), "content")
+    books = decode_files(files, fresh_dir(spark, "workbooks"))
+    return books.sheets, books.rows

@@ -3,7 +3,7 @@
 import zipfile
 
 from depotflow.plans.conform import conform_tasks
-from depotflow.sources.workbooks import decode_workbook, read_workbooks
+from depotflow.sources.workbooks import decode_files, decode_workbook, read_workbooks
 
 CT = ('<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
       '<Default Extension="xml" ContentType="application/xml"/></Types>')
@@ -61,3 +61,24 @@ def test_workbook_to_tasks(spark, tmp_path):
                      (0, 2, "Лапин", None, None, None, "01.03.2024"),
                      (1, 1, None, "BBB", None, None, "02.03.2024")]
     assert sorted(r.row_id for r in task_rows.collect()) == [1, 2, 3]
+
+
+def test_sparse_rows_numbers_and_unreadable_files(spark, tmp_path):
+    cells = ('<x:row r="1"><x:c r="A1" t="inlineStr"><x:is><x:r><x:t>Ма</x:t></x:r><x:r><x:t>стер</x:t></x:r></x:is></x:c>'
+             '<x:c r="B1" t="inlineStr"><x:is><x:t>Год</x:t></x:is></x:c></x:row>'
+             '<x:row r="3"><x:c r="A3" t="e"><x:v>#N/A</x:v></x:c><x:c r="B3"><x:f>1*1</x:f><x:v>1500.0</x:v></x:c></x:row>'
+             '<x:row r="4"><x:c r="B4"><x:v>99.90</x:v></x:c></x:row><x:row r="9"><x:c r="B9" s="1"/></x:row>')
+    write_workbook(tmp_path / "w.xlsx", [("s", [])], [])
+    with zipfile.ZipFile(tmp_path / "w.xlsx") as old, zipfile.ZipFile(tmp_path / "v.xlsx", "w") as new:
+        for name in old.namelist():
+            sheet = f'<x:worksheet xmlns:x="{MAIN}"><x:sheetData>{cells}</x:sheetData></x:worksheet>'
+            new.writestr(name, sheet if "worksheets" in name else old.read(name))
+    data = (tmp_path / "v.xlsx").read_bytes()
+    files = [(1, "v.xlsx", data), (2, "v.xlsx", data[:300]), (3, "~$v.xlsx", b"lock"), (4, "v.xlsx", data)]
+    books = decode_files(spark.createDataFrame(files, "file_id long, file_name string, content binary").selectExpr(
+        "*", "timestamp_ntz'2024-01-01 00:00:00' AS received_at"), f"{tmp_path}/out")
+    tasks = conform_tasks(books.sheets, books.rows, carry=("file_id",)).orderBy("row_id").collect()
+    expected = [(1, None), (2, "1500"), (3, "99.9")]
+    assert [(r["file_id"], r["row_no"], r["manufacture_year"]) for r in tasks] == [(f, *row) for f in (1, 4) for row in expected]
+    assert [r["row_id"] for r in tasks] == [1, 2, 3, 4, 5, 6] and {r["master"] for r in tasks} == {None}
+    assert sorted(r["file_id"] for r in books.unreadable.collect()) == [2, 3]
