@@ -3,21 +3,24 @@
 New input arrives in batches (register lines in line order, workbooks in arrival order). Each
 batch is merged into tables written under a work folder; a member already present keeps its
 id, and a new member gets the next id after the current maximum in order of first appearance
-within the batch. Applying a batch twice adds nothing.
+within the batch. Applying a batch twice adds nothing, and a job called again with the same work
+folder takes only what has arrived since.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.operators import assign_dense_ids
+from depotflow.operators import assign_dense_ids, order_bounds
 from depotflow.plans.conform import conform_tasks
 from depotflow.plans.register import merge_client_history
 from depotflow.plans.staging import stage_clients
 from depotflow.plans.warehouse import CLIENT_MEMBER, dim_client, fact_order, split_client_names
+from depotflow.sources.tables import read_if_present
 
 OPERATION_COLUMNS = ["id", "name", "first_row_id", "first_received_at"]
 
@@ -78,15 +81,25 @@ def merge_operation_batch(dim: DataFrame, tasks_batch: DataFrame, received: Data
     return merge_members(dim, cands, ["name"], ["_lead", "_wb", "first_row_id"], bucket_by="_lead")
 
 
-def arrival_runs(sheets: DataFrame, runs: int) -> list[list[str]]:
-    """Workbook names in arrival order (received_at, then name), cut into ``runs`` consecutive runs.
+class Progress(NamedTuple):
+    """Where a maintained table stands: its latest version, the log of what went into it, the next batch."""
 
-    Only the list of workbook names reaches the driver.
+    table: DataFrame
+    log: DataFrame | None
+    next_batch: int
+
+
+def resume(spark: SparkSession, work: str, name: str, empty: DataFrame) -> Progress:
+    """The state that earlier runs left below ``work``.
+
+    A batch counts once it is in ``work/processed``, which is written last; what a broken-off batch left is
+    written anew.
     """
-    rows = sheets.groupBy("workbook").agg(F.max("received_at").alias("r")).orderBy("r", "workbook").collect()
-    names = [r["workbook"] for r in rows]
-    size = max(1, -(-len(names) // max(1, runs)))
-    return [names[k:k + size] for k in range(0, len(names), size)]
+    log = read_if_present(spark, f"{work}/processed")
+    if log is None:
+        return Progress(empty, None, 0)
+    last = log.agg(F.max("batch")).first()[0]
+    return Progress(spark.read.parquet(f"{work}/{name}/v{last:06d}"), log, last + 1)
 
 
 def empty_operation_dim(spark: SparkSession) -> DataFrame:
@@ -100,39 +113,41 @@ def empty_client_dim(spark: SparkSession) -> DataFrame:
 
 def replay_workbooks(spark: SparkSession, sheets: DataFrame, rows: DataFrame, mechanics: DataFrame,
                      lines: DataFrame, work: str, with_fact: bool = True, runs: int = 4) -> dict[str, DataFrame]:
-    """Process the workbooks in arrival order, a run of consecutive arrivals at a time.
+    """Process the workbooks not processed yet in arrival order, a run of consecutive arrivals at a time.
 
-    Each run merges its workbooks' operations into ``work/dim_operation`` (a new version per run,
-    ids stable), resolves the fact keys against the dimensions as they stand and appends the
-    fact rows to ``work/fact_order/batch=N``. Workbooks listed in ``work/processed`` are skipped.
-    The register side (staged lines and client ids) is written once and shared by all runs.
+    Each run merges its workbooks' operations into ``work/dim_operation`` (a new version per run, ids stable),
+    resolves the fact keys against the dimensions as they stand and appends the fact rows to
+    ``work/fact_order/batch=N``. A later call with the same ``work`` goes on from there. The register side
+    (staged lines and client ids) is written once and shared by all runs of a call.
     """
+    dim, log, batch_no = resume(spark, work, "dim_operation", empty_operation_dim(spark))
     received = sheets.groupBy("workbook").agg(F.max("received_at").alias("received_at"))
+    waiting = received.withColumn("arrival", F.unix_micros(F.col("received_at").cast("timestamp")))
+    if log is not None:
+        waiting = waiting.join(log.select("workbook"), "workbook", "left_anti")
     if with_fact:
         stage_clients(lines).write.mode("overwrite").parquet(f"{work}/_register/staged")
         staged = spark.read.parquet(f"{work}/_register/staged")
         dim_client(staged).write.mode("overwrite").parquet(f"{work}/_register/dim_client")
         clients = spark.read.parquet(f"{work}/_register/dim_client")
-    dim = empty_operation_dim(spark)
-    processed: set[str] = set()
-    for i, run in enumerate(arrival_runs(sheets, runs)):
-        todo = [wb for wb in run if wb not in processed]
-        if not todo:
+    bounds = order_bounds(waiting, "arrival", runs)
+    for low, high in zip([None, *bounds], [*bounds, None]):
+        run = waiting.filter(_in_range(low, high, "arrival"))
+        if batch_no and run.isEmpty():
             continue
-        run_sheets = sheets.filter(F.col("workbook").isin(todo))
-        batch = conform_tasks(run_sheets, rows.join(run_sheets.select("sheet_id"), "sheet_id"))
-        merged = merge_operation_batch(dim, batch, received)
-        merged.write.mode("overwrite").parquet(f"{work}/dim_operation/v{i:06d}")
-        dim = spark.read.parquet(f"{work}/dim_operation/v{i:06d}")
+        conform_tasks(sheets.join(run.select("workbook"), "workbook"), rows).write.mode("overwrite").parquet(
+            f"{work}/tasks/batch={batch_no:06d}")
+        batch = spark.read.parquet(f"{work}/tasks/batch={batch_no:06d}")
+        merge_operation_batch(dim, batch, received).write.mode("overwrite").parquet(f"{work}/dim_operation/v{batch_no:06d}")
+        dim = spark.read.parquet(f"{work}/dim_operation/v{batch_no:06d}")
         if with_fact:
-            fact = fact_order(batch, mechanics, staged, clients, dim.select("id", "name"))
-            fact.write.mode("overwrite").parquet(f"{work}/fact_order/batch={i:06d}")
-        spark.createDataFrame([(wb,) for wb in todo], "workbook string").write.mode("overwrite").parquet(
-            f"{work}/processed/batch={i:06d}")
-        processed.update(todo)
+            fact_order(batch, mechanics, staged, clients, dim.select("id", "name")).write.mode("overwrite").parquet(
+                f"{work}/fact_order/batch={batch_no:06d}")
+        run.select("workbook").write.mode("overwrite").parquet(f"{work}/processed/batch={batch_no:06d}")
+        batch_no += 1
     out = {"dim_operation": dim}
     if with_fact:
-        out["fact_order"] = spark.read.parquet(f"{work}/fact_order").drop("batch")
+        out["fact_order"] = spark.read.parquet(f"{work}/fact_order").filter(F.col("batch") < batch_no).drop("batch")
     return out
 
 
@@ -143,23 +158,39 @@ def line_batches(lines: DataFrame, batches: int) -> list[tuple[int | None, int |
     return list(zip(bounds[:-1], bounds[1:]))
 
 
-def _in_range(low: int | None, high: int | None):
+def _in_range(low: float | None, high: float | None, column: str = "line_id") -> Column:
     cond = F.lit(True)
     if low is not None:
-        cond = cond & (F.col("line_id") > low)
+        cond = cond & (F.col(column) > low)
     if high is not None:
-        cond = cond & (F.col("line_id") <= high)
+        cond = cond & (F.col(column) <= high)
     return cond
 
 
+def unread_lines(lines: DataFrame, log: DataFrame | None) -> DataFrame:
+    """The register lines after the last one that an earlier run took."""
+    return lines if log is None else lines.filter(F.col("line_id") > log.agg(F.max("last_line")).first()[0])
+
+
+def log_lines(batch: DataFrame, work: str, batch_no: int) -> None:
+    """Note the last line of a batch as processed."""
+    batch.agg(F.coalesce(F.max("line_id"), F.lit(0)).alias("last_line")).write.mode("overwrite").parquet(
+        f"{work}/processed/batch={batch_no:06d}")
+
+
 def replay_register(spark: SparkSession, lines: DataFrame, work: str, batches: int = 4) -> DataFrame:
-    """Merge the register into the client dimension batch by batch in line order."""
-    dim = empty_client_dim(spark)
-    for i, (low, high) in enumerate(line_batches(lines, batches)):
-        merged, quarantine = merge_client_batch(dim, lines.filter(_in_range(low, high)))
-        merged.write.mode("overwrite").parquet(f"{work}/dim_client/v{i:06d}")
-        quarantine.write.mode("overwrite").parquet(f"{work}/quarantine/batch={i:06d}")
-        dim = spark.read.parquet(f"{work}/dim_client/v{i:06d}")
+    """Merge the register lines not taken yet into the client dimension batch by batch in line order."""
+    dim, log, start = resume(spark, work, "dim_client", empty_client_dim(spark))
+    lines = unread_lines(lines, log)
+    if start and lines.isEmpty():
+        return dim
+    for batch_no, (low, high) in enumerate(line_batches(lines, batches), start):
+        batch = lines.filter(_in_range(low, high))
+        merged, quarantine = merge_client_batch(dim, batch)
+        merged.write.mode("overwrite").parquet(f"{work}/dim_client/v{batch_no:06d}")
+        quarantine.write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_no:06d}")
+        dim = spark.read.parquet(f"{work}/dim_client/v{batch_no:06d}")
+        log_lines(batch, work, batch_no)
     return dim
 
 
@@ -183,12 +214,17 @@ def replay_client_history(spark: SparkSession, lines: DataFrame, work: str, runs
     run adds its versions and closes the current versions they follow; every merged history
     is written before the next run reads it, so the lineage stays one run long.
     """
+    empty = spark.createDataFrame([], "passport string, license string, valid_from_line bigint, "
+                                      "valid_to_line bigint, is_current boolean")
+    history, log, start = resume(spark, work, "history", empty)
+    lines = unread_lines(lines, log)
+    if start and lines.isEmpty():
+        return history
     stage_clients(lines).write.mode("overwrite").parquet(f"{work}/staged")
     staged = spark.read.parquet(f"{work}/staged")
-    history = spark.createDataFrame([], "passport string, license string, valid_from_line bigint, "
-                                        "valid_to_line bigint, is_current boolean")
-    for i, (low, high) in enumerate(file_runs(lines, runs)):
+    for batch_no, (low, high) in enumerate(file_runs(lines, runs), start):
         merged = merge_client_history(history, staged.filter(_in_range(low, high)))
-        merged.write.mode("overwrite").parquet(f"{work}/history/v{i:06d}")
-        history = spark.read.parquet(f"{work}/history/v{i:06d}")
+        merged.write.mode("overwrite").parquet(f"{work}/history/v{batch_no:06d}")
+        history = spark.read.parquet(f"{work}/history/v{batch_no:06d}")
+        log_lines(lines.filter(_in_range(low, high)), work, batch_no)
     return history

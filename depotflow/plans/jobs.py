@@ -385,31 +385,23 @@ def client_household_components_job(spark: SparkSession, root: str) -> DataFrame
 
 def validate_client_lines_job(spark: SparkSession, root: str) -> DataFrame:
     """Check the register, write clean and quarantined lines, return the quarantined ones."""
-    lines = read_table(spark, root, "client_lines")
-    work = fresh_dir(spark, "validate_client_lines")
-    quality.write_split(quality.client_line_problems(lines), lines, "line_id", work)
-    return spark.read.parquet(f"{work}/quarantine").select("line_id", "file_name", "problems")
+    checked = quality.client_line_problems(read_table(spark, root, "client_lines"))
+    return quality.write_split(checked, fresh_dir(spark, "validate_client_lines"))[1].select("line_id", "file_name", "problems")
 
 
 def validate_task_rows_job(spark: SparkSession, root: str) -> DataFrame:
     """Check the task rows, write valid and quarantined rows, return the quarantined ones."""
-    priced = priced_tasks(spark, root)
-    work = fresh_dir(spark, "validate_task_rows")
-    rows = read_table(spark, root, "task_rows")
-    quality.write_split(quality.task_row_problems(priced), rows, "row_id", work)
-    checked = spark.read.parquet(f"{work}/quarantine").select("row_id", "problems")
-    return quality.task_row_problems(priced).select("row_id", "workbook", "sheet_pos", "row_no").join(
-        checked, "row_id")
+    checked = quality.task_row_problems(priced_tasks(spark, root))
+    return quality.write_split(checked, fresh_dir(spark, "validate_task_rows"))[1].select(
+        "row_id", "workbook", "sheet_pos", "row_no", "problems")
 
 
 def validate_observations_job(spark: SparkSession, root: str) -> DataFrame:
     """Check the observations, write clean and quarantined rows, return the quarantined ones."""
-    obs = read_table(spark, root, "observations")
-    work = fresh_dir(spark, "validate_observations")
-    checked = quality.observation_problems(obs, road_dictionary(spark, root), indicator_dictionary(spark, root),
-                                           read_table(spark, root, "period_types"))
-    quality.write_split(checked, obs, "obs_id", work)
-    return spark.read.parquet(f"{work}/quarantine").select("obs_id", "problems")
+    checked = quality.observation_problems(
+        read_table(spark, root, "observations"), road_dictionary(spark, root), indicator_dictionary(spark, root),
+        read_table(spark, root, "period_types"))
+    return quality.write_split(checked, fresh_dir(spark, "validate_observations"))[1].select("obs_id", "problems")
 
 
 # --- exports ---------------------------------------------------------------------------------

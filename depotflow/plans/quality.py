@@ -1,7 +1,7 @@
 """Data checks: every input row tested against layout, format and dictionary rules.
 
-Each check returns one row per bad input row with an ordered list of problem codes. The
-``*_split`` helpers write clean and quarantined rows to separate datasets.
+Each check returns its input rows with an ordered list of problem codes; ``write_split`` writes clean and
+quarantined rows apart in one pass.
 """
 
 from __future__ import annotations
@@ -39,13 +39,13 @@ def client_line_problems(lines: DataFrame) -> DataFrame:
         ("length", F.length("line") != LINE_LENGTH), ("name", name),
         ("passport", ~F.col("passport").rlike("^[0-9]{10}$")), ("license", ~F.col("license").rlike("^[0-9]{6}$")),
         ("vin", ~is_vin("vin")), ("repeat", F.col("line_id") > F.col("_first")))
-    return rows.select("line_id", "file_name",
+    return rows.select(*lines.columns,
                        F.when(blank, F.array(F.lit("blank"))).otherwise(checks).alias("problems"))
 
 
 def validate_client_lines(lines: DataFrame) -> DataFrame:
     """Register lines with at least one problem: ``(line_id, file_name, problems)``."""
-    return client_line_problems(lines).filter(F.size("problems") > 0)
+    return client_line_problems(lines).filter(F.size("problems") > 0).select("line_id", "file_name", "problems")
 
 
 def task_row_problems(priced: DataFrame) -> DataFrame:
@@ -64,18 +64,18 @@ def task_row_problems(priced: DataFrame) -> DataFrame:
         ("year", ~F.coalesce(strip_ws("manufacture_year").rlike("^[0-9]{4}$"), F.lit(False))),
         ("date", parse_day_month_year(strip_ws("date")).isNull()),
         ("repeat", F.col("row_id") > F.col("_first")))
-    return rows.select("row_id", "workbook", "sheet_pos", "row_no", checks.alias("problems"))
+    return rows.select("row_id", "sheet_id", "workbook", "sheet_pos", "row_no", "cells", checks.alias("problems"))
 
 
 def validate_task_rows(priced: DataFrame) -> DataFrame:
     """Task rows with at least one problem: ``(row_id, workbook, sheet_pos, row_no, problems)``."""
-    return task_row_problems(priced).filter(F.size("problems") > 0)
+    return task_row_problems(priced).filter(F.size("problems") > 0).select(
+        "row_id", "workbook", "sheet_pos", "row_no", "problems")
 
 
 def observation_problems(obs: DataFrame, roads: DataFrame, indicators: DataFrame, periods: DataFrame) -> DataFrame:
     """Every observation with its problem codes, against the three dictionaries."""
-    base = obs.select("obs_id", var_key("var_id").alias("var_key"), road_key("dor_id").alias("road_key"),
-                      "dor_id", "obs_date", "operiod", "fact")
+    base = obs.select("*", var_key("var_id").alias("var_key"), road_key("dor_id").alias("road_key"))
     r = checked_broadcast(roads.select(F.col("road_key").alias("_rk"), F.lit(True).alias("_road_known")))
     i = checked_broadcast(indicators.select(F.col("var_key").alias("_vk"), F.lit(True).alias("_var_known")))
     p = checked_broadcast(periods.select(F.col("name").alias("_pn"), F.lit(True).alias("_period_known")).distinct())
@@ -88,18 +88,20 @@ def observation_problems(obs: DataFrame, roads: DataFrame, indicators: DataFrame
         ("period", F.col("_period_known").isNull()),
         ("fact", F.col("fact").isNull() | F.isnan("fact")),
         ("negative", F.coalesce(F.col("fact") < 0, F.lit(False))))
-    return j.select("obs_id", checks.alias("problems"))
+    return j.select(*obs.columns, checks.alias("problems"))
 
 
 def validate_observations(obs: DataFrame, roads: DataFrame, indicators: DataFrame, periods: DataFrame) -> DataFrame:
     """Observations with at least one problem: ``(obs_id, problems)``."""
-    return observation_problems(obs, roads, indicators, periods).filter(F.size("problems") > 0)
+    return observation_problems(obs, roads, indicators, periods).filter(F.size("problems") > 0).select("obs_id", "problems")
 
 
-def write_split(checked: DataFrame, source: DataFrame, key: str, root: str) -> None:
-    """Write checked source rows without problems to ``root/clean`` and the others, with their codes,
-    to ``root/quarantine``. Rows that were not checked, such as marker lines, go to neither."""
-    tagged = source.join(checked.select(key, "problems"), key)
-    ok = F.size("problems") == 0
-    tagged.filter(ok).drop("problems").write.mode("overwrite").parquet(f"{root}/clean")
-    tagged.filter(~ok).write.mode("overwrite").parquet(f"{root}/quarantine")
+def write_split(checked: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write checked rows once, split into ``root/clean=true`` and ``root/clean=false``; return both parts.
+
+    Only the second part keeps ``problems``. Rows that were not checked, such as marker lines, go to neither.
+    """
+    split = checked.withColumn("clean", F.size("problems") == 0)
+    split.write.mode("overwrite").partitionBy("clean").parquet(root)
+    written = checked.sparkSession.read.schema(split.schema).parquet(root)
+    return written.filter("clean").drop("clean", "problems"), written.filter("NOT clean").drop("clean")

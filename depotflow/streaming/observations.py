@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from depotflow.operators import running_aggregate
 from depotflow.plans.indicators import NATURAL_KEY, latest_by_key, observation_versions
 from depotflow.plans.observations import enrich_observations
+from depotflow.sources.tables import read_if_present
 
 OBSERVATION_SCHEMA = ("obs_id bigint, var_id string, dor_id bigint, obs_date timestamp_ntz, operiod string, "
                       "fact double, received_at timestamp_ntz")
@@ -98,16 +98,6 @@ def yearly_totals(spark: SparkSession, table: str) -> DataFrame:
     return latest.select(*keys, "_t.row_count", "_t.fact_sum")
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet dataset at ``path``, or None before anything was written there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def _previous_batches_max(spark: SparkSession, state: str, batch_id: int):
     """Largest observation date of all earlier batches as ISO text, or None."""
     log = read_if_present(spark, state)

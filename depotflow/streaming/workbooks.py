@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.plans.conform import TASK_COLUMNS, conform_tasks
-from depotflow.streaming.observations import _run, read_if_present, write_batch
+from depotflow.sources.tables import read_if_present
+from depotflow.streaming.observations import _run, write_batch
 
 WORKBOOK_SCHEMA = ("sheet_id bigint, workbook string, sheet_pos int, sheet_name string, headers array<string>, "
                    "received_at timestamp_ntz, row_id bigint, row_no int, cells array<string>")

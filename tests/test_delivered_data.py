@@ -18,9 +18,9 @@ def test_register_files_are_numbered_across_files(spark):
 
 def test_marker_lines_are_neither_clean_nor_bad(spark, tmp_path):
     lines = spark.createDataFrame([(1, "f", "FULL_CLIENT_NAME"), (2, "f", ""), (3, "f", "")], "line_id long, file_name string, line string")
-    quality.write_split(quality.client_line_problems(lines), lines, "line_id", str(tmp_path))
-    assert spark.read.parquet(f"{tmp_path}/clean").count() == 0
-    assert sorted((r["line_id"], r["problems"]) for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()) == [(2, ["blank"]), (3, ["blank"])]
+    clean, quarantined = quality.write_split(quality.client_line_problems(lines), f"{tmp_path}/checked")
+    assert clean.count() == 0
+    assert sorted((r["line_id"], r["problems"]) for r in quarantined.collect()) == [(2, ["blank"]), (3, ["blank"])]
 
 
 def test_csv_tells_the_null_marker_from_null(spark, tmp_path):

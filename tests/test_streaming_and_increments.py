@@ -126,3 +126,31 @@ def test_history_replayed_by_files_equals_one_pass(spark, tmp_path):
     for runs in (1, 2, 3):
         got = incremental.replay_client_history(spark, lines, str(tmp_path / f"runs{runs}"), runs)
         assert sorted(tuple(r) for r in got.collect()) == whole
+
+
+def test_a_later_run_takes_only_new_workbooks(spark, tmp_path):
+    # made-up workbooks, the third of which arrives after the first run
+    sheets = spark.createDataFrame([(i, f"w{i}.xlsx", 0, f"0{i}.03.2024", HEADERS, day(i)) for i in (1, 2, 3)],
+                                   "sheet_id bigint, workbook string, sheet_pos int, sheet_name string, headers array<string>, received_at timestamp_ntz")
+    rows = spark.createDataFrame([(i, i, 1, ["Зуев", "AAA", operation]) for i, operation in enumerate(["oil", "brakes", "oil"], 1)]
+                                 + [(4, 3, 2, ["Зуев", "AAA", "belt"])], "row_id bigint, sheet_id bigint, row_no int, cells array<string>")
+    staff = spark.createDataFrame([(7, "Зуев")], "emp_num bigint, last_name string")
+    lines, work = register_lines(spark), str(tmp_path)
+    first = incremental.replay_workbooks(spark, sheets.filter("sheet_id < 3"), rows, staff, lines, work)
+    assert sorted((r["id"], r["name"]) for r in first["dim_operation"].collect()) == [(1, "oil"), (2, "brakes")]
+    done = spark.read.parquet(f"{work}/processed").agg(F.max("batch")).first()[0]
+    for _ in range(2):  # the second time nothing is new
+        later = incremental.replay_workbooks(spark, sheets, rows, staff, lines, work)
+        assert sorted((r["id"], r["name"]) for r in later["dim_operation"].collect()) == [(1, "oil"), (2, "brakes"), (3, "belt")]
+        assert sorted((r["row_id"], r["operation_id"]) for r in later["fact_order"].dropDuplicates().collect()) == [(1, 1), (2, 2), (3, 1), (4, 3)]
+        log = spark.read.parquet(f"{work}/processed").filter(F.col("batch") > done).collect()
+        assert [r["workbook"] for r in log] == ["w3.xlsx"]
+
+
+def test_a_later_run_takes_only_new_register_lines(spark, tmp_path):
+    lines = register_lines(spark)
+    for upto in (2, 5, 5):
+        dim = incremental.replay_register(spark, lines.filter(f"line_id <= {upto}"), f"{tmp_path}/clients")
+        history = incremental.replay_client_history(spark, lines.filter(f"line_id <= {upto}"), f"{tmp_path}/history")
+    assert sorted((r["id"], r["license"]) for r in dim.collect()) == [(1, "000011"), (2, "000022"), (3, "000077")]
+    assert sorted(map(tuple, history.collect())) == sorted(map(tuple, register.client_history_scd2(stage_clients(lines)).collect()))
