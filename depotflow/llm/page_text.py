@@ -1,7 +1,7 @@
 """Main text of web pages, found where the pages of a host agree that it is.
 
-Each page scores its containers by the running text in them and votes for one. Votes go to paths of tags
-and classes without numbers, so that the pages of a template meet in one path. The path that wins on a
+Each page votes for the smallest container that holds most of its running text and the heading of it. Votes
+go to paths of tags and classes without numbers, so that the pages of a template meet in one path. The path that wins on a
 host is then read from all its pages; a page without it falls back on its own container.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,6 +30,7 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:$|[\s=/])|display\s*:\s*none", re.I)
 CONTAINERS = set("html body main article section div table tbody thead tfoot tr ul ol dl figure details center header".split())
 #: Elements that hold one block of text each.
 LEAVES = set("p h1 h2 h3 h4 h5 h6 li td th dt dd pre blockquote figcaption caption summary address hr".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements without main text.
 SKIPPED = set("head nav footer aside form button select dialog menu object canvas audio video".split())
 #: Words in a class, id or role of containers without main text.
@@ -37,12 +39,17 @@ SKIPPED_NAMES = re.compile(
     r"pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
 
 
+#: The share of a page's running text that its main container holds at least; over a half.
+MOST = 0.8
+
+
 class Block(NamedTuple):
-    """A block of text: the path of its container, the text, and how many characters of it are not links."""
+    """A block of text: the path of its container, the text, how many characters of it are not links, and its level as a heading or 0."""
 
     path: str
     text: str
     prose: int
+    heading: int
 
 
 def read_blocks(page: str) -> list[Block]:
@@ -56,7 +63,9 @@ def read_blocks(page: str) -> list[Block]:
         if words:
             text = " ".join(unescape("".join(words)).split())
             if text:
-                blocks.append(Block(stack[-1][1], text, max(0, len(text) - linked)))
+                tag = stack[-1][0]
+                heading = int(tag[1]) if tag in HEADINGS else 0
+                blocks.append(Block(stack[-1][1], text, max(0, len(text) - linked), heading))
             words.clear()
         linked = 0
 
@@ -102,7 +111,7 @@ def read_blocks(page: str) -> list[Block]:
             skipped = skipped or tag in SKIPPED or tag == "header" and not inside or bool(_HIDDEN.search(token[4]))
             if tag not in {"html", "body", "main"}:
                 skipped = skipped or any(SKIPPED_NAMES.search(name) for name in names.values())
-            name = re.sub(r"\d+", "", (names.get("class") or names.get("id") or "").split(" ")[0])
+            name = re.sub(r"[\d/]+", "", (names.get("class") or names.get("id") or "").split(" ")[0])
             stack.append((tag, f"{path}/{tag}{'.' * bool(name)}{name}", skipped))
     add(page[done:])
     close_block()
@@ -110,16 +119,46 @@ def read_blocks(page: str) -> list[Block]:
 
 
 def main_container(blocks: list[Block]) -> tuple[str, int]:
-    """The path of the container with the most running text of its own, and how much text that is.
+    """The path of the smallest container with most of the running text and its heading, and how much text it holds.
 
-    An article or main element around it stands for all its parts.
+    An article or main element with over half of the text stands for all its parts and needs no heading.
     """
     scores: dict[str, int] = {}
     for block in blocks:
         whole = re.match(r".*?/(?:article|main)(?:\.[^/]*)?(?=/|$)", block.path)
-        path = whole[0] if whole else block.path
-        scores[path] = scores.get(path, 0) + block.prose
-    return max(scores.items(), key=lambda x: x[1], default=("", 0))
+        if whole:
+            scores[whole[0]] = scores.get(whole[0], 0) + block.prose
+    total = sum(block.prose for block in blocks)
+    path, score = max(scores.items(), key=lambda x: x[1], default=("", 0))
+    if not total or 2 * score > total:
+        return path, score
+
+    # In the order of their paths, the parts of a container are neighbours. One with over half of the text has its middle.
+    seen, middle = 0, []
+    for parts, prose in sorted((block.path.split("/"), block.prose) for block in blocks):
+        seen += prose
+        if 2 * seen >= total:
+            middle = parts
+            break
+    shared = [len(list(takewhile(lambda x: x[0] == x[1], zip(block.path.split("/"), middle)))) for block in blocks]
+    held = [0] * (len(middle) + 1)
+    for depth, block in zip(shared, blocks):
+        held[depth] += block.prose
+    held = list(accumulate(reversed(held)))[::-1]
+    depth = max(d for d, prose in enumerate(held) if prose >= MOST * total)
+
+    # The heading may stand beside the container: then the one around both is meant.
+    while True:
+        first = next(i for i, d in enumerate(shared) if d >= depth)
+        title = next((i for i in range(first - 1, -1, -1) if blocks[i].heading), None)
+        if title is None:
+            break
+        own = min((block.heading for d, block in zip(shared, blocks) if d >= depth and block.heading), default=7)
+        level = blocks[title].heading
+        if not (level <= own and not blocks[first].heading or level < own and blocks[title].prose):
+            break
+        depth = shared[title]
+    return "/".join(middle[:depth]), held[depth]
 
 
 def text_under(blocks: list[Block], path: str) -> str:

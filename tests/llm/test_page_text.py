@@ -30,6 +30,15 @@ def test_host_settles_the_container(spark):
     assert texts(spark, pages)[2:] == ["1 long enough text", "1 short", "a much longer box of other things"]
 
 
+def test_heading_and_sibling_sections_stay(spark):
+    page = """<html><body><div class="top"><h1><a href="/">Site</a></h1></div><div class="post"><h2>Title</h2><div class="intro"><p>Intro.</p></div>
+        <div class="entry"><p>%s</p><h3>Part</h3><p>End.</p></div></div><div class="box"><p>Box</p></div></body></html>"""
+    halves = "<div><div class='a'><p>One half of it.</p></div><div class='b'><p>The other half.</p></div></div>"
+    pages = [(f"http://d.example/{n}", page % ("word " * n)) for n in (5, 50, 500)] + [("http://e.example/", halves)]
+    found = texts(spark, pages)
+    assert found == [f"Title Intro. {'word ' * n}Part End." for n in (5, 50, 500)] + ["One half of it. The other half."]
+
+
 def test_odd_pages(spark):
     pages = [(None, None), (None, ""), ("no url", "plain text"), ("x://", "<p>open"), (None, "<script>never closed"), ("a", "<p a='>" * 20_000), ("a", "<div>" * 3000 + "deep")]
     assert texts(spark, pages)[:5] == ["", "", "plain text", "open", ""]
