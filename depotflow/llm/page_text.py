@@ -32,13 +32,14 @@ CONTAINERS = set("html body main article section div table tbody thead tfoot tr
 LEAVES = set("p h1 h2 h3 h4 h5 h6 li td th dt dd pre blockquote figcaption caption summary address hr".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements without main text.
-SKIPPED = set("head nav footer aside form button select dialog menu object canvas audio video".split())
-#: Words in a class, id or role of containers without main text.
-SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|menu|modal|nav\w*|newsletter|notice|"
-    r"pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
-
-
+SKIPPED = set("head nav footer aside button select dialog menu object canvas audio video".split())
+_NAMES = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|menu|modal|nav\w*|newsletter|notice|"
+    r"pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)")
+#: Words in a class, id or role of containers that may be without main text.
+SKIPPED_NAMES = re.compile(rf"(?:^|[\s_-]){_NAMES}(?:$|[\s_-])", re.I)
+#: A container named by nothing but such words is what they say. Among others they can describe a layout, as in "page has-sidebar".
+PART_NAME = re.compile(rf"{_NAMES}|area|bar|body|box|form|list|posts|section|text|thread|\d*", re.I)
 #: The share of a page's running text that its main container holds at least; over a half.
 MOST = 0.8
 
@@ -53,9 +54,14 @@ class Block(NamedTuple):
 
 
 def read_blocks(page: str) -> list[Block]:
-    """The blocks of a page in order, without those in menus, forms, adverts and the like."""
+    """The blocks of a page in order, without those in menus, forms, adverts and the like.
+
+    A form, or a container with only some words of its name against it, stays if it holds most of the page's text.
+    """
     blocks, words, linked = [], [], 0
-    stack = [("", "", False)]  # tag, path of the container, and whether its text is skipped
+    doubts = []  # for each block, the nearest doubtful container around it, and whether it is in a menu or the like
+    around = [0]  # for each doubtful container, the next one around it; 0 is the page
+    stack = [("", "", False, 0, False)]  # tag, path of the container, whether its text is skipped, and its doubts
     done, in_link = 0, False
 
     def close_block() -> None:
@@ -66,6 +72,7 @@ def read_blocks(page: str) -> list[Block]:
                 tag = stack[-1][0]
                 heading = int(tag[1]) if tag in HEADINGS else 0
                 blocks.append(Block(stack[-1][1], text, max(0, len(text) - linked), heading))
+                doubts.append(stack[-1][3:])
             words.clear()
         linked = 0
 
@@ -91,7 +98,7 @@ def read_blocks(page: str) -> list[Block]:
             in_link = not token[2]
         elif tag == "br":
             add(" ")
-        elif tag in CONTAINERS or tag in LEAVES or tag in SKIPPED:
+        elif tag in CONTAINERS or tag in LEAVES or tag in SKIPPED or tag == "form":
             close_block()
             in_link = False
             if token[2]:
@@ -99,23 +106,40 @@ def read_blocks(page: str) -> list[Block]:
                 continue
             if tag == "body":
                 close({"head"}, set())
-            close({tag} if tag in {"li", "tr", "td", "th", "dt", "dd"} else LEAVES - {"li", "td", "th", "dd", "blockquote"}, CONTAINERS | SKIPPED)
+            close({tag} if tag in {"li", "tr", "td", "th", "dt", "dd"} else LEAVES - {"li", "td", "th", "dd", "blockquote"}, CONTAINERS | SKIPPED | {"form"})
             if tag == "hr" or token[4].endswith("/") and tag in LEAVES:
                 continue
-            _, path, skipped = stack[-1]
+            _, path, skipped, doubtful, part = stack[-1]
             if tag in LEAVES:
-                stack.append((tag, path, skipped))
+                stack.append((tag, path, skipped, doubtful, part))
                 continue
             names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(token[4])}
             inside = "/article" in path or "/main" in path
             skipped = skipped or tag in SKIPPED or tag == "header" and not inside or bool(_HIDDEN.search(token[4]))
-            if tag not in {"html", "body", "main"}:
-                skipped = skipped or any(SKIPPED_NAMES.search(name) for name in names.values())
+            named = tag not in {"html", "body", "main"} and any(SKIPPED_NAMES.search(name) for name in names.values())
+            if named and all(PART_NAME.fullmatch(word) for name in names.values() for word in re.split(r"[\s_-]+", name)):
+                part = True
+            elif tag == "form" or named and tag != "article":
+                around.append(doubtful)
+                doubtful = len(around) - 1
             name = re.sub(r"[\d/]+", "", (names.get("class") or names.get("id") or "").split(" ")[0])
-            stack.append((tag, f"{path}/{tag}{'.' * bool(name)}{name}", skipped))
+            stack.append((tag, f"{path}/{tag}{'.' * bool(name)}{name}", skipped, doubtful, part))
     add(page[done:])
     close_block()
-    return blocks
+    return _without_parts(blocks, doubts, around)
+
+
+def _without_parts(blocks: list[Block], doubts: list[tuple[int, bool]], around: list[int]) -> list[Block]:
+    """The blocks outside menus and the like, and outside doubtful containers with at most half of what is left."""
+    if any(block.prose for block, (_, part) in zip(blocks, doubts) if not part):
+        blocks, doubts = [block for block, (_, part) in zip(blocks, doubts) if not part], [x for x in doubts if not x[1]]
+    held = [0] * len(around)
+    for block, (container, _) in zip(blocks, doubts):
+        held[container] += block.prose
+    for container in range(len(around) - 1, 0, -1):
+        held[around[container]] += held[container]
+    stays = [container == 0 or 2 * prose > held[0] for container, prose in enumerate(held)]
+    return [block for block, (container, _) in zip(blocks, doubts) if stays[container]]
 
 
 def main_container(blocks: list[Block]) -> tuple[str, int]:

@@ -39,6 +39,15 @@ def test_heading_and_sibling_sections_stay(spark):
     assert found == [f"Title Intro. {'word ' * n}Part End." for n in (5, 50, 500)] + ["One half of it. The other half."]
 
 
+def test_names_do_not_hide_the_main_text(spark):
+    text = "<p>The whole text of a page.</p><div class='comments'><p>%s</p></div><div class='left-sidebar'><p>Links</p></div>" % ("Me too. " * 9)
+    around = [
+        "<article class='post comments-open'>%s</article>", "<div class='layout has-sidebar'>%s</div>", "<form action='/'>%s</form>",
+        "<form><div class='layout has-sidebar'><div class='post comments-open'>%s</div></div></form>", "<div class='widget'><p>The whole text of a page.</p></div>"]
+    pages = [(f"http://f{i}.example/", f"<p>Top</p>{x.replace('%s', text)}" if "%s" in x else x) for i, x in enumerate(around)]
+    assert texts(spark, pages) == ["The whole text of a page."] * len(pages)
+
+
 def test_odd_pages(spark):
     pages = [(None, None), (None, ""), ("no url", "plain text"), ("x://", "<p>open"), (None, "<script>never closed"), ("a", "<p a='>" * 20_000), ("a", "<div>" * 3000 + "deep")]
     assert texts(spark, pages)[:5] == ["", "", "plain text", "open", ""]
