@@ -28,7 +28,7 @@ _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[A-Za-z0-9._%+-]+:[^\s/@:]+@[A-Za-z0-9.-]+")
-_ACCOUNT = re.compile(r"[ .:#]{0,3}(?:(?:no|nr|number)[ .:#]{1,3})?([A-Z]{0,2}[0-9](?:[ -]?[A-Z0-9]){5,32})(?![A-Za-z0-9])")
+_ACCOUNT = re.compile(r"[ .:#]{0,3}(?:(?i:no|nr|number)[ .:#]{1,3})?([A-Z]{0,2}[0-9](?:[ -]?[A-Z0-9]){5,32})(?![A-Za-z0-9])")
 
 
 def _digits(text: str) -> str:
@@ -63,8 +63,8 @@ def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     spans = {kind: [] for kind in KINDS}
     free = dict.fromkeys(KINDS, 0)  # where the rest of the text begins for a kind
     digits_end = 0
-    lowered = text.lower()
-    for last, (anchor, length) in _anchors().iter(lowered if len(lowered) == len(text) else text):
+    lowered = text.encode().lower().decode()  # A-Z only, so that every character keeps its place
+    for last, (anchor, length) in _anchors().iter(lowered):
         at = last - length + 1
         if anchor == "digit":
             if last < digits_end:

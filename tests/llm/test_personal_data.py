@@ -48,6 +48,12 @@ def test_added_kinds_and_mask():
     assert mask(text, find_spans(text)) == "ftp://[login] IBAN: [account], or [email]"
 
 
+def test_account_labels_in_either_case():
+    for label in ["account number: ", "Account Number: ", "Account No. ", "ACCOUNT NR ", "İ IBAN ", "İ Passport No: "]:
+        assert mask(f"{label}12345678.", find_spans(f"{label}12345678.")) == f"{label}[account]."
+    assert mask("IBAN NO93 8601 1117 947", find_spans("IBAN NO93 8601 1117 947")) == "IBAN [account]"
+
+
 def test_documents(spark):
     texts = ["x@y.zz 1.2.3.4", None, "", "7" * 300_000, "x@y.zz 1.2.3.4"]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
