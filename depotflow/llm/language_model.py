@@ -1,23 +1,22 @@
 """Score documents with a stupid-backoff language model of the whole corpus.
 
-The model is two tables of counts, of word pairs and of words, in partitions by hash. A document's pairs are
-sent to the partitions that count them, and each partition answers with what it adds to the document's
-score. That takes the count of one word of each pair as well. Every task holds the counts of frequent words,
-of which there are few by definition; only pairs with a rare word ask for its count in a second step. A last
-step adds up each document's parts. Cells of many documents travel together as packed arrays, which keeps
-the exploded pairs small.
+The model is a table of counts of word pairs and of words. Every task holds the counts of the frequent ones,
+of which there are few by definition, so most of a document's score is known where its text is read. Only
+rare pairs meet to be counted, and then rare words are joined to the table; as they are rare, no key gathers
+many documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.llm.words import Words, find_words, mix, pieces
+from depotflow.llm.words import Words, find_words, pieces
+from depotflow.settings import fresh_dir
 
 #: What the score of a word is multiplied with when no other document has its pair.
 BACKOFF = 0.4
@@ -25,61 +24,63 @@ BACKOFF = 0.4
 PARTITION_BYTES = 16_000_000
 #: A word is frequent if it makes up at least one in so many of all words. No more words than this can be frequent.
 FREQUENT_WORDS = 1_000_000
+#: The same for pairs, which are chosen by a sample of about so many bytes of text and then counted in all of it.
+FREQUENT_PAIRS = 1_000_000
+SAMPLE_BYTES = 32_000_000
+#: Rows that are added up at once.
+_BLOCK_ROWS = 1_000_000
 #: Words are told apart by this many bits of their hash.
 _WORD_BITS = np.uint64(32)
-_CELLS = "part int, texts binary, runs binary, cell binary, value binary"
 _LOW = np.uint64(2**32 - 1)
-#: The key of the text whose cells are the counts of words.
-_CORPUS = 0
+#: What a document asks for: `value` times the logarithm of a word's count, or the count of a pair that it has
+#: `value` times. A gram is a pair of words' codes; a word alone has 0 before it. Where the second code is 0,
+#: `value` is a part of the score that is done.
+_ASKED = "key long, gram long, value double"
 
 
-def _packed(parts: int, texts: np.ndarray, text: np.ndarray, cell: np.ndarray, value: np.ndarray, by: np.ndarray | None = None) -> pa.RecordBatch:
-    """Cells (text by its place in `texts`, hash, value) as one row for each part of the hash `by`, or else of the cell.
+def _codes(words: Words) -> np.ndarray:
+    """Each word as a number above 0."""
+    return np.maximum(words.hash >> _WORD_BITS, np.uint64(1))
 
-    A row has its cells text by text, so that `runs`, how many each text has, tells whose they are.
-    """
-    part = (mix((cell if by is None else by).astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part * (len(texts) + 1) + text, kind="stable")
-    edges = np.searchsorted(part[order], np.arange(parts + 1))
-    rows = []
-    for number in np.flatnonzero(np.diff(edges)).tolist():
-        own = order[edges[number] : edges[number + 1]]
-        used, runs = np.unique(text[own], return_counts=True)
-        rows.append({"part": number, "texts": texts[used].tobytes(), "runs": runs.astype(np.uint32).tobytes(),
-                     "cell": cell[own].tobytes(), "value": value[own].astype(np.float32).tobytes()})
-    return pa.RecordBatch.from_pylist(rows, pa.schema(
-        [("part", pa.int32()), *[(name, pa.binary()) for name in ("texts", "runs", "cell", "value")]]))
 
+def _pairs(words: Words) -> np.ndarray:
+    """Each word with the one before it as a gram. The first word of a text stands alone."""
+    second = _codes(words)
+    first = np.concatenate([[np.uint64(0)], second[:-1]])[: len(second)]
+    return np.where(np.diff(words.row, prepend=-1) != 0, np.uint64(0), first << _WORD_BITS) | second
 
-def _unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    texts, runs, cell, value = (
-        np.concatenate([np.frombuffer(x.as_py(), t) for x in table[name]])
-        for name, t in (("texts", np.int64), ("runs", np.uint32), ("cell", kind), ("value", np.float32)))
-    return texts, np.repeat(np.arange(len(texts)), runs), cell, value
 
+def _find(table: tuple[np.ndarray, np.ndarray], gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the grams that a table has, 1 for others, and which it has."""
+    grams, counts = table
+    place = np.searchsorted(grams, gram)
+    found = grams[place] == gram
+    return np.where(found, counts[place], 1), found
 
-def _totals(cell: np.ndarray, value: np.ndarray) -> np.ndarray:
-    """For each cell, the sum of the values of all cells with its hash."""
-    _, place = np.unique(cell, return_inverse=True)
-    return np.bincount(place, value)[place]
 
+def _table(found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Grams in order and their counts. A last gram beyond all others ends them."""
+    gram, count = found["gram"].to_numpy().view(np.uint64), found["count"].to_numpy()
+    order = np.argsort(gram)
+    return np.append(gram[order], np.uint64(2**64 - 1)), np.append(count[order], 1)
 
-def _codes(words: Words) -> np.ndarray:
-    """Each word as a number. None is 0, which stands for the begin of a text."""
-    return np.maximum(words.hash >> _WORD_BITS, np.uint64(1))
 
+def _count(docs: DataFrame, grams: Callable[[Words], np.ndarray]) -> DataFrame:
+    """How often all texts have each of the `grams` of their words: gram, count."""
 
-def _frequent_words(docs: DataFrame, all_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The codes of frequent words in order, and their counts. A last code beyond all words ends them."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text", 16_000_000):
+            gram, number = np.unique(grams(find_words(batch.column("text"))), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"gram": gram.view(np.int64), "count": number})
 
-    def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", 4_000_000):
-            word, count = np.unique(_codes(find_words(batch.column("text"))), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"word": word.astype(np.int64), "count": count})
+    return docs.select("text").mapInArrow(count, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
 
-    counts = docs.select("text").mapInArrow(word_counts, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    found = counts.where(F.col("count") * FREQUENT_WORDS >= all_words).toArrow().sort_by("word")
-    return np.append(found["word"].to_numpy(), 2**32).astype(np.uint64), np.append(found["count"].to_numpy(), 1)
+
+def _asked(key: np.ndarray, gram: np.ndarray, value: np.ndarray, score: np.ndarray, score_key: np.ndarray) -> pa.RecordBatch:
+    done = score_key.view(np.uint64) & ~_LOW
+    return pa.RecordBatch.from_pydict({
+        "key": np.concatenate([key, score_key]), "gram": np.concatenate([gram, done]).view(np.int64),
+        "value": np.concatenate([value, score]).astype(np.float64)})
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -94,68 +95,87 @@ def score_documents(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     n_words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     size, all_words = docs.agg(F.sum(F.octet_length("text")), F.sum(n_words)).first()
-    parts = int((size or 0) // PARTITION_BYTES) + 1
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_words(docs, all_words or 0))
-
-    def pair_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size, all_words = size or 0, all_words or 0
+    parts = int(size // PARTITION_BYTES) + 1
+    spark = docs.sparkSession
+
+    share = min(1.0, SAMPLE_BYTES / max(size, 1))
+    sampled = _count(docs.sample(share, seed=1), _pairs).where(F.col("count") * FREQUENT_PAIRS >= all_words * share)
+    chosen = spark.sparkContext.broadcast(_table(sampled.toArrow()))
+
+    def words_and_chosen(words: Words) -> np.ndarray:
+        pairs = _pairs(words)
+        return np.concatenate([_codes(words), pairs[_find(chosen.value, pairs)[1] & (pairs > _LOW)]])
+
+    # Written first, as both the frequent and the rare ones are read from it.
+    folder = f"{fresh_dir(spark, 'language_model')}/counts"
+    _count(docs, words_and_chosen).write.parquet(folder)
+    counted = spark.read.parquet(folder)
+    is_word = F.shiftrightunsigned("gram", 32) == 0
+    is_frequent = F.col("count") * FREQUENT_WORDS >= all_words
+    frequent = spark.sparkContext.broadcast(_table(counted.where(~is_word | is_frequent).toArrow()))
+    rare_words = counted.where(is_word & ~is_frequent)
+
+    def score_pairs(gram: np.ndarray, own: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What pairs add to a score, and where a rare word's count is still to be asked for, which and how often."""
+        others = total - own
+        known = (others > 0) & (gram > _LOW)
+        word, times = np.where(known, gram >> _WORD_BITS, gram & _LOW), np.where(known, -own, own)
+        count, found = _find(frequent.value, word)
+        return own * np.log(np.where(known, others, BACKOFF / all_words)) + times * np.log(count), ~found, word, times
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 4_000_000):
-            words = find_words(batch.column("text"))
-            second = _codes(words)
-            first = np.concatenate([[np.uint64(0)], second[:-1]])[: len(second)]
-            begins = np.diff(words.row, prepend=-1) != 0
-            pair = np.where(begins, np.uint64(0), first << _WORD_BITS) | second
+            words, keys = find_words(batch.column("text")), batch.column("key").to_numpy()
+            pair = _pairs(words)
             order = np.lexsort((pair, words.row))
             new = np.flatnonzero((np.diff(pair[order], prepend=np.uint64(0)) != 0) | (np.diff(words.row[order], prepend=-1) != 0))
-            own = np.diff(np.append(new, len(order)))
-            keys = batch.column("key").to_numpy()
-            yield _packed(parts, keys, words.row[order[new]], pair[order[new]], own)
-
-    def count_of(word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts of frequent words, 1 for others, and which words are frequent."""
-        words, counts = frequent.value
-        place = np.searchsorted(words, word)
-        found = words[place] == word
-        return np.where(found, counts[place], 1), found
-
-    def answer_pairs(table: pa.Table) -> pa.Table:
-        texts, text, pair, own = _unpacked(table, np.uint64)
-        first, second = pair >> _WORD_BITS, pair & _LOW
-        others = _totals(pair, own) - own
-        known = (others > 0) & (first > 0)
-        asked, sign = np.where(known, first, second), np.where(known, -1, 1)
-        count, found = count_of(asked)
-        # Cells of the word 0 are parts of scores that are done; negative values divide by a word's count. The
-        # counts of rare words go as cells of a text that stands for the corpus.
-        done = np.bincount(text, own * (np.log(np.where(known, others, BACKOFF / all_words)) + sign * np.log(count)), len(texts))
-        word, place = np.unique(second, return_inverse=True)
-        rare = ~count_of(word)[1]
-        return pa.Table.from_batches([
-            _packed(parts, texts, np.arange(len(texts)), np.zeros(len(texts), np.uint32), done, by=texts.view(np.uint64)),
-            _packed(parts, texts, text[~found], asked[~found].astype(np.uint32), (sign * own)[~found]),
-            _packed(parts, np.array([_CORPUS]), np.zeros(rare.sum(), np.int64), word[rare].astype(np.uint32), np.bincount(place, own)[rare]),
-        ])
-
-    def answer_words(table: pa.Table) -> pa.Table:
-        texts, text, cell, value = _unpacked(table, np.uint32)
-        counts = texts[text] == _CORPUS
-        word, place = np.unique(cell, return_inverse=True)
-        total = np.bincount(place[counts], value[counts], minlength=len(word))[place]
-        score = np.where(cell == 0, value, value * np.log(np.maximum(total, 1)))[~counts]
-        keys, key = np.unique(texts[text[~counts]], return_inverse=True)
-        own = np.arange(len(keys))
-        return pa.Table.from_batches([
-            _packed(parts, keys, own, np.zeros(len(keys), np.uint32), np.bincount(key, score, len(keys)), by=keys.view(np.uint64))])
-
-    def add_up(table: pa.Table) -> pa.Table:
-        texts, text, _, score = _unpacked(table, np.uint32)
-        keys, key = np.unique(texts[text], return_inverse=True)
-        return pa.table({"key": keys, "score": np.bincount(key, score, len(keys))})
-
-    answers = (
-        keyed.mapInArrow(pair_cells, _CELLS).groupBy("part").applyInArrow(answer_pairs, _CELLS)
-        .groupBy("part").applyInArrow(answer_words, _CELLS)
-        .groupBy("part").applyInArrow(add_up, "key long, score double")
-    )
+            own, row, pair = np.diff(np.append(new, len(order))), words.row[order[new]], pair[order[new]]
+            total, found = _find(frequent.value, pair)
+            here = found | (pair <= _LOW)
+            score, rare, word, times = score_pairs(pair[here], own[here], total[here])
+            yield _asked(
+                keys[np.concatenate([row[~here], row[here][rare]])], np.concatenate([pair[~here], word[rare]]),
+                np.concatenate([own[~here], times[rare]]), np.bincount(row[here], score, len(keys)), keys)
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up what is known of each document's score, and ask for rare words."""
+
+        def settled(block: list[pa.RecordBatch]) -> pa.RecordBatch:
+            key, gram, value, total = (x.to_numpy() for x in pa.Table.from_batches(block).columns)
+            gram = gram.view(np.uint64)
+            done, alone = gram & _LOW == 0, (gram <= _LOW) & (gram > 0)
+            pair = ~done & ~alone
+            score, rare, word, times = score_pairs(gram[pair], value[pair], total[pair])
+            sums.append(added(np.concatenate([key[pair], key[done]]), np.concatenate([score, value[done]])))
+            return _asked(
+                np.concatenate([key[pair][rare], key[alone]]), np.concatenate([word[rare], gram[alone]]),
+                np.concatenate([times[rare], value[alone]]), np.zeros(0), np.zeros(0, np.int64))
+
+        def added(key: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            keys, place = np.unique(key, return_inverse=True)
+            return keys, np.bincount(place, score, len(keys))
+
+        sums, block, rows = [], [], 0
+        for batch in batches:
+            block.append(batch)
+            rows += len(batch)
+            if rows >= _BLOCK_ROWS:
+                yield settled(block)
+                block, rows = [], 0
+        if block:
+            yield settled(block)
+        if sums:
+            keys, scores = added(*map(np.concatenate, zip(*sums)))
+            yield _asked(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0), scores, keys)
+
+    # Partial counts would save little, as most rare pairs are in one text only.
+    total = F.sum("value").over(Window.partitionBy("gram")).alias("total")
+    asked = keyed.select("key", "text").mapInArrow(ask, _ASKED).repartition(parts, "gram").select("key", "gram", "value", total)
+    words = asked.mapInArrow(settle, _ASKED).join(rare_words, "gram", "left")
+    is_done = F.col("gram").bitwiseAND(2**32 - 1) == 0
+    part = F.when(is_done, F.col("value")).otherwise(F.col("value") * F.log(F.coalesce("count", F.lit(1))))
+    answers = words.groupBy("key").agg(F.sum(part).alias("score"))
     rows = keyed.select("doc_id", "key", n_words.alias("n_words"))
     copies = rows.groupBy("key").agg(F.count("*").alias("copies"))
     scored = answers.join(copies, "key").select("key", (F.col("score") / F.col("copies")).alias("score"))

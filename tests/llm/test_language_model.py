@@ -47,3 +47,12 @@ def test_repeated_rows_have_equal_scores(spark):
     rows = [(1, "a b c", ""), (1, "a b c", ""), (2, "b c d", "")]
     scores = [r["score"] for r in score_documents(spark.createDataFrame(rows, SCHEMA)).collect() if r["doc_id"] == 1]
     assert len(scores) == 2 and scores[0] == scores[1]
+
+
+def test_no_pair_gathers_a_row_of_every_text(spark, monkeypatch):
+    moved, frame = [], type(spark.range(0))
+    whole = frame.repartition
+    docs = spark.createDataFrame([(i, f"of the w{i}", "") for i in range(300)], SCHEMA).coalesce(4)
+    monkeypatch.setattr(frame, "repartition", lambda self, *to: moved.append(self) or whole(self, *to))
+    assert score_documents(docs).count() == 300
+    assert max(r["count"] for r in moved[-1].groupBy("gram").count().collect()) < 10
