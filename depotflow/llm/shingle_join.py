@@ -180,16 +180,8 @@ def linked_sets(sets: DataFrame, threshold: float, block_shingles: int = BLOCK_S
     )
 
 
-def similar_documents(docs: DataFrame, size: int = 5, threshold: float = 0.75) -> DataFrame:
-    """Give every document the smallest doc_id of its group: doc_id, n_shingles, component_id, text_id.
-
-    Words are split at white space, and A-Z count as a-z. Two documents are linked when the
-    Jaccard similarity of their sets of `size`-word shingles is `threshold` or more; a group holds
-    what links connect. Documents with fewer words have one shingle of all their words. Documents
-    without words, null texts included, are linked with nothing and have n_shingles 0. Repeated
-    rows give repeated results, rows with a null doc_id have a group but never name it, and an empty
-    table gives an empty result. `text_id` is a hash of the text. Other columns of `docs` are ignored.
-    """
+def _grouped(docs: DataFrame, size: int, threshold: float) -> DataFrame:
+    """The group of every document, whatever its doc_id: doc_id, text_id, n_shingles, group."""
     spark = docs.sparkSession
     folder = fresh_dir(spark, "shingle_join")
     hashed_sets(docs, size, FIRST_SHARE).write.parquet(f"{folder}/documents")
@@ -219,7 +211,20 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: float = 0.75) -
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node"))
     groups = connected_components(nodes, links).select(F.col("node").alias("set_id"), "component")
 
-    grouped = named.join(groups, "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
+    return named.join(groups, "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
+
+
+def similar_documents(docs: DataFrame, size: int = 5, threshold: float = 0.75) -> DataFrame:
+    """Give every document the smallest doc_id of its group: doc_id, n_shingles, component_id, text_id.
+
+    Words are split at white space, and A-Z count as a-z. Two documents are linked when the
+    Jaccard similarity of their sets of `size`-word shingles is `threshold` or more; a group holds
+    what links connect. Documents with fewer words have one shingle of all their words. Documents
+    without words, null texts included, are linked with nothing and have n_shingles 0. Repeated
+    rows give repeated results, rows with a null doc_id have a group but never name it, and an empty
+    table gives an empty result. `text_id` is a hash of the text. Other columns of `docs` are ignored.
+    """
+    grouped = _grouped(docs, size, threshold)
     smallest = grouped.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
     return grouped.join(smallest, "group", "left").select(
         "doc_id", "n_shingles",
@@ -231,8 +236,8 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, threshold: float = 0.75) ->
 
     Documents without words are kept, but of rows that repeat both doc_id and text one is left.
     """
-    groups = similar_documents(docs, size, threshold).withColumn("own", F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_id")))
-    first = groups.groupBy("component_id", "own").agg(F.min(F.struct("doc_id", "text_id")).alias("first"))
+    groups = _grouped(docs, size, threshold).withColumn("own", F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_id")))
+    first = groups.groupBy(F.when(F.col("n_shingles") > 0, F.col("group")), "own").agg(F.min(F.struct("doc_id", "text_id")).alias("first"))
     kept = first.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_id").alias("kept_text")).distinct()
     renamed, own = set_apart(docs, ["doc_id", "text"])
     renamed = renamed.withColumn("text_id", F.xxhash64("text"))

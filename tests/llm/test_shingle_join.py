@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from depotflow.llm.shingle_join import hashed_sets, linked_sets, similar_documents
+from depotflow.llm.shingle_join import hashed_sets, keep_one_of_each, linked_sets, similar_documents
 
 SCHEMA = "doc_id long, text string, shingle string"
 
@@ -91,3 +91,9 @@ def test_null_ids_and_marks(spark, monkeypatch):
     wanted = ids.where("doc_id % 10 = 0")
     found = shingle_join._marked(ids, wanted)
     assert wanted.exceptAll(found).count() == 0 and found.count() < wanted.count() * 1.1
+
+
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    rows = [(None, "one two three", ""), (None, "four five six", ""), (7, "seven eight nine", ""), (7, "ten eleven twelve", ""), (8, "ten eleven twelve", "")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r["text"] for r in kept) == sorted({text for _, text, _ in rows})
