@@ -14,6 +14,7 @@ from depotflow.llm.page_text import extract_text
 from depotflow.llm.personal_data import find_personal_data
 from depotflow.llm.quality_rules import judge_quality
 from depotflow.llm.secret_scan import scan_secrets
+from depotflow.llm.sequence_packing import cut_documents, pack_pieces
 from depotflow.llm.shingle_join import similar_documents
 from depotflow.llm.token_counts import count_tokens
 from depotflow.llm.web_archive import read_records, write_archive
@@ -77,3 +78,10 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix by source weights takes, repeats counted."""
     mixed = mix_sources(read_table(spark, root, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2048 tokens; tokenizer as in `token_counts`."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = cut_documents(read_table(spark, root, "documents"), path)
+    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
