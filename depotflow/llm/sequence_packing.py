@@ -13,7 +13,7 @@ out a better result than the best one so far, which at first is that of best fit
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
@@ -30,6 +30,8 @@ from depotflow.llm.words import pieces as text_pieces
 from depotflow.settings import fresh_dir
 
 
+#: Latest choices to which the search can return; each keeps the sums that its lengths can reach.
+RETURNS = 100
 #: Lengths of pieces and how often each occurs.
 Pieces = tuple[tuple[int, int], ...]
 
@@ -203,7 +205,8 @@ def best_fit(counts: Counter[int], capacity: int) -> list[Filling]:
 def complete_bins(counts: Counter[int], capacity: int, tries: int = 5_000) -> list[Filling]:
     """Fillings that together use up all pieces, in as few sequences as found among `tries` fillings.
 
-    Sequences that can be filled alike are decided on together. The search ends early at the lower bound.
+    Sequences that can be filled alike are decided on together. The search ends early at the lower bound, and
+    of a long series of choices it can change the latest ones.
     """
     counts = +counts
     best = best_fit(counts, capacity)
@@ -215,9 +218,10 @@ def complete_bins(counts: Counter[int], capacity: int, tries: int = 5_000) -> li
             uses = Counter({longest: 1}) + Counter(dict(filling or ()))
             yield None if filling is None else tuple(uses.items())
 
-    stack = [(counts, choices(counts), None, 0)] if fewest > bound else []
+    chosen: list[Filling] = []
+    stack = deque([(counts, choices(counts), 0, 0)] if fewest > bound else [], maxlen=RETURNS)
     while stack and fewest > bound and tries:
-        left, options, _, used = stack[-1]
+        left, options, depth, used = stack[-1]
         filling = next(options, ())
         tries -= 1
         if not filling:
@@ -225,12 +229,12 @@ def complete_bins(counts: Counter[int], capacity: int, tries: int = 5_000) -> li
                 stack.pop()
             continue
         left = Counter(left)
-        step = _fill(left, filling)
-        left, used = +left, used + step.repeats
+        chosen[depth:] = [_fill(left, filling)]
+        left, used = +left, used + chosen[-1].repeats
         if not left and used < fewest:
-            fewest, best = used, [*(x[2] for x in stack[1:]), step]
+            fewest, best = used, list(chosen)
         elif left and used + least_sequences(left, capacity) < fewest:
-            stack.append((left, choices(left), step, used))
+            stack.append((left, choices(left), depth + 1, used))
     return best
 
 
