@@ -68,10 +68,21 @@ def _table(found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _count(docs: DataFrame, grams: Callable[[Words], np.ndarray]) -> DataFrame:
     """How often all texts have each of the `grams` of their words: gram, count."""
 
+    def merged(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        gram, place = np.unique(np.concatenate([gram for gram, _ in found]), return_inverse=True)
+        number = np.bincount(place, np.concatenate([number for _, number in found]), len(gram))
+        return pa.RecordBatch.from_pydict({"gram": gram.view(np.int64), "count": number.astype(np.int64)})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", 16_000_000):
-            gram, number = np.unique(grams(find_words(batch.column("text"))), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"gram": gram.view(np.int64), "count": number})
+        found, size = [], 0
+        for batch in pieces(batches, "text"):
+            found.append(np.unique(grams(find_words(batch.column("text"))), return_counts=True))
+            size += len(found[-1][0])
+            if size >= _BLOCK_ROWS:
+                yield merged(found)
+                found, size = [], 0
+        if found:
+            yield merged(found)
 
     return docs.select("text").mapInArrow(count, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
 
