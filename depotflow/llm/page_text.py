@@ -24,7 +24,9 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-z][^>]*>|<[!?][^>]*>", re.I | re.S)
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:$|[\s=/])|display\s*:\s*none", re.I)
+_VALUE = re.compile(r"=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+)")
+_HIDDEN = re.compile(r"(?:^|\s)hidden(?:$|[\s=/])", re.I)
+_NOT_DISPLAYED = re.compile(r"(?:^|\s)style\s*=\s*(?:\"[^\"]*|'[^']*|[^\s\"'>]*)\bdisplay\s*:\s*none", re.I)
 
 #: Elements that end a block of text and can hold other blocks.
 CONTAINERS = set("html body main article section div table tbody thead tfoot tr ul ol dl figure details center header".split())
@@ -53,6 +55,11 @@ class Block(NamedTuple):
     heading: int
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an element has the attribute `hidden` or a style that keeps it from being displayed."""
+    return bool(_NOT_DISPLAYED.search(attributes) or _HIDDEN.search(_VALUE.sub("= ", attributes)))
+
+
 def read_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, without those in menus, forms, adverts and the like.
 
@@ -110,18 +117,18 @@ def read_blocks(page: str) -> list[Block]:
             if tag == "hr" or token[4].endswith("/") and tag in LEAVES:
                 continue
             _, path, skipped, doubtful, part = stack[-1]
-            if tag in LEAVES:
-                stack.append((tag, path, skipped, doubtful, part))
-                continue
             names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(token[4])}
             inside = "/article" in path or "/main" in path
-            skipped = skipped or tag in SKIPPED or tag == "header" and not inside or bool(_HIDDEN.search(token[4]))
+            skipped = skipped or tag in SKIPPED or tag == "header" and not inside or is_hidden(token[4])
             named = tag not in {"html", "body", "main"} and any(SKIPPED_NAMES.search(name) for name in names.values())
             if named and all(PART_NAME.fullmatch(word) for name in names.values() for word in re.split(r"[\s_-]+", name)):
                 part = True
-            elif tag == "form" or named and tag != "article":
+            elif tag == "form" or named and tag != "article" and tag not in LEAVES:
                 around.append(doubtful)
                 doubtful = len(around) - 1
+            if tag in LEAVES:
+                stack.append((tag, path, skipped, doubtful, part))
+                continue
             name = re.sub(r"[\d/]+", "", (names.get("class") or names.get("id") or "").split(" ")[0])
             stack.append((tag, f"{path}/{tag}{'.' * bool(name)}{name}", skipped, doubtful, part))
     add(page[done:])

@@ -1,6 +1,8 @@
 """Main text of pages that the tests make up."""
 
-from depotflow.llm.page_text import extract_text
+import pytest
+
+from depotflow.llm.page_text import extract_text, read_blocks
 
 SCHEMA = "page_id long, url string, html string, text string"
 SHELL = """<!DOCTYPE html><html><head><title>T &amp; x</title><style>p{margin:0}</style><script>var t="</p>";</script></head><body>
@@ -52,3 +54,19 @@ def test_odd_pages(spark):
     pages = [(None, None), (None, ""), ("no url", "plain text"), ("x://", "<p>open"), (None, "<script>never closed"), ("a", "<p a='>" * 20_000), ("a", "<div>" * 3000 + "deep")]
     assert texts(spark, pages)[:5] == ["", "", "plain text", "open", ""]
     assert texts(spark, []) == []
+
+
+@pytest.mark.parametrize("attributes, text", [
+    ('data-title="The hidden cost of it"', "Body text."), ("title='display: none'", "Body text."), ("hidden", ""), ('HIDDEN=""', ""),
+    ('style="color: red; display:none"', "")])
+def test_an_article_is_hidden_by_its_attributes_only(attributes, text):
+    page = f"<body><article {attributes}><p>Body text.</p></article></body>"
+    assert " ".join(block.text for block in read_blocks(page)) == text
+
+
+@pytest.mark.parametrize("block", [
+    '<p class="advert">Buy now.</p>', '<p style="display:none">Buy now.</p>', '<p class="newsletter">Buy now.</p>',
+    '<ul><li class="comment">Buy now.</li></ul>', "<p hidden>Buy now.</p>"])
+def test_blocks_inside_an_article_are_judged_by_name_and_hiding(block):
+    page = f'<body><article><h1 class="share-price">Title</h1><p class="lead">First part.</p>{block}<p>Second part.</p></article></body>'
+    assert [found.text for found in read_blocks(page)] == ["Title", "First part.", "Second part."]
