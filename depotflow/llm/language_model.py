@@ -25,7 +25,7 @@ PARTITION_BYTES = 16_000_000
 #: A word is frequent if it makes up at least one in so many of all words. No more words than this can be frequent.
 FREQUENT_WORDS = 1_000_000
 #: The same for pairs, which are chosen by a sample of about so many bytes of text and then counted in all of it.
-FREQUENT_PAIRS = 1_000_000
+FREQUENT_PAIRS = 2_000_000
 SAMPLE_BYTES = 32_000_000
 #: Rows that are added up at once.
 _BLOCK_ROWS = 1_000_000
