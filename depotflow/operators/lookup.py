@@ -1,38 +1,31 @@
-"""Joins against lookup tables, broadcasting a side only when its size is checked."""
+"""Joins against lookup tables that are computed once and whose size is known."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from depotflow.settings import BROADCAST_ROW_LIMIT
+from depotflow.settings import fresh_dir
 
 
-def fits_in_rows(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows. Reads at most ``limit + 1`` rows."""
-    return df.limit(limit + 1).count() <= limit
+def stored(df: DataFrame, purpose: str = "lookup") -> DataFrame:
+    """``df`` written once below the checkpoint folder and read back.
 
-
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``limit`` rows.
-
-    Larger sides are left to a shuffle join (adaptive execution may still broadcast them
-    when the runtime size allows it).
+    However often the result is used, ``df`` is computed once. Spark then knows its size in bytes, and broadcasts
+    it in a join exactly when that is below ``spark.sql.autoBroadcastJoinThreshold``. A table that is read
+    from files as it is needs no such copy.
     """
-    return F.broadcast(df) if fits_in_rows(df, limit) else df
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
-                   how: str = "left", broadcast_limit: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], how: str = "left") -> DataFrame:
     """Join on null-safe equality of ``(left_col, right_col)`` pairs and drop the right keys.
 
-    Right-side key columns must not clash with left-side names; the other right columns are
-    kept as they are. A right side within ``broadcast_limit`` rows is broadcast.
+    Right-side key columns must not clash with left-side names; the other right columns are kept as they are.
     """
-    if broadcast_limit is not None:
-        right = checked_broadcast(right, broadcast_limit)
     cond = None
     for lcol, rcol in pairs:
         c = left[lcol].eqNullSafe(right[rcol])

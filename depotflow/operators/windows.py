@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.operators.keys import bucket_of, order_buckets
-from depotflow.operators.lookup import checked_broadcast
+from depotflow.operators.lookup import stored
 
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
@@ -40,9 +40,9 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: str, value: str
     offset_agg = F.sum("_part") if how == "sum" else F.max("_part")
     offsets = per_chunk.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_chunk").alias("_k_chunk"),
                                offset_agg.over(earlier).alias("_offset"))
-    # One row per (key, chunk): broadcast when its size allows, so the rows are shuffled only
-    # once, for the window below.
-    offsets = checked_broadcast(offsets)
+    # One row per (key, chunk), written so that Spark knows its size: where it can be broadcast, the
+    # rows are shuffled only once, for the window below.
+    offsets = stored(offsets, "offsets")
     cond = tagged["_chunk"] == offsets["_k_chunk"]
     for k in keys:
         cond = cond & tagged[k].eqNullSafe(offsets[f"_k_{k}"])
@@ -80,8 +80,7 @@ def neighbour_value(df: DataFrame, keys: Sequence[str], order: str, value: str,
     carried = F.lag("_edge").over(by_chunk) if previous else F.lead("_edge").over(by_chunk)
     carry = per_chunk.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_chunk").alias("_k_chunk"),
                              carried.alias("_carry"))
-    # One row per (key, chunk) that holds rows: broadcast when its size allows.
-    carry = checked_broadcast(carry)
+    carry = stored(carry, "offsets")  # one row per (key, chunk) that holds rows
     cond = tagged["_chunk"] == carry["_k_chunk"]
     for k in keys:
         cond = cond & tagged[k].eqNullSafe(carry[f"_k_{k}"])

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.functions import digits_only_number, first_digit_run_number, strip_ws
-from depotflow.operators import checked_broadcast
 
 # Sheet headers (after trimming) and the task fields they map to, in the source's order.
 HEADER_FIELDS = {
@@ -48,9 +47,8 @@ def cell_at(cells: Column, pos: Column) -> Column:
 
 
 def rows_with_sheets(sheets: DataFrame, rows: DataFrame, sheet_cols: list[str]) -> DataFrame:
-    """Attach sheet attributes to each task row; the sheet table is broadcast when small."""
-    side = checked_broadcast(sheets.select(*sheet_cols))
-    return rows.join(side, "sheet_id")
+    """Attach sheet attributes to each task row."""
+    return rows.join(sheets.select(*sheet_cols), "sheet_id")
 
 
 def conform_tasks(sheets: DataFrame, rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

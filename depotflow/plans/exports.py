@@ -9,7 +9,8 @@ from depotflow.plans.observations import ENRICHED_COLUMNS
 from depotflow.sinks import write_csv, write_json, write_partitioned
 from depotflow.sources.files import read_avro, read_exported_csv, read_json_records
 
-# The period type stays in the files too: a folder name does not tell an empty text from null.
+# The period type stays in the files too. Its folder name starts with "=", except for null: without it an empty
+# text and null would share a folder.
 EXPORT_PARTITIONS = ["year", "period_folder"]
 
 
@@ -25,7 +26,7 @@ def export_partitioned(spark: SparkSession, enriched: DataFrame, path: str) -> D
     Only the partitions present in ``enriched`` are rewritten, so a dataset built from several
     loads keeps the partitions of the others. A null year or period type gets its own partition.
     """
-    write_partitioned(enriched.select(*ENRICHED_COLUMNS, F.col("operiod").alias("period_folder")), path, EXPORT_PARTITIONS)
+    write_partitioned(enriched.select(*ENRICHED_COLUMNS, F.concat(F.lit("="), "operiod").alias("period_folder")), path, EXPORT_PARTITIONS)
     return spark.read.schema(enriched.select(*ENRICHED_COLUMNS).schema).option("basePath", path).parquet(path).select(
         *ENRICHED_COLUMNS)
 

@@ -113,18 +113,18 @@ def empty_client_dim(spark: SparkSession) -> DataFrame:
 
 def replay_workbooks(spark: SparkSession, sheets: DataFrame, rows: DataFrame, mechanics: DataFrame,
                      lines: DataFrame, work: str, with_fact: bool = True, runs: int = 4) -> dict[str, DataFrame]:
-    """Process the workbooks not processed yet in arrival order, a run of consecutive arrivals at a time.
+    """Process the workbook sheets not processed yet in arrival order, a run of consecutive arrivals at a time.
 
-    Each run merges its workbooks' operations into ``work/dim_operation`` (a new version per run, ids stable),
+    Each run merges its sheets' operations into ``work/dim_operation`` (a new version per run, ids stable),
     resolves the fact keys against the dimensions as they stand and appends the fact rows to
     ``work/fact_order/batch=N``. A later call with the same ``work`` goes on from there. The register side
     (staged lines and client ids) is written once and shared by all runs of a call.
     """
     dim, log, batch_no = resume(spark, work, "dim_operation", empty_operation_dim(spark))
     received = sheets.groupBy("workbook").agg(F.max("received_at").alias("received_at"))
-    waiting = received.withColumn("arrival", F.unix_micros(F.col("received_at").cast("timestamp")))
+    waiting = sheets.select("sheet_id", "workbook", F.unix_micros(F.col("received_at").cast("timestamp")).alias("arrival"))
     if log is not None:
-        waiting = waiting.join(log.select("workbook"), "workbook", "left_anti")
+        waiting = waiting.join(log.select("sheet_id"), "sheet_id", "left_anti")
     if with_fact:
         stage_clients(lines).write.mode("overwrite").parquet(f"{work}/_register/staged")
         staged = spark.read.parquet(f"{work}/_register/staged")
@@ -135,7 +135,7 @@ def replay_workbooks(spark: SparkSession, sheets: DataFrame, rows: DataFrame, me
         run = waiting.filter(_in_range(low, high, "arrival"))
         if batch_no and run.isEmpty():
             continue
-        conform_tasks(sheets.join(run.select("workbook"), "workbook"), rows).write.mode("overwrite").parquet(
+        conform_tasks(sheets.join(run.select("sheet_id"), "sheet_id"), rows).write.mode("overwrite").parquet(
             f"{work}/tasks/batch={batch_no:06d}")
         batch = spark.read.parquet(f"{work}/tasks/batch={batch_no:06d}")
         merge_operation_batch(dim, batch, received).write.mode("overwrite").parquet(f"{work}/dim_operation/v{batch_no:06d}")
@@ -143,7 +143,7 @@ def replay_workbooks(spark: SparkSession, sheets: DataFrame, rows: DataFrame, me
         if with_fact:
             fact_order(batch, mechanics, staged, clients, dim.select("id", "name")).write.mode("overwrite").parquet(
                 f"{work}/fact_order/batch={batch_no:06d}")
-        run.select("workbook").write.mode("overwrite").parquet(f"{work}/processed/batch={batch_no:06d}")
+        run.select("sheet_id", "workbook").write.mode("overwrite").parquet(f"{work}/processed/batch={batch_no:06d}")
         batch_no += 1
     out = {"dim_operation": dim}
     if with_fact:

@@ -8,12 +8,13 @@ one series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions import month_start, strip_ws
-from depotflow.operators import checked_broadcast, last_wins
+from depotflow.operators import last_wins
 from depotflow.plans.observations import clean_fact, road_key, var_key
+from depotflow.sinks import KeyedTable
 
 FLEET_OWN, FLEET_HIRED = "200047", "200048"
 
@@ -195,7 +196,7 @@ def period_type_usage(obs: DataFrame, periods: DataFrame) -> DataFrame:
     """Use of each period-type code and whether the period dictionary knows it (exact match)."""
     used = obs.groupBy("operiod").agg(F.count(F.lit(1)).alias("row_count"))
     p = periods.select(F.col("name").alias("_name"), "description")
-    joined = used.join(checked_broadcast(p), used["operiod"] == p["_name"], "left")
+    joined = used.join(p, used["operiod"] == p["_name"], "left")
     return joined.select("operiod", "row_count", F.col("_name").isNotNull().alias("known"), "description")
 
 
@@ -276,15 +277,17 @@ def observations_latest(obs: DataFrame) -> DataFrame:
     return latest_by_key(observation_versions(obs))
 
 
-def merge_current_values(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge new observation versions into a current-values table keyed by the natural key.
+def current_values_table(spark: SparkSession, path: str, count_versions: bool = False) -> KeyedTable:
+    """The table of current measurement values at ``path``: one row per natural key, that with the largest ``obs_id``.
 
-    A row replaces the stored one when its ``obs_id`` is larger, so merging the same rows twice
-    changes nothing and late rows update their key whenever they arrive. Both inputs have the
-    columns ``var_key, dor_id, obs_date, operiod, obs_id, fact, received_at``.
+    Rows as from ``observation_versions`` are merged into it batch by batch; late rows update their key whenever
+    they arrive. With ``count_versions`` it also counts the observations of each key, in which case no
+    observation may come in two batches.
     """
-    cols = [*NATURAL_KEY, "obs_id", "fact", "received_at"]
-    return latest_by_key(current.select(*cols).unionByName(incoming.select(*cols)), count_versions=False)
+    schema = ("var_key string, dor_id bigint, obs_date timestamp_ntz, operiod string, obs_id bigint, fact double, "
+              "received_at timestamp_ntz" + ", versions bigint" * count_versions)
+    return KeyedTable(spark, path, NATURAL_KEY, lambda rows: latest_by_key(rows, count_versions), schema,
+                      buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def resent_observation_impact(obs: DataFrame) -> DataFrame:

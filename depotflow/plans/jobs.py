@@ -24,7 +24,9 @@ from depotflow.plans import (
     staging,
     warehouse,
 )
+from depotflow.operators import stored
 from depotflow.settings import fresh_dir
+from depotflow.sinks import read_release
 from depotflow.sources import read_table
 from depotflow.sources.workbooks import decode_files
 
@@ -103,12 +105,12 @@ def dim_operation_job(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_model_job(spark: SparkSession, root: str) -> DataFrame:
     t = tasks(spark, root)
-    return warehouse.dim_model(t, warehouse.dim_manufacturer(t))
+    return warehouse.dim_model(t, stored(warehouse.dim_manufacturer(t)))
 
 
 def dim_car_job(spark: SparkSession, root: str) -> DataFrame:
     t = tasks(spark, root)
-    return warehouse.dim_car(t, warehouse.dim_model(t, warehouse.dim_manufacturer(t)))
+    return warehouse.dim_car(t, warehouse.dim_model(t, stored(warehouse.dim_manufacturer(t))))
 
 
 def dim_car_by_model_and_maker_job(spark: SparkSession, root: str) -> DataFrame:
@@ -118,8 +120,8 @@ def dim_car_by_model_and_maker_job(spark: SparkSession, root: str) -> DataFrame:
 def fact_order_job(spark: SparkSession, root: str) -> DataFrame:
     t = tasks(spark, root)
     staged = staged_clients(spark, root)
-    return warehouse.fact_order(t, read_table(spark, root, "mechanics"), staged, warehouse.dim_client(staged),
-                                warehouse.dim_operation(t))
+    return warehouse.fact_order(t, read_table(spark, root, "mechanics"), staged, stored(warehouse.dim_client(staged)),
+                                stored(warehouse.dim_operation(t)))
 
 
 def build_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
@@ -134,13 +136,28 @@ def warehouse_integrity_check_job(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "checked_warehouse")
     warehouse.build_warehouse(spark, read_table(spark, root, "client_lines"), read_table(spark, root, "mechanics"),
                               read_table(spark, root, "task_sheets"), read_table(spark, root, "task_rows"), out)
-    return warehouse.check_integrity({name: spark.read.parquet(f"{out}/{name}") for name in warehouse.PRIMARY_KEYS})
+    return warehouse.check_integrity(read_release(spark, out))
+
+
+def warehouse_release_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the warehouse without the sheets received in the newest month, then with all, and compare both releases."""
+    out = fresh_dir(spark, "warehouse_releases")
+    lines, mechanics, sheets, rows = (read_table(spark, root, name) for name in ("client_lines", "mechanics", "task_sheets", "task_rows"))
+    newest = sheets.agg(F.date_trunc("month", F.max("received_at")).cast("timestamp_ntz")).first()[0]
+    for received in (sheets.filter(F.col("received_at") < F.lit(newest)), sheets):
+        warehouse.build_warehouse(spark, lines, mechanics, received, rows, out)
+    return warehouse.release_changes(spark, out, before=1, after=2)
 
 
 def resolve_task_mechanics_job(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.resolve_task_mechanics(tasks(spark, root), read_table(spark, root, "mechanics"))
 
 
+def resolve_task_clients_job(spark: SparkSession, root: str) -> DataFrame:
+    staged = staged_clients(spark, root)
+    return warehouse.resolve_task_clients(tasks(spark, root), staged, warehouse.dim_client(staged))
+
+
 def workbook_file_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Decode all delivered workbooks, write their sheets, rows and unreadable files, and return the tasks."""
     books = decode_files(read_table(spark, root, "workbook_files"), fresh_dir(spark, "workbook_files"))
@@ -283,9 +300,9 @@ def resent_observation_impact_job(spark: SparkSession, root: str) -> DataFrame:
 
 def observations_latest_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge every observation into a fresh current-values table and return that table."""
-    out = fresh_dir(spark, "observations_latest")
-    indicators.observations_latest(read_table(spark, root, "observations")).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    table = indicators.current_values_table(spark, fresh_dir(spark, "observations_latest"), count_versions=True)
+    table.merge(indicators.observation_versions(read_table(spark, root, "observations")), batch_id=0)
+    return table.read()
 
 
 # --- shop analytics --------------------------------------------------------------------------
@@ -308,6 +325,12 @@ def mechanic_revenue_rank_job(spark: SparkSession, root: str) -> DataFrame:
     return shop.mechanic_revenue_rank(shop.mechanic_monthly_workload(tasks(spark, root)))
 
 
+def mechanic_weighted_hours_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hours of each mechanic and month, weighted with the pay coefficient."""
+    return shop.mechanic_weighted_hours(tasks(spark, root), resolve_task_mechanics_job(spark, root),
+                                        read_table(spark, root, "mechanics", file_order=True))
+
+
 def revenue_by_operation_job(spark: SparkSession, root: str) -> DataFrame:
     return shop.revenue_by_operation(tasks(spark, root))
 

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.functions import parse_hours, parse_work_date
-from depotflow.operators.lookup import checked_broadcast
 
 # Candidate back-off chains, finest group first; every chain ends with the operation alone and
 # then all rows.
@@ -82,7 +81,7 @@ class PriceModel:
                 for c in level:
                     e = out[c].eqNullSafe(t[f"_l{i}_{c}"])
                     cond = e if cond is None else cond & e
-                out = out.join(checked_broadcast(t) if len(level) <= 1 else t, cond, "left")
+                out = out.join(t, cond, "left")
                 picks.append(F.col(f"_m{i}"))
             else:
                 # The overall median is one number (null without training rows).

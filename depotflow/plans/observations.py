@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.functions import parse_timestamp, strip_ws, zero_pad
-from depotflow.operators import index_unique, last_wins, null_safe_join, with_file_order
+from depotflow.operators import index_unique, last_wins, null_safe_join, stored, with_file_order
 from depotflow.sources.files import read_avro, read_csv, read_json_array, read_xml_rows
 
 ENRICHED_COLUMNS = ["obs_id", "var_key", "road_key", "dor_name", "var_name", "obs_date", "year",
@@ -53,15 +53,15 @@ def enrich_observations(obs: DataFrame, roads: DataFrame, indicators: DataFrame)
     """Every observation with normalised codes, road and indicator names and calendar year.
 
     ``roads`` and ``indicators`` are the lookups from load_road_dictionary and
-    load_indicator_dictionary; both are small and broadcast after a size check.
+    load_indicator_dictionary; each is written once, so that Spark knows its size.
     """
     base = obs.select(
         "obs_id", var_key("var_id").alias("var_key"), road_key("dor_id").alias("road_key"),
         "obs_date", F.year("obs_date").alias("year"), "operiod", clean_fact("fact").alias("fact"))
     r = roads.select(F.col("road_key").alias("_rk"), F.col("name").alias("dor_name"))
     i = indicators.select(F.col("var_key").alias("_vk"), F.col("name").alias("var_name"))
-    with_road = null_safe_join(base, r.filter(F.col("_rk").isNotNull()), [("road_key", "_rk")])
-    with_var = null_safe_join(with_road, i.filter(F.col("_vk").isNotNull()), [("var_key", "_vk")])
+    with_road = null_safe_join(base, stored(r.filter(F.col("_rk").isNotNull())), [("road_key", "_rk")])
+    with_var = null_safe_join(with_road, stored(i.filter(F.col("_vk").isNotNull())), [("var_key", "_vk")])
     return with_var.select(*ENRICHED_COLUMNS)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from depotflow.functions import is_vin, strip_ws
 from depotflow.functions.dates import parse_day_month_year
-from depotflow.operators import checked_broadcast
+from depotflow.operators import stored
 from depotflow.plans.observations import road_key, var_key
 from depotflow.plans.staging import cut_fields, drop_marker_lines
 
@@ -76,9 +76,9 @@ def validate_task_rows(priced: DataFrame) -> DataFrame:
 def observation_problems(obs: DataFrame, roads: DataFrame, indicators: DataFrame, periods: DataFrame) -> DataFrame:
     """Every observation with its problem codes, against the three dictionaries."""
     base = obs.select("*", var_key("var_id").alias("var_key"), road_key("dor_id").alias("road_key"))
-    r = checked_broadcast(roads.select(F.col("road_key").alias("_rk"), F.lit(True).alias("_road_known")))
-    i = checked_broadcast(indicators.select(F.col("var_key").alias("_vk"), F.lit(True).alias("_var_known")))
-    p = checked_broadcast(periods.select(F.col("name").alias("_pn"), F.lit(True).alias("_period_known")).distinct())
+    r = stored(roads.select(F.col("road_key").alias("_rk"), F.lit(True).alias("_road_known")))
+    i = stored(indicators.select(F.col("var_key").alias("_vk"), F.lit(True).alias("_var_known")))
+    p = stored(periods.select(F.col("name").alias("_pn"), F.lit(True).alias("_period_known")).distinct())
     j = (base.join(r, base["road_key"] == r["_rk"], "left").join(i, base["var_key"] == i["_vk"], "left")
          .join(p, base["operiod"] == p["_pn"], "left"))
     checks = problem_list(

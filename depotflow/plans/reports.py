@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions import format_amount
-from depotflow.operators import running_aggregate
+from depotflow.operators import running_aggregate, stored
 from depotflow.sinks import publish_tables
 
 
@@ -51,10 +51,11 @@ def cumulative_pivot_long(enriched: DataFrame, period: str = "H",
 
     Running totals run per (indicator code, road name) in ``obs_id`` order and never reset at a
     year boundary. A null measure has a null total and the total carries on past it. Rows
-    without a year, indicator name or total are then dropped.
+    without a year, indicator name or total are then dropped. The rows in question are written first, so
+    that ``enriched`` is read once, however often the running totals need its rows.
     """
-    rows = enriched.filter((F.col("operiod") == period) & F.col("var_key").isin(list(indicators))
-                           & F.col("dor_name").isNotNull())
+    rows = stored(enriched.filter((F.col("operiod") == period) & F.col("var_key").isin(list(indicators))
+                                  & F.col("dor_name").isNotNull()).select("obs_id", "var_key", "dor_name", "var_name", "year", "fact"), "pivot_rows")
     totals = running_aggregate(rows, ["var_key", "dor_name"], "obs_id", "fact", "_running")
     kept = totals.withColumn("running_total", F.when(F.col("fact").isNotNull(), F.col("_running"))).filter(
         F.col("year").isNotNull() & F.col("var_name").isNotNull() & F.col("running_total").isNotNull())

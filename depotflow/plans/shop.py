@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions import car_key, drop_initials, month_start, parse_hours, parse_work_date, strip_ws
+from depotflow.operators import last_wins
 from depotflow.plans.conform import EXPECTED_HEADERS, PRICE_HEADER, staged_price, trimmed_headers
 
 
@@ -40,6 +41,21 @@ def mechanic_monthly_workload(tasks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("tasks"), F.sum("hours_value").alias("hours"), _revenue().alias("revenue"))
 
 
+def mechanic_weighted_hours(tasks: DataFrame, resolved: DataFrame, mechanics: DataFrame) -> DataFrame:
+    """The pay base of each mechanic and month: hours worked times the pay coefficient of the staff list.
+
+    ``resolved`` names the mechanic of each task (``resolve_task_mechanics``); tasks without one count under a null
+    ``emp_num``, those without a readable date under a null month. ``mechanics`` carries ``_ord``, the stored row
+    position: the last coefficient that is filled counts.
+    """
+    worked = with_task_dates(tasks).join(resolved.select("row_id", "emp_num"), "row_id")
+    months = worked.groupBy("emp_num", month_start("work_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("tasks"), F.sum("hours_value").alias("hours"))
+    coefficients = last_wins(mechanics.filter(F.col("coeff").isNotNull()), ["emp_num"], ["coeff"], "_ord")
+    return months.join(coefficients, "emp_num", "left").select(
+        "emp_num", "month", "tasks", "hours", "coeff", (F.col("hours") * F.col("coeff")).alias("weighted_hours"))
+
+
 def mechanic_revenue_rank(workload: DataFrame) -> DataFrame:
     """Monthly ranking of mechanics by revenue; ties share a rank and the next rank skips."""
     w = Window.partitionBy("month").orderBy(F.desc("revenue"))

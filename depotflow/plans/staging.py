@@ -5,7 +5,8 @@ Run from the command line::
     python -m depotflow.plans.staging --input ROOT --output OUT
 
 ``ROOT`` holds the source tables (``client_lines``, ``mechanics``, ``task_sheets``,
-``task_rows``); ``OUT`` receives ``clients``, ``master_tasks`` and ``master_emps``.
+``task_rows``); ``OUT`` receives ``clients``, ``master_tasks`` and ``master_emps`` as one release
+(``depotflow.sinks.read_release`` gives the latest).
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from depotflow.functions import drop_initials, slice_chars, strip_ws
 from depotflow.operators.keys import assign_dense_ids
 from depotflow.plans.conform import PRICE_HEADER, rows_with_sheets, staged_price
-from depotflow.sinks import publish_tables
+from depotflow.sinks import publish_tables, write_parquet
 from depotflow.sources import read_table
-from depotflow.sources.files import split_lines
+from depotflow.sources.files import read_text_lines, split_lines
 
 # Fixed-width register layout: field name and zero-based, half-open character range.
 CLIENT_LAYOUT = (
@@ -68,6 +69,15 @@ def stage_register_files(files: DataFrame) -> DataFrame:
         (F.col("pos") + 1).cast("bigint").alias("line_no"), *cut_fields())
 
 
+def stage_register_text(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Stage a register that arrives as one text file of any size; replaces the table at ``out`` and returns it.
+
+    ``line_no`` counts every line of the file from 1, dropped ones too.
+    """
+    write_parquet(drop_marker_lines(read_text_lines(spark, path)).select("line_no", *cut_fields()), out)
+    return spark.read.parquet(out)
+
+
 def stage_mechanics(mechanics: DataFrame) -> DataFrame:
     """Staff records with initials dropped from the three name fields; every column as text."""
     return mechanics.select(
@@ -100,9 +110,9 @@ def stage_tasks(sheets: DataFrame, rows: DataFrame) -> DataFrame:
 
 def run_staging(spark: SparkSession, lines: DataFrame, mechanics: DataFrame, sheets: DataFrame,
                 rows: DataFrame, out_root: str) -> DataFrame:
-    """Write ``clients``, ``master_tasks`` and ``master_emps`` under ``out_root``.
+    """Publish ``clients``, ``master_tasks`` and ``master_emps`` as a new release under ``out_root``.
 
-    Each target is replaced whole. Returns ``(table_name, row_count)`` of what was written.
+    Returns ``(table_name, row_count)`` of what was written.
     """
     tables = {
         "clients": stage_clients(lines),

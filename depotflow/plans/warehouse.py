@@ -6,7 +6,7 @@ or task row), computed with bucketed numbering rather than a global sort.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.functions import drop_initials, split_name, strip_ws
-from depotflow.operators import assign_dense_ids, checked_broadcast, null_safe_join
+from depotflow.operators import assign_dense_ids, null_safe_join, stored
 from depotflow.plans.conform import conform_tasks
 from depotflow.plans.staging import stage_clients
-from depotflow.sinks import publish_tables
+from depotflow.sinks import Release, compare_tables, read_release
 
 CLIENT_MEMBER = ["passport", "license", "last_name", "first_name", "patronymic"]
 
@@ -74,7 +74,10 @@ def model_members(tasks: DataFrame) -> DataFrame:
 
 
 def dim_model(tasks: DataFrame, manufacturers: DataFrame) -> DataFrame:
-    """Distinct (model, manufacturer) pairs numbered by first task row, with the maker's id."""
+    """Distinct (model, manufacturer) pairs numbered by first task row, with the maker's id.
+
+    ``manufacturers``, like the dimensions that other tables here look up, should be stored already.
+    """
     models = model_members(tasks)
     makers = manufacturers.select(F.col("id").alias("manufacturer_id"), F.col("name").alias("_maker"))
     joined = null_safe_join(models, makers, [("manufacturer", "_maker")])
@@ -85,7 +88,7 @@ def dim_car(tasks: DataFrame, models: DataFrame) -> DataFrame:
     """Distinct (VIN, year, model id); the model is found by its name alone, highest id winning."""
     cars = tasks.select("vin", "manufacture_year", "model").distinct()
     by_name = models.groupBy(F.col("name").alias("_model")).agg(F.max("id").alias("model_id"))
-    joined = null_safe_join(cars, by_name, [("model", "_model")])
+    joined = null_safe_join(cars, stored(by_name), [("model", "_model")])
     return joined.select("vin", "manufacture_year", "model_id").distinct()
 
 
@@ -94,7 +97,7 @@ def dim_car_by_model_and_maker(tasks: DataFrame) -> DataFrame:
     cars = tasks.select("vin", "manufacture_year", "model", "manufacturer").distinct()
     pairs = model_members(tasks).select(F.col("id").alias("model_id"), F.col("model").alias("_model"),
                                         F.col("manufacturer").alias("_maker"))
-    joined = null_safe_join(cars, pairs, [("model", "_model"), ("manufacturer", "_maker")])
+    joined = null_safe_join(cars, stored(pairs), [("model", "_model"), ("manufacturer", "_maker")])
     return joined.select("vin", "manufacture_year", "model_id").distinct()
 
 
@@ -118,7 +121,7 @@ def fact_order(tasks: DataFrame, mechanics: DataFrame, staged: DataFrame, client
     lines all repeat a task. A task without a match keeps one row with a null key.
     """
     keyed = tasks.withColumn("_task_master", drop_initials("master"))
-    mech = checked_broadcast(mechanic_keys(mechanics))
+    mech = mechanic_keys(mechanics)
     with_mech = keyed.join(mech, keyed["_task_master"] == mech["_master_key"], "left")
     reg = register_clients(staged, clients)
     with_client = with_mech.join(reg, with_mech["vin"] == reg["_vin"], "left")
@@ -130,55 +133,48 @@ def fact_order(tasks: DataFrame, mechanics: DataFrame, staged: DataFrame, client
         F.col("price_of_repair").alias("price"))
 
 
-@dataclass
-class Warehouse:
-    """The seven published tables plus the register rows held back from dim_client."""
-
-    dim_mechanic: DataFrame
-    dim_client: DataFrame
-    dim_manufacturer: DataFrame
-    dim_model: DataFrame
-    dim_car: DataFrame
-    dim_operation: DataFrame
-    fact_order: DataFrame
-    client_quarantine: DataFrame
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {
-            "dim_mechanic": self.dim_mechanic, "dim_client": self.dim_client,
-            "dim_manufacturer": self.dim_manufacturer, "dim_model": self.dim_model,
-            "dim_car": self.dim_car, "dim_operation": self.dim_operation, "fact_order": self.fact_order,
-        }
-
-
-def build_warehouse_tables(staged: DataFrame, mechanics: DataFrame, tasks: DataFrame) -> Warehouse:
-    """All warehouse tables from staged register lines, staff records and conformed tasks."""
-    clients = dim_client(staged)
-    makers = dim_manufacturer(tasks)
-    models = dim_model(tasks, makers)
-    operations = dim_operation(tasks)
-    return Warehouse(
-        dim_mechanic=dim_mechanic(mechanics), dim_client=clients, dim_manufacturer=makers,
-        dim_model=models, dim_car=dim_car(tasks, models), dim_operation=operations,
-        fact_order=fact_order(tasks, mechanics, staged, clients, operations),
-        client_quarantine=client_name_quarantine(staged))
+#: The seven tables of the warehouse, in the order in which they are built.
+TABLES = ["dim_mechanic", "dim_client", "dim_manufacturer", "dim_model", "dim_car", "dim_operation", "fact_order"]
+
+
+def build_warehouse_tables(staged: DataFrame, mechanics: DataFrame, tasks: DataFrame,
+                           write: Callable[[str, DataFrame], DataFrame] = lambda name, table: stored(table, name)) -> dict[str, DataFrame]:
+    """All warehouse tables from staged register lines, staff records and conformed tasks.
+
+    ``write`` stores a table under its name and returns it as stored; later tables read it from there, so every
+    dimension is numbered once.
+    """
+    found = {"dim_mechanic": write("dim_mechanic", dim_mechanic(mechanics)), "dim_client": write("dim_client", dim_client(staged)),
+             "dim_manufacturer": write("dim_manufacturer", dim_manufacturer(tasks))}
+    found["dim_model"] = write("dim_model", dim_model(tasks, found["dim_manufacturer"]))
+    found["dim_car"] = write("dim_car", dim_car(tasks, found["dim_model"]))
+    found["dim_operation"] = write("dim_operation", dim_operation(tasks))
+    found["fact_order"] = write("fact_order", fact_order(tasks, mechanics, staged, found["dim_client"], found["dim_operation"]))
+    return found
 
 
 def build_warehouse(spark: SparkSession, lines: DataFrame, mechanics: DataFrame, sheets: DataFrame,
                     rows: DataFrame, out_root: str) -> DataFrame:
-    """Publish the warehouse under ``out_root`` and return ``(table_name, row_count)``.
+    """Publish the warehouse as a new release under ``out_root`` and return ``(table_name, row_count)``.
 
-    The staged register, the staff list and the conformed tasks are first written once, so that every
-    table is built from the same rows and no input is parsed again. Each table replaces its previous version whole. Register lines whose name
-    cannot be split go to ``out_root/_quarantine/client_lines``.
+    Readers see either all tables of this run or all of the one before (``read_release``). The staged register and
+    the conformed tasks are first written once, so that no input is parsed again. Register lines whose name
+    cannot be split are in the same release, as ``client_quarantine``.
     """
-    snap = f"{out_root.rstrip('/')}/_inputs"
-    inputs = {"clients": stage_clients(lines), "mechanics": mechanics, "tasks": conform_tasks(sheets, rows)}
-    for name, df in inputs.items():
-        df.write.mode("overwrite").parquet(f"{snap}/{name}")
-    wh = build_warehouse_tables(*[spark.read.parquet(f"{snap}/{name}") for name in inputs])
-    wh.client_quarantine.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/_quarantine/client_lines")
-    return publish_tables(spark, wh.tables(), out_root)
+    release = Release(spark, out_root)
+    staged, tasks = stored(stage_clients(lines), "clients"), stored(conform_tasks(sheets, rows), "tasks")
+    build_warehouse_tables(staged, mechanics, tasks, release.write)
+    release.write("client_quarantine", client_name_quarantine(staged))
+    release.publish()
+    return spark.createDataFrame([(name, count) for name, _, count in release.entries if name in TABLES],
+                                 "table_name string, row_count bigint")
+
+
+def release_changes(spark: SparkSession, root: str, before: int, after: int) -> DataFrame:
+    """How the rows of each warehouse table changed from one release to another (see ``compare_tables``)."""
+    old, new = read_release(spark, root, before), read_release(spark, root, after)
+    changes = [compare_tables(old[name], new[name]).select(F.lit(name).alias("table_name"), "*") for name in TABLES]
+    return reduce(DataFrame.unionByName, changes)
 
 
 # The key design: columns that identify a row of a table, and columns that point to another table's column.
@@ -256,8 +252,29 @@ def resolve_task_mechanics(tasks: DataFrame, mechanics: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("candidates"), F.count_if("fits").alias("fitting"),
         F.max(F.when(F.col("fits"), F.col("emp_num"))).alias("fitting_emp_num"))
     answers = answers.select(*[F.col(c).alias(f"answer_{c}") for c in asked], "candidates", "fitting", "fitting_emp_num")
-    found = null_safe_join(named, answers, [(c, f"answer_{c}") for c in asked])
+    found = null_safe_join(named, stored(answers), [(c, f"answer_{c}") for c in asked])
     status = (F.when(F.col("candidates").isNull(), "unknown").when(F.col("fitting") == 1, "matched")
               .when(F.col("fitting") > 1, "ambiguous").otherwise("contradicted"))
     return found.select("row_id", F.when(F.col("fitting") == 1, F.col("fitting_emp_num")).alias("emp_num"),
                         F.coalesce("candidates", F.lit(0)).alias("candidates"), status.alias("status"))
+
+
+def resolve_task_clients(tasks: DataFrame, staged: DataFrame, clients: DataFrame) -> DataFrame:
+    """The one register client behind each task: ``(row_id, client_id, owners, status)``.
+
+    VINs compare without outer white space and case. ``owners`` counts the passports registered with the car;
+    ``status`` is unknown, matched or co-owned. Only a matched task has a client, the latest one of that passport.
+    The register is brought down to one row per car before the join, so no car multiplies its tasks.
+    """
+    def car(vin: str) -> Column:
+        cleaned = F.upper(strip_ws(vin))
+        return F.when(cleaned != "", cleaned)
+
+    latest = clients.groupBy("passport").agg(F.max("id").alias("latest"))
+    owned = staged.select(car("vin").alias("car"), "passport").filter((F.col("passport") != "") & F.col("car").isNotNull()).distinct()
+    owners = owned.join(latest, "passport", "left").groupBy("car").agg(
+        F.count(F.lit(1)).alias("owners"), F.max("latest").alias("latest"))
+    found = tasks.select("row_id", car("vin").alias("car")).join(stored(owners, "car_owners"), "car", "left")
+    status = F.when(F.col("owners").isNull(), "unknown").when(F.col("owners") == 1, "matched").otherwise("co-owned")
+    return found.select("row_id", F.when(F.col("owners") == 1, F.col("latest")).alias("client_id"),
+                        F.coalesce("owners", F.lit(0)).alias("owners"), status.alias("status"))

@@ -1,6 +1,6 @@
 """DuckDB statements stating what the staging and warehouse jobs return."""
 
-from depotflow.plans.sql_fragments import CONFORM_TASKS, STAGE_CLIENTS, drop_initials
+from depotflow.plans.sql_fragments import CONFORM_TASKS, STAGE_CLIENTS, drop_initials, strip_ws
 
 CONFORM_TASKS_SQL = f"""
 SELECT row_id, workbook, sheet_pos, row_no, master, vin, operation, number_of_hours, price_of_repair,
@@ -108,3 +108,13 @@ CLIENT_NAME_QUARANTINE_SQL = f"""
 SELECT line_id, full_client_name, passport, license, vin FROM ({STAGE_CLIENTS})
 WHERE len(string_split(full_client_name, ' ')) > 3
 """
+
+_CAR = f"nullif(upper({strip_ws('vin')}), '')"
+RESOLVE_TASK_CLIENTS_SQL = f"""
+WITH owned AS (SELECT DISTINCT {_CAR} AS car, passport FROM ({STAGE_CLIENTS}) WHERE passport <> ''),
+owners AS (SELECT car, count(DISTINCT passport) AS owners, max(passport) AS passport FROM owned WHERE car IS NOT NULL GROUP BY car),
+latest AS (SELECT passport, max(id) AS id FROM ({DIM_CLIENT_SQL}) GROUP BY passport)
+SELECT row_id, CASE WHEN owners = 1 THEN id END AS client_id, coalesce(owners, 0) AS owners,
+       CASE WHEN owners IS NULL THEN 'unknown' WHEN owners = 1 THEN 'matched' ELSE 'co-owned' END AS status
+FROM (SELECT row_id, {_CAR} AS car FROM ({CONFORM_TASKS_SQL})) LEFT JOIN owners USING (car) LEFT JOIN latest USING (passport)
+"""

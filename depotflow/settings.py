@@ -6,9 +6,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Dictionaries and other small sides are broadcast only when they hold at most this many rows.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.

@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotflow.operators.lookup import null_safe_join, stored
+from depotflow.sinks.releases import Release
+
 # CSV options that keep every value as it is: no trimming, quotes doubled, timestamps to the
 # microsecond. Null is written as \N and the empty string as "", so the two stay distinct on
 # reading (Spark reads an unquoted empty field and a quoted one alike when null is ""). A text that
@@ -47,21 +50,31 @@ def write_json(df: DataFrame, path: str) -> None:
      .json(path))
 
 
-def write_partitioned(df: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Write Parquet partitioned by ``columns``; only partitions present in ``df`` are replaced."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*columns).parquet(path))
+def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], rows_per_file: int = 5_000_000) -> None:
+    """Write Parquet partitioned by ``columns``; only partitions present in ``df`` are replaced.
+
+    The partitions are counted first. Each gets at most one file for every ``rows_per_file`` rows it has or begins, so
+    small ones are not scattered over the files of all tasks and a large one is written by many.
+    """
+    parts = [F.col(name).alias(f"_part_{name}") for name in columns]
+    files = F.ceil(F.count(F.lit(1)) / rows_per_file)
+    sizes = stored(df.groupBy(*parts).agg(files.alias("_files")), "partitions")
+    spread = F.pmod(F.xxhash64(*[F.col(f"`{name}`") for name in df.columns]), "_files")
+    sized = null_safe_join(df, sizes, [(name, f"_part_{name}") for name in columns], how="inner")
+    total = sizes.agg(F.coalesce(F.sum("_files"), F.lit(1))).first()[0]
+    (sized.repartition(total, *columns, spread).drop("_files").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str,
                    fmt: str = "parquet", name_col: str = "table_name") -> DataFrame:
-    """Write each table to ``root/<name>`` (replacing it) and return ``(name, row_count)``.
+    """Publish a set of tables as a new release below ``root`` and return ``(name, row_count)``.
 
-    Counts are read back from the written datasets, so they describe what was published.
+    Counts are read back from the written datasets, so they describe what was published. ``read_release`` gives the
+    tables; until all are written it gives those of the release before.
     """
-    counts = []
+    release = Release(spark, root)
     for name, df in tables.items():
-        target = f"{root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").format(fmt).save(target)
-        counts.append((name, spark.read.format(fmt).load(target).count()))
-    return spark.createDataFrame(counts, f"{name_col} string, row_count bigint")
+        release.write(name, df, fmt)
+    release.publish()
+    return spark.createDataFrame([(name, count) for name, _, count in release.entries], f"{name_col} string, row_count bigint")

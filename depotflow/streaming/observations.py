@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.operators import running_aggregate
-from depotflow.plans.indicators import NATURAL_KEY, latest_by_key, observation_versions
+from depotflow.plans.indicators import current_values_table, observation_versions
 from depotflow.plans.observations import enrich_observations
 from depotflow.sources.tables import read_if_present
 
@@ -37,6 +37,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All batches at ``path`` with their ``batch_id``; an empty table where no batch had rows."""
+    schema = f"{schema}, batch_id bigint"
+    found = read_if_present(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
@@ -49,23 +56,18 @@ def start_observation_upsert(spark: SparkSession, source: str, table: str, check
                              files_per_batch: int = 1, wait: bool = True) -> StreamingQuery:
     """Keep the current-values table of measurements up to date as observation files arrive.
 
-    Each batch keeps the latest version of every natural key it carries and writes it as one
-    partition of ``table/updates``; current_values resolves the table by ``obs_id``.
+    Each batch is merged into the table, which rewrites only what the batch touches.
     """
     versions = observation_versions(observation_stream(spark, source, files_per_batch))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_by_key(batch, count_versions=False), f"{table}/updates", batch_id)
-
-    query = (versions.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    current = current_values_table(spark, table)
+    query = (versions.writeStream.foreachBatch(current.merge).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     return _run(query, wait)
 
 
 def current_values(spark: SparkSession, table: str) -> DataFrame:
-    """The current-values table: per natural key the stored version with the largest ``obs_id``."""
-    updates = spark.read.parquet(f"{table}/updates").drop("batch_id")
-    return latest_by_key(updates, count_versions=False).select(*NATURAL_KEY, "obs_id", "fact", "received_at")
+    """The current-values table: per natural key the version with the largest ``obs_id``."""
+    return current_values_table(spark, table).read()
 
 
 def start_yearly_totals(spark: SparkSession, source: str, roads: DataFrame, indicators: DataFrame, table: str,
@@ -92,7 +94,7 @@ def start_yearly_totals(spark: SparkSession, source: str, roads: DataFrame, indi
 
 def yearly_totals(spark: SparkSession, table: str) -> DataFrame:
     """The latest published totals of every group."""
-    updates = spark.read.parquet(f"{table}/updates")
+    updates = read_batches(spark, f"{table}/updates", "var_key string, road_key string, operiod string, year int, row_count bigint, fact_sum double")
     keys = ["var_key", "road_key", "operiod", "year"]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct("row_count", "fact_sum"), "batch_id").alias("_t"))
     return latest.select(*keys, "_t.row_count", "_t.fact_sum")
@@ -141,4 +143,5 @@ def start_late_quarantine(spark: SparkSession, source: str, out: str, checkpoint
 
 def quarantined(spark: SparkSession, out: str) -> DataFrame:
     """The late observations routed so far."""
-    return spark.read.parquet(f"{out}/quarantine").drop("batch_id")
+    return read_batches(spark, f"{out}/quarantine", "obs_id bigint, obs_date timestamp_ntz, received_at timestamp_ntz, "
+                                                    "watermark timestamp_ntz").drop("batch_id")

@@ -45,14 +45,14 @@ def shop(spark):
 def test_warehouse_golden(shop):
     clients, mechanics, sheets, rows = shop
     wh = warehouse.build_warehouse_tables(stage_clients(clients), mechanics, conform_tasks(sheets, rows))
-    assert [(r.id, r.last_name, r.license, r.patronymic) for r in wh.dim_client.orderBy("id").collect()] == [
+    assert [(r.id, r.last_name, r.license, r.patronymic) for r in wh["dim_client"].orderBy("id").collect()] == [
         (1, "Орлов", "000011", "Петрович"), (2, "Белова", "000022", "Ильинична"), (3, "Ким", "000033", None),
         (4, "Белова", "000099", "Ильинична")]
-    assert [tuple(r) for r in wh.dim_manufacturer.orderBy("id").collect()] == [(1, "Alfa"), (2, "Beta")]
-    assert [tuple(r) for r in wh.dim_operation.orderBy("id").collect()] == [(1, "oil"), (2, "brakes")]
-    assert [tuple(r) for r in wh.dim_model.orderBy("id").collect()] == [(1, "X1", 1), (2, "Y2", 2), (3, "X1", 2)]
-    assert sorted(tuple(r) for r in wh.dim_car.collect()) == [("A", "2015", 3), ("B", "2018", 2), ("E", "2020", 3)]
-    fact = sorted(((r.client_id or 0), r.operation_id, (r.emp_num or 0), r.vin) for r in wh.fact_order.collect())
+    assert [tuple(r) for r in wh["dim_manufacturer"].orderBy("id").collect()] == [(1, "Alfa"), (2, "Beta")]
+    assert [tuple(r) for r in wh["dim_operation"].orderBy("id").collect()] == [(1, "oil"), (2, "brakes")]
+    assert [tuple(r) for r in wh["dim_model"].orderBy("id").collect()] == [(1, "X1", 1), (2, "Y2", 2), (3, "X1", 2)]
+    assert sorted(tuple(r) for r in wh["dim_car"].collect()) == [("A", "2015", 3), ("B", "2018", 2), ("E", "2020", 3)]
+    fact = sorted(((r.client_id or 0), r.operation_id, (r.emp_num or 0), r.vin) for r in wh["fact_order"].collect())
     assert fact == sorted([(1, 1, 1, "A"), (4, 2, 2, "B"), (3, 2, 2, "B"), (4, 2, 3, "B"), (3, 2, 3, "B"),
                            (0, 1, 0, "E")])
     prices = {r.row_id: r.price_of_repair for r in conform_tasks(sheets, rows).collect()}

@@ -44,11 +44,7 @@ def test_licence_history_windows_are_chunked(spark, sf001):
     lines = read_table(spark, sf001, "client_lines")
     text = plan(register.client_history_scd2(staging.stage_clients(lines)))
     windows = [line for line in text.splitlines() if "Window [" in line]
-    row_windows = [w for w in windows if "_edge" not in w]
-    carry_windows = [w for w in windows if "_edge" in w]
-    # Windows over register lines or versions split a passport into chunks; only the table of
-    # one edge row per (passport, chunk) is windowed by passport alone.
-    assert row_windows and carry_windows
-    assert all("_chunk#" in w and "ASC" in w.split("windowspecdefinition(")[1].split(",")[1] for w in carry_windows)
-    assert all("[passport#" in w and ", _chunk#" in w.split("windowspecdefinition(")[1].split(")")[0]
-               for w in row_windows)
+    # Windows over register lines or versions split a passport into chunks. The table of one edge row per
+    # (passport, chunk), the only one that is windowed by passport alone, is written before.
+    assert windows and not any("_edge" in w for w in windows)
+    assert all("[passport#" in w and ", _chunk#" in w.split("windowspecdefinition(")[1].split(")")[0] for w in windows)

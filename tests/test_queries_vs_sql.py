@@ -17,6 +17,7 @@ CASES = {
     "dim_car_by_model_and_maker_job": warehouse_sql.DIM_CAR_BY_MODEL_AND_MAKER_SQL,
     "dim_operation_job": warehouse_sql.DIM_OPERATION_SQL,
     "fact_order_job": warehouse_sql.FACT_ORDER_SQL,
+    "resolve_task_clients_job": warehouse_sql.RESOLVE_TASK_CLIENTS_SQL,
     "load_road_dictionary_job": reports_sql.LOAD_ROAD_DICTIONARY_SQL,
     "load_indicator_dictionary_job": reports_sql.LOAD_INDICATOR_DICTIONARY_SQL,
     "load_period_dictionary_job": reports_sql.LOAD_PERIOD_DICTIONARY_SQL,

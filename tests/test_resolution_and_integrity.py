@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotflow.functions import parse_timestamp
-from depotflow.plans import indicators, warehouse
+from depotflow.plans import indicators, shop, warehouse
 
 
 def test_initials_choose_between_namesakes(spark):
@@ -58,3 +58,14 @@ def test_text_times_keep_their_clock(spark):
     for bad in ("2003-02-30 00:00:00", "", "31.01.2003", "2003-01-31 25:00:00"):
         with pytest.raises(Exception, match="no valid time"):
             spark.createDataFrame([(bad,)], "t string").select(parse_timestamp("t")).collect()
+
+
+def test_hours_are_weighted_with_the_last_filled_coefficient(spark):
+    # made-up tasks and staff records
+    tasks = spark.createDataFrame([(1, "31.01.2024", "1,5", "A"), (2, "30.01.2024", "2", "A"), (3, "01.02.2024", "two", "A"),
+                                   (4, "soon", "4", "A"), (5, "01.02.2024", "1", "A")], "row_id long, date string, number_of_hours string, vin string")
+    resolved = spark.createDataFrame([(1, 7), (2, 7), (3, 7), (4, 8), (5, None)], "row_id long, emp_num long")
+    staff = spark.createDataFrame([(7, 2, 1), (7, 3, 2), (7, None, 3), (8, None, 4)], "emp_num long, coeff long, _ord long")
+    january, february = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    assert {tuple(r) for r in shop.mechanic_weighted_hours(tasks, resolved, staff).collect()} == {
+        (7, january, 2, 3.5, 3, 10.5), (7, february, 1, None, 3, None), (8, None, 1, 4.0, None, None), (None, february, 1, 1.0, None, None)}

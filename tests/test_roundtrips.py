@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from depotflow.plans.exports import avro_to_json, export_csv, export_partitioned
 from depotflow.plans.observations import load_period_dictionary
+from depotflow.sinks import write_partitioned
 from depotflow.sources.files import avro_format, read_json_array, read_text_lines, read_xml_rows
 
 OBS = "obs_id bigint, var_id string, dor_id bigint, obs_date timestamp_ntz, operiod string, fact double, received_at timestamp_ntz"
@@ -44,6 +45,19 @@ def test_partitioned_export_rewrites_only_present_partitions(spark, tmp_path):
     second = spark.createDataFrame([(4, "b", "002", "S", "B", t, 2002, "P", 5.0)], cols)
     out = export_partitioned(spark, second, path)
     assert sorted(r.obs_id for r in out.collect()) == [1, 3, 4]
+    # an empty period type is no missing one: neither load replaces the other's rows
+    third = spark.createDataFrame([(5, "b", "002", "S", "B", None, None, "", 5.0)], cols)
+    assert sorted(r.obs_id for r in export_partitioned(spark, third, path).collect()) == [1, 3, 4, 5]
+
+
+def test_partitions_have_files_by_their_size(spark, tmp_path):
+    rows = spark.range(0, 1000, 1, 16).select("id", F.when(F.col("id") > 9, "large").when(F.col("id") > 0, "small").alias("size"))
+    write_partitioned(rows, str(tmp_path), ["size"], rows_per_file=250)
+    files = {folder: [f for f in os.listdir(tmp_path / folder) if f.endswith(".parquet")] for folder in os.listdir(tmp_path) if "=" in folder}
+    counts = {folder: len(found) for folder, found in files.items()}
+    assert counts.pop("size=large") in (2, 3, 4)  # two of its four parts may fall to one task
+    assert counts == {"size=small": 1, "size=__HIVE_DEFAULT_PARTITION__": 1}
+    assert spark.read.parquet(str(tmp_path)).count() == 1000
 
 
 def test_avro_to_json_keeps_text_and_nulls(spark, tmp_path):

@@ -13,6 +13,7 @@ from depotflow.streaming.observations import (
     quarantined,
     start_late_quarantine,
     start_observation_upsert,
+    yearly_totals,
 )
 from depotflow.streaming.workbooks import ingested_tasks, start_workbook_ingest
 
@@ -154,3 +155,26 @@ def test_a_later_run_takes_only_new_register_lines(spark, tmp_path):
         history = incremental.replay_client_history(spark, lines.filter(f"line_id <= {upto}"), f"{tmp_path}/history")
     assert sorted((r["id"], r["license"]) for r in dim.collect()) == [(1, "000011"), (2, "000022"), (3, "000077")]
     assert sorted(map(tuple, history.collect())) == sorted(map(tuple, register.client_history_scd2(stage_clients(lines)).collect()))
+
+
+def test_a_later_sheet_of_a_known_workbook_is_taken(spark, tmp_path):
+    # made-up sheets, the second of which arrives later under the same workbook name
+    sheets = spark.createDataFrame([(i, "w.xlsx", i, f"0{i}.03.2024", HEADERS, day(i)) for i in (1, 2)],
+                                   "sheet_id bigint, workbook string, sheet_pos int, sheet_name string, headers array<string>, received_at timestamp_ntz")
+    rows = spark.createDataFrame([(1, 1, 1, ["Зуев", "AAA", "oil"]), (2, 2, 1, ["Зуев", "AAA", "belt"])],
+                                 "row_id bigint, sheet_id bigint, row_no int, cells array<string>")
+    staff = spark.createDataFrame([(7, "Зуев")], "emp_num bigint, last_name string")
+    incremental.replay_workbooks(spark, sheets.filter("sheet_id = 1"), rows, staff, register_lines(spark), str(tmp_path))
+    for _ in range(2):
+        out = incremental.replay_workbooks(spark, sheets, rows, staff, register_lines(spark), str(tmp_path))
+        assert sorted((r["id"], r["name"]) for r in out["dim_operation"].collect()) == [(1, "oil"), (2, "belt")]
+        assert sorted((r["row_id"], r["operation_id"]) for r in out["fact_order"].dropDuplicates().collect()) == [(1, 1), (2, 2)]
+
+
+def test_feeds_without_late_rows_or_files_give_empty_tables(spark, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    os.makedirs(feed)
+    assert quarantined(spark, out).count() == 0 and current_values(spark, out).count() == 0 and yearly_totals(spark, out).count() == 0
+    land(spark, feed, "a", [(1, "1", 1, day(10), "P", 1.0, day(10)), (2, "1", 1, day(11), "P", 1.0, day(11))], stamp=1)
+    start_late_quarantine(spark, feed, out, str(tmp_path / "ckpt"))
+    assert quarantined(spark, out).count() == 0 and spark.read.parquet(f"{out}/on_time").count() == 2
