@@ -4,6 +4,7 @@ import hashlib
 import heapq
 import random
 import re
+from tempfile import SpooledTemporaryFile
 
 from depotflow.llm import conversation_repair
 from depotflow.llm.conversation_repair import repair_conversations, report_repairs
@@ -67,8 +68,7 @@ def test_repaired_turns_alternate_and_keep_their_texts(spark):
         ("rerole", None, "user", "assistant", "Are you there?"), ("delete", "duplicate", "user", "user", "Are you there?")]
 
 
-def test_long_conversations_spill_and_cross_batches(spark, monkeypatch):
-    monkeypatch.setattr(conversation_repair, "IN_MEMORY", 100)
+def test_long_conversations_cross_batches(spark):
     rows = [(7, i, ("user", "assistant")[i % 2], f"Turn {i}.") for i in range(5001)]
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
     try:
@@ -78,6 +78,12 @@ def test_long_conversations_spill_and_cross_batches(spark, monkeypatch):
     assert row.audit == "K" * 5001 + "I" and row.cost == 2 and row.gaps == 0
 
 
+def test_edits_come_back_in_order_from_a_file():
+    with SpooledTemporaryFile(10) as file:
+        file.write(bytes(range(200)))
+        assert list(conversation_repair._backwards(file, block=7)) == list(range(199, -1, -1))
+
+
 def test_no_rows_and_other_columns(spark):
     assert repair_conversations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert report_repairs(repair_conversations(spark.createDataFrame([], SCHEMA))).count() == 0
