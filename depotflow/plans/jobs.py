@@ -14,6 +14,7 @@ from depotflow.plans import (
     conform,
     exports,
     incremental,
+    indicator_history,
     indicators,
     models,
     observations,
@@ -21,6 +22,7 @@ from depotflow.plans import (
     register,
     reports,
     shop,
+    shop_model,
     staging,
     warehouse,
 )
@@ -139,6 +141,13 @@ def warehouse_integrity_check_job(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.check_integrity(read_release(spark, out))
 
 
+def build_normalised_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build and publish the normalised shop database; returns the published tables and row counts."""
+    return shop_model.build_normalised_model(
+        spark, read_table(spark, root, "client_lines"), read_table(spark, root, "mechanics", file_order=True),
+        read_table(spark, root, "task_sheets"), read_table(spark, root, "task_rows"), fresh_dir(spark, "shop_model"))
+
+
 def warehouse_release_changes_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the warehouse without the sheets received in the newest month, then with all, and compare both releases."""
     out = fresh_dir(spark, "warehouse_releases")
@@ -305,6 +314,18 @@ def observations_latest_job(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def monthly_values_from_cumulative_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicator_history.monthly_values_from_cumulative(read_table(spark, root, "observations"))
+
+
+def yearly_total_vintages_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicator_history.yearly_total_vintages(read_table(spark, root, "observations"))
+
+
+def forecast_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    return indicator_history.forecast_backtest(enriched(spark, root))
+
+
 # --- shop analytics --------------------------------------------------------------------------
 
 def priced_tasks(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,16 @@
 
 import pytest
 
-from depotflow.plans import indicators_sql, jobs, quality_sql, reports_sql, shop_sql, warehouse_sql
+from depotflow.plans import (
+    indicator_history_sql,
+    indicators_sql,
+    jobs,
+    quality_sql,
+    reports_sql,
+    shop_model_sql,
+    shop_sql,
+    warehouse_sql,
+)
 from tests.compare import data_root, diff, duck_rows
 
 CASES = {
@@ -28,7 +37,7 @@ CASES = {
     "report_comparison_job": reports_sql.REPORT_COMPARISON_SQL,
     "validate_observations_job": quality_sql.VALIDATE_OBSERVATIONS_SQL,
 }
-for module in (indicators_sql, shop_sql):
+for module in (indicators_sql, indicator_history_sql, shop_sql, shop_model_sql):
     for const in dir(module):
         if const.endswith("_SQL"):
             CASES[f"{const[:-4].lower()}_job"] = getattr(module, const)
