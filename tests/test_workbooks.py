@@ -1,5 +1,7 @@
 """Workbook files decoded into sheets and rows; the workbook is built here with made-up cells."""
 
+import io
+import tracemalloc
 import zipfile
 
 from depotflow.plans.conform import conform_tasks
@@ -51,7 +53,7 @@ def test_workbook_to_tasks(spark, tmp_path):
     folder = tmp_path / "books"
     folder.mkdir()
     write_workbook(folder / "w1.xlsx", sheets, shared)
-    decoded = decode_workbook((folder / "w1.xlsx").read_bytes())
+    decoded = [(pos, name, list(rows)) for pos, name, rows in decode_workbook((folder / "w1.xlsx").read_bytes())]
     assert [(p, n, len(r)) for p, n, r in decoded] == [(0, "01.03.2024", 3), (1, "02.03.2024", 2)]
     assert decoded[0][2][2] == ["Лапин", None, "нет"]
     task_sheets, task_rows = read_workbooks(spark, str(folder))
@@ -82,3 +84,36 @@ def test_sparse_rows_numbers_and_unreadable_files(spark, tmp_path):
     assert [(r["file_id"], r["row_no"], r["manufacture_year"]) for r in tasks] == [(f, *row) for f in (1, 4) for row in expected]
     assert [r["row_id"] for r in tasks] == [1, 2, 3, 4, 5, 6] and {r["master"] for r in tasks} == {None}
     assert sorted(r["file_id"] for r in books.unreadable.collect()) == [2, 3]
+
+
+def test_memory_does_not_grow_with_the_sheet(tmp_path):
+    def peak(n_rows):
+        write_workbook(tmp_path / "long.xlsx", [("s", [[("A", i), ("B", "made-up text")] for i in range(n_rows)])], [])
+        with zipfile.ZipFile(tmp_path / "long.xlsx") as plain, zipfile.ZipFile(small := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as packed:
+            for name in plain.namelist():
+                packed.writestr(name, plain.read(name))
+        data = small.getvalue()
+        tracemalloc.start()
+        read = sum(1 for _, _, rows in decode_workbook(data) for _ in rows)
+        used = tracemalloc.get_traced_memory()[1] - len(data)
+        tracemalloc.stop()
+        assert read == n_rows
+        return used
+
+    assert peak(40_000) < 2 * peak(4_000)
+
+
+def test_rows_before_the_damage_in_a_file_do_not_count(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("depotflow.sources.workbooks.BATCH_CELLS", 10)
+    rows = [[("A", i + 1)] for i in range(50)]
+    write_workbook(tmp_path / "w.xlsx", [("first", rows), ("second", rows), ("empty", [])], [])
+    good = (tmp_path / "w.xlsx").read_bytes()
+    place = good.rindex(b'<c r="A40">')  # in the second sheet, as nothing is compressed
+    damaged = good[:place] + b"<!" + good[place + 2:]
+    files = spark.createDataFrame([(1, "w", damaged), (2, "w", good)], "file_id long, file_name string, content binary")
+    books = decode_files(files.selectExpr("*", "timestamp_ntz'2024-01-01 00:00:00' AS received_at"), f"{tmp_path}/out")
+    assert [r["file_id"] for r in books.unreadable.collect()] == [1]
+    assert [(r["file_id"], r["sheet_name"], r["headers"]) for r in books.sheets.orderBy("sheet_id").collect()] == [
+        (2, "first", ["1"]), (2, "second", ["1"]), (2, "empty", [])]
+    assert [(r["row_id"], r["cells"]) for r in books.rows.orderBy("row_id").collect()] == [
+        (i + 1, [str(i % 49 + 2)]) for i in range(98)]
