@@ -29,8 +29,8 @@ def write_archive(pages: DataFrame, folder: str, date: str = _DATE) -> None:
     """Write a record for every page to an archive in the new `folder`.
 
     The payload is the html in UTF-8; null counts as empty. Of pages with equal payloads, the one with the
-    largest page_id is a response, and the others are revisits that refer to it. Rows repeated with that
-    page_id are all responses. Pages without url have no WARC-Target-URI. Other columns are ignored.
+    largest page_id is a response, and the others, those without a page_id too, are revisits that refer to it.
+    Rows repeated with that page_id are all responses, as are all rows if none has a page_id. Pages without url have no WARC-Target-URI. Other columns are ignored.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("sha256", F.sha2("payload", 256))
@@ -38,7 +38,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = _DATE) -> None:
 
     described = rows.select("page_id", "url", "sha256", F.octet_length("payload").alias("bytes"), base32_sha1(F.col("payload")).alias("sha1"))
     responses = described.groupBy("sha256").agg(F.max("page_id").alias("response"))
-    revisits = F.col("page_id") < F.col("response")
+    revisits = F.col("response").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(_END))
     header = F.concat(
         F.lit(f"WARC/1.1{_END}"),
@@ -57,27 +57,29 @@ def write_archive(pages: DataFrame, folder: str, date: str = _DATE) -> None:
         "compression", "zstd").parquet(f"{folder}/records")
 
 
+def rebuild_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of an archive: page_id, url, record, payload.
+
+    `record` has the bytes of header, payload and end as they stand in a WARC file. A revisit has no payload of its
+    own there; `payload` is then that of the response it refers to. The reading fails if a payload is missing or
+    differs from its SHA-256 digest.
+    """
+    stored = spark.read.parquet(f"{folder}/payloads").select("sha256", F.when(F.sha2("payload", 256) == F.col("sha256"), F.col("payload")).otherwise(
+        F.raise_error(F.format_string("payload %s is damaged", "sha256")).cast("binary")).alias("payload"))
+    found = spark.read.parquet(f"{folder}/records").join(stored, "sha256", "left").withColumn("payload", F.coalesce(
+        "payload", F.raise_error(F.format_string("payload %s is missing", "sha256")).cast("binary")))
+    own = F.when(F.col("header").contains(f"{_END}WARC-Type: revisit{_END}"), F.lit(b"")).otherwise(F.col("payload"))
+    return found.select("page_id", "url", F.concat(F.col("header").cast("binary"), own, F.lit(_END * 2).cast("binary")).alias("record"), "payload")
+
+
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """What the archive says of each record, checked against its stored payload.
+    """What the rebuilt records of an archive say: page_id, url, payload_bytes, payload_digest, record_type, refers_to.
 
-    page_id, url, payload_bytes, payload_digest, record_type, refers_to. The reading fails if a payload is
-    missing or differs from its SHA-256 digest.
+    Length and digest are those of the full payload, also for revisits.
     """
-    stored = spark.read.parquet(f"{folder}/payloads").select(
-        F.when(F.sha2("payload", 256) == F.col("sha256"), F.col("sha256")).otherwise(
-            F.raise_error(F.format_string("payload %s is damaged", "sha256"))).alias("sha256"),
-        F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"))
+    records = rebuild_records(spark, folder).withColumn("header", F.concat(F.substring_index(F.col("record").cast("string"), _END * 2, 1), F.lit(_END)))
     field = lambda name: F.regexp_extract("header", rf"\r\n{name}: (.*)\r\n", 1)
-    records = spark.read.parquet(f"{folder}/records").join(stored, "sha256", "left")
     return records.select(
-        "page_id", "url",
-        F.coalesce("payload_bytes", F.raise_error(F.format_string("payload %s is missing", "sha256")).cast("long")).alias("payload_bytes"),
-        "payload_digest", field("WARC-Type").alias("record_type"),
+        "page_id", "url", F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"),
+        field("WARC-Type").alias("record_type"),
         F.nullif(F.regexp_extract("header", r"\r\nWARC-Refers-To: <urn:page:(-?\d+)>", 1), F.lit("")).cast("long").alias("refers_to"))
-
-
-def rebuild_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records as they stand in a WARC file: page_id and the bytes of header, payload and end."""
-    joined = spark.read.parquet(f"{folder}/records").join(spark.read.parquet(f"{folder}/payloads"), "sha256")
-    payload = F.when(F.col("header").contains(f"{_END}WARC-Type: revisit{_END}"), F.lit(b"")).otherwise(F.col("payload"))
-    return joined.select("page_id", F.concat(F.col("header").cast("binary"), payload, F.lit(_END * 2).cast("binary")).alias("record"))

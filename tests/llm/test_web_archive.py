@@ -27,6 +27,7 @@ def test_round_trip(spark, tmp_path):
         header, _, rest = bytes(row["record"]).partition(b"\r\n\r\n")
         assert header.startswith(b"WARC/1.1\r\nWARC-Type: ")
         assert rest == (b"" if row["page_id"] in first else html[row["page_id"]]) + b"\r\n\r\n"
+        assert bytes(row["payload"]) == html[row["page_id"]]
 
 
 def test_damage_is_found(spark, tmp_path):
@@ -42,3 +43,10 @@ def test_damage_is_found(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/a")
     assert read_records(spark, f"{tmp_path}/a").collect() == []
+
+
+def test_pages_without_an_id_revisit_those_with_one(spark, tmp_path):
+    pages = [(None, "a", "same"), (4, "b", "same"), (None, "c", "other"), (None, "d", "other")]
+    write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{tmp_path}/a")
+    rows = {r["url"]: (r["record_type"], r["refers_to"]) for r in read_records(spark, f"{tmp_path}/a").collect()}
+    assert rows == {"a": ("revisit", 4), "b": ("response", None), "c": ("response", None), "d": ("response", None)}
