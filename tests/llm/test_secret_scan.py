@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from depotflow.llm.secret_scan import mask_live_secrets, scan_secrets
+from depotflow.llm.secret_scan import find_candidates, mask_live_secrets, scan_secrets
 
 SCHEMA = "doc_id long, text string, source string, spans string"
 PATTERNS = {
@@ -43,3 +43,23 @@ def test_copied_examples_are_not_live(spark):
     assert {r["doc_id"]: r["n_live"] for r in scan_secrets(docs).collect()} == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 7: 1, 8: 1}
     masked = {r["doc_id"]: r["text"] for r in mask_live_secrets(docs).collect()}
     assert masked[0] == rows[0][1] and masked[7] == "My token: [secret] ."
+
+
+def test_a_value_in_many_documents_of_two_owners_is_an_example(spark):
+    secret = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"
+    docs = spark.createDataFrame([(i, f"page {i}: token = {secret}", f"owner{i % 2}", "") for i in range(60)], SCHEMA)
+    assert scan_secrets(docs).agg({"n_live": "sum"}).first()[0] == 0
+    assert scan_secrets(docs.where("doc_id < 10")).agg({"n_live": "min"}).first()[0] == 1
+
+
+def test_copies_that_are_gone_still_count(spark):
+    secret = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"
+    corpus = spark.createDataFrame([(i, f"token = {secret}", f"owner{i}", "") for i in range(20)], SCHEMA)
+    left = corpus.where("doc_id = 0")
+    assert mask_live_secrets(left).first()["text"] == "token = [secret]"
+    assert mask_live_secrets(left, corpus=corpus).first()["text"] == f"token = {secret}"
+
+
+def test_no_value_is_written_in_plain_text(spark):
+    docs = spark.createDataFrame([(1, "token = abcd1234efgh5678", "a", "")], SCHEMA)
+    assert "abcd1234efgh5678" not in str(find_candidates(docs).collect())
