@@ -36,6 +36,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
 
 def test_stages_take_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([("i1", "a b")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, spark.createDataFrame([], SCHEMA), str(tmp_path)).collect() == [], name
