@@ -33,8 +33,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials that look live."""
-    return mask_live_secrets(docs)
+    """Mask credentials that look live, judged by all documents, as copies of an example are gone by now."""
+    return mask_live_secrets(docs, corpus=read_table(spark, sf_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
