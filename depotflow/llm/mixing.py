@@ -65,7 +65,7 @@ def plan_mix(sized: DataFrame, weights: list[float], share: float, max_epochs: f
     targets = targets.withColumn("whole", F.floor(epochs + 1e-12)).withColumn(
         "part", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))).drop("place", "weight", "total")
 
-    cut = ranges.join(targets, "source").where("before <= part and part < before + size").select("source", "range", "before", "part")
+    cut = ranges.join(targets, "source").where("part > 0 and before <= part and part < before + size").select("source", "range", "before", "part")
     inside = sized.withColumn("range", F.shiftright("order", RANGE_BITS)).join(cut, ["source", "range"])
     inside = inside.groupBy("source", "order", "before", "part").agg(F.sum("size").alias("size"))
     through = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("order"))

@@ -49,3 +49,9 @@ def test_targets_and_taken_words(spark, weights):
 def test_empty_table_and_texts(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).collect() == []
     assert [r["copies"] for r in mix_sources(spark.createDataFrame([(1, None, "a", "")], SCHEMA)).collect()] == [0]
+
+
+def test_empty_texts_are_not_taken_too_often(spark):
+    docs = spark.createDataFrame([(i, "" if i % 2 else "a b", "small" if i < 50 else "large", "") for i in range(500)], SCHEMA)
+    mixed = mix_sources(docs, (1, 1000)).collect()
+    assert {r["copies"] for r in mixed if r["source"] == "small"} == {2}
