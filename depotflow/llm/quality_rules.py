@@ -1,10 +1,10 @@
 """Quality rules for documents: repetition, length, and how far a text's make-up is from its language's.
 
 Two histograms describe a text: how its characters spread over a few classes, and how often the
-commonest words of its language occur. The same histograms over all documents of a language are
-the reference, and the Jensen-Shannon distance to the nearest reference tells running text from tables,
-symbol noise, capitals and word lists. Short texts have noisy histograms, so the distances
-count from a minimum number of words on, and shorter texts may lie farther off.
+commonest words of its language occur. The corpus itself says which languages and which words these are. The same
+histograms over all documents of a language are the reference, and the Jensen-Shannon distance to the nearest
+reference tells running text from tables, symbol noise, capitals and word lists. Short texts have noisy histograms,
+so the distances count from a minimum number of words on, and shorter texts may lie farther off.
 """
 
 from __future__ import annotations
@@ -13,19 +13,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm.columns import keep_where
-from depotflow.llm.words import SPACES, find_words, ngrams, pieces, text_bytes
-
-#: Very common words of each language.
-COMMON_WORDS = {
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
-    "en": "the of and to in a is that for it with as was on be by are this at from or an",
-    "es": "de la que el en y a los se del las un por con no una su para es al lo como",
-    "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne",
-}
+from depotflow.llm.words import SPACES, Words, find_words, ngrams, pieces, text_bytes
+
+#: How many of the commonest words of each language are told apart.
+COMMON_WORDS = 25
+#: The smallest share of all documents that makes a language; so there are at most 100 references.
+LEAST_SHARE = 0.01
 #: Classes of bytes; all bytes of characters beyond ASCII are one class.
 CHARACTER_CLASSES = [
     "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\n\r\v\f", ".,;:'\"-()", "!?", "#*$%&|<>",
@@ -36,10 +34,8 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 #: Greatest distances of a long text, and how much more a text of n words may have (that over n).
 MAX_CHARACTER_DISTANCE, CHARACTER_ALLOWANCE = 0.15, 8
-MAX_WORD_DISTANCE, WORD_ALLOWANCE = 0.18, 16
+MAX_WORD_DISTANCE, WORD_ALLOWANCE = 0.22, 16
 
-_LANGUAGES = sorted(COMMON_WORDS)
-_LISTED = sorted({word for words in COMMON_WORDS.values() for word in words.split()})
 _CLASS_OF = np.full(256, len(CHARACTER_CLASSES) + 1)
 _CLASS_OF[128:] = len(CHARACTER_CLASSES)
 for _number, _characters in enumerate(CHARACTER_CLASSES):
@@ -47,22 +43,44 @@ for _number, _characters in enumerate(CHARACTER_CLASSES):
 _CLASSES = len(CHARACTER_CLASSES) + 2
 
 
-def _histograms(texts: pa.Array, words) -> tuple[np.ndarray, np.ndarray]:
+def common_words(docs: DataFrame, languages: list[str]) -> np.ndarray:
+    """Hashes, in order, of the words that most documents of each language have."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            words = find_words(batch.column("text"))
+            own = pc.index_in(batch.column("lang"), pa.array(languages, batch.column("lang").type)).fill_null(-1).to_numpy(zero_copy_only=False)
+            order = np.lexsort((words.hash, words.row))
+            row, word = words.row[order], words.hash[order]
+            new = (np.diff(row, prepend=-1) != 0) | (np.diff(word, prepend=np.uint64(0)) != 0)
+            lang, word = own[row[new]], word[new]
+            order = np.lexsort((word, lang))[np.count_nonzero(lang < 0) :]
+            lang, word = lang[order], word[order]
+            first = np.flatnonzero((np.diff(lang, prepend=-1) != 0) | (np.diff(word, prepend=np.uint64(0)) != 0))
+            yield pa.RecordBatch.from_pydict({
+                "lang": lang[first].astype(np.int32), "word": word[first].view(np.int64), "texts": np.diff(np.append(first, len(word)))})
+
+    counts = docs.select("lang", "text").mapInArrow(count, "lang int, word long, texts long")
+    counts = counts.groupBy("lang", "word").agg(F.sum("texts").alias("texts"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("texts"), "word"))
+    found = counts.withColumn("place", place).where(F.col("place") <= COMMON_WORDS).select("word").distinct().toPandas()
+    return np.sort(found["word"].to_numpy(np.int64).view(np.uint64))
+
+
+def _histograms(texts: pa.Array, words: Words, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shares of the character classes and of the listed words (the last one: all others) in each text."""
     count = len(texts)
     data, offsets = text_bytes(texts)
     rows = np.repeat(np.arange(count), np.diff(offsets))
     characters = np.bincount(rows * _CLASSES + _CLASS_OF[data], minlength=count * _CLASSES).reshape(count, -1)
-    listed = find_words(pa.array(_LISTED)).hash
-    order = np.argsort(listed)
-    place = order[np.searchsorted(listed[order], words.hash).clip(max=len(listed) - 1)]
-    place = np.where(listed[place] == words.hash, place, len(listed))
+    place = np.searchsorted(listed, words.hash)
+    place = np.where(np.append(listed, np.uint64(0))[place] == words.hash, place, len(listed))
     common = np.bincount(words.row * (len(listed) + 1) + place, minlength=count * (len(listed) + 1)).reshape(count, -1)
     return tuple(x / np.maximum(x.sum(1, keepdims=True), 1) for x in (characters, common))
 
 
-def language_references(docs: DataFrame, languages: list[str] = _LANGUAGES) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Mean histograms of all documents of each language in `COMMON_WORDS` (a few hundred numbers).
+def language_references(docs: DataFrame, languages: list[str], listed: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Mean histograms of all documents of each language: characters, and the `listed` words.
 
     Texts of fewer than `MIN_WORDS` words are left out. Each other text has the same weight,
     and the means are of square roots, so that a minority of odd texts hardly moves them.
@@ -73,13 +91,13 @@ def language_references(docs: DataFrame, languages: list[str] = _LANGUAGES) -> d
         for batch in pieces(batches, "text"):
             words = find_words(batch.column("text"))
             enough = np.bincount(words.row, minlength=batch.num_rows) >= MIN_WORDS
-            both = np.sqrt(np.hstack([np.ones((batch.num_rows, 1)), *_histograms(batch.column("text"), words)]))
+            both = np.sqrt(np.hstack([np.ones((batch.num_rows, 1)), *_histograms(batch.column("text"), words, listed)]))
             own = np.array(batch.column("lang").to_pylist(), object)
             for language in languages:
                 sums[language] = sums.get(language, 0) + both[enough & (own == language)].sum(0)
         for language, values in sums.items():
-            for place, value in enumerate(values.tolist()):
-                yield pa.RecordBatch.from_pydict({"lang": [language], "place": pa.array([place], pa.int32()), "value": [value]})
+            yield pa.RecordBatch.from_pydict({
+                "lang": [language] * len(values), "place": np.arange(len(values), dtype=np.int32), "value": values})
 
     sums = docs.select("lang", "text").mapInArrow(add_up, "lang string, place int, value double")
     found: dict[str, dict[int, float]] = {}
@@ -124,11 +142,16 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     Words are split at white space, and case counts. New columns, which replace others of their names:
     n_words; word_chars, characters in words; n_symbols, characters of `#*$%&|<>`; n_dup_lines, lines with
     a word that equal an earlier line; n_repeat_words, words in 3-word windows that occur twice or more;
-    character_distance and word_distance to the nearest language (null without a reference or words);
+    character_distance and word_distance to the nearest language (null without words or a reference);
     base_failed, for fewer than 50 words or more than half of them repeated; kept. Null and empty texts
-    have no words and fail. Each row gives one row.
+    have no words and fail. A text whose `lang` is too rare for a reference is judged without distances, and one
+    without `lang` by the nearest language. Each row gives one row.
     """
-    references = language_references(docs)
+    found = docs.where("lang is not null").groupBy("lang").count()
+    least = docs.count() * LEAST_SHARE
+    languages = sorted(row["lang"] for row in found.where(F.col("count") >= least).collect())
+    listed = common_words(docs, languages)
+    references = language_references(docs, languages, listed)
     columns = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long",
                "character_distance": "double", "word_distance": "double", "base_failed": "boolean", "kept": "boolean"}
 
@@ -144,10 +167,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
             duplicates, repeats = _repetition(texts, words)
             distances = np.full((2, count), np.nan)
             if references:
-                shares = _histograms(texts, find_words(texts))
+                shares = _histograms(texts, find_words(texts), listed)
                 each = np.array([[jensen_shannon(s, r) for s, r in zip(shares, both)] for both in references.values()])
                 distances = each[each.sum(1).argmin(0), :, np.arange(count)].T
-                distances[:, n_words == 0] = np.nan
+                other = [lang is not None and lang not in references for lang in batch.column("lang").to_pylist()]
+                distances[:, (n_words == 0) | np.array(other)] = np.nan
             failed = (n_words < 50) | (100 * repeats > 50 * n_words)
             per_word = 1 / np.maximum(n_words, 1)
             far = distances[0] > MAX_CHARACTER_DISTANCE + CHARACTER_ALLOWANCE * per_word

@@ -4,8 +4,19 @@ import random
 import re
 from collections import Counter
 
-from depotflow.llm.quality_rules import COMMON_WORDS, judge_quality, keep_good
+import pyarrow as pa
 
+from depotflow.llm.quality_rules import COMMON_WORDS, common_words, judge_quality, keep_good
+from depotflow.llm.words import find_words
+
+#: Some frequent words of five languages; Finnish shares hardly any with the others.
+FREQUENT = {
+    "de": "der die und in den von zu das mit sich des auf für ist im",
+    "en": "the of and to in a is that for it with as was on be",
+    "es": "de la que el en y a los se del las un por con no",
+    "fi": "ja on ei se että oli hän mutta niin kun joka ovat myös kuin sen",
+    "fr": "de la le et les des en un du une que est pour qui dans",
+}
 SCHEMA = "doc_id long, text string, lang string, kept string"
 
 
@@ -38,17 +49,38 @@ def test_measures(spark):
     assert judge_quality(docs.limit(0)).collect() == []
 
 
-def test_running_text_stays_and_noise_goes(spark):
-    rng = random.Random(1)
-    letters = "etaoinshrdlu"
+def prose(rng, lang, n):
+    word = lambda: "".join(rng.choice("etaoinshrdlu") for _ in range(rng.randrange(3, 9)))
+    return " ".join(rng.choice(FREQUENT[lang].split()) if rng.random() < 0.4 else word() for _ in range(n)).capitalize() + "."
 
-    def prose(lang, n):
-        word = lambda: "".join(rng.choice(letters) for _ in range(rng.randrange(3, 9)))
-        return " ".join(rng.choice(COMMON_WORDS[lang].split()) if rng.random() < 0.4 else word() for _ in range(n))
 
-    clean = [(i, prose(lang, rng.randrange(60, 500)).capitalize() + ".", lang, "clash") for i, lang in enumerate(["en", "de", "fr", "es"] * 50)]
-    noisy = [(1000 + i, re.sub(r"( |$)", rng.choice(["%%% ", " | ", "*** "]), prose("en", 200)), "en", "clash") for i in range(20)]
-    docs = spark.createDataFrame(clean + noisy, SCHEMA)
+def test_running_text_stays_and_noise_goes(spark):
+    rng = random.Random(1)
+    clean = [(i, prose(rng, lang, rng.randrange(60, 500)), lang, "clash") for i, lang in enumerate([*FREQUENT] * 50)]
+    noisy = [(1000 + i, re.sub(r"( |$)", rng.choice(["%%% ", " | ", "*** "]), prose(rng, "en", 200)), "en", "clash") for i in range(20)]
+    listed = [(2000 + i, " ".join(f"part{rng.randrange(10**6)}" for _ in range(300)), "fi", "clash") for i in range(10)]
+    docs = spark.createDataFrame(clean + noisy + listed, SCHEMA)
     kept = keep_good(docs)
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == sorted(clean)
+
+
+def test_common_words_are_those_in_most_texts_of_a_language(spark):
+    rng = random.Random(2)
+    texts = [(i, prose(rng, lang, 200), lang, "") for i, lang in enumerate(["en", "fi"] * 60)] + [(999, "once " * 5000, "en", ""), (1000, None, "fi", "")]
+    docs = spark.createDataFrame(texts, SCHEMA).repartition(4)
+    expected = set()
+    for lang in ("en", "fi"):
+        having = Counter(word for _, text, own, _ in texts if own == lang for word in set((text or "").lower().split()))
+        expected |= {word for word, _ in having.most_common(15)}
+    found = set(common_words(docs, ["en", "fi"]).tolist())
+    assert set(find_words(pa.array(sorted(expected))).hash.tolist()) <= found and len(found) <= 2 * COMMON_WORDS
+    assert find_words(pa.array(["once"])).hash[0] not in found
+
+
+def test_rare_languages_are_left_to_the_plain_rules(spark):
+    rng = random.Random(3)
+    rows = [(i, prose(rng, "en", 200), "en", "") for i in range(300)] + [(300, prose(rng, "fi", 200), "fi", ""), (301, prose(rng, "en", 200), None, "")]
+    found = {r["doc_id"]: r for r in judge_quality(spark.createDataFrame(rows, SCHEMA)).where("doc_id >= 300").collect()}
+    assert found[300]["kept"] and found[300]["word_distance"] is None
+    assert found[301]["kept"] and found[301]["word_distance"] < 0.2
