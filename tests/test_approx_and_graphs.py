@@ -104,4 +104,5 @@ def test_segments_cover_every_client(spark, sf001):
     seg = jobs.client_segments_job(spark, sf001)
     spend = jobs.client_spend_summary_job(spark, sf001)
     assert seg.count() == spend.count()
-    assert seg.select("segment").distinct().count() <= 4
+    sizes = [row["count"] for row in seg.groupBy("segment").count().collect()]
+    assert 2 <= len(sizes) <= 4 and max(sizes) < sum(sizes)
