@@ -25,10 +25,12 @@ OBSERVATION_SCHEMA = ("obs_id bigint, var_id string, dor_id bigint, obs_date tim
                       "fact double, received_at timestamp_ntz")
 
 
-def observation_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Observation files under ``source`` as a stream, ``files_per_batch`` files per batch."""
-    return (spark.readStream.schema(OBSERVATION_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def observation_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Observation files under ``source`` as a stream, ``files_per_batch`` files per batch; None takes all new ones."""
+    reader = spark.readStream.schema(OBSERVATION_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -53,7 +55,7 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 
 def start_observation_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
-                             files_per_batch: int = 1, wait: bool = True) -> StreamingQuery:
+                             files_per_batch: int | None = 1, wait: bool = True) -> StreamingQuery:
     """Keep the current-values table of measurements up to date as observation files arrive.
 
     Each batch is merged into the table, which rewrites only what the batch touches.
@@ -71,7 +73,7 @@ def current_values(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_yearly_totals(spark: SparkSession, source: str, roads: DataFrame, indicators: DataFrame, table: str,
-                        checkpoint: str, files_per_batch: int = 1, wait: bool = True) -> StreamingQuery:
+                        checkpoint: str, files_per_batch: int | None = 1, wait: bool = True) -> StreamingQuery:
     """Yearly totals per (indicator, road code, period type, year), updated as rows arrive.
 
     The running counts and sums are Spark's checkpointed aggregation state, so a restart neither
@@ -110,12 +112,13 @@ def _previous_batches_max(spark: SparkSession, state: str, batch_id: int):
 
 
 def start_late_quarantine(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          allowed_lateness_days: int = 365, files_per_batch: int = 1,
+                          allowed_lateness_days: int = 365, files_per_batch: int | None = 1,
                           wait: bool = True) -> StreamingQuery:
     """Route observations far behind the newest observation date seen so far to a quarantine.
 
     A row's watermark is the largest ``obs_date`` of all rows with a smaller ``obs_id`` minus
-    the allowed lateness. Files must arrive in ``obs_id`` order. The largest date of every batch
+    the allowed lateness. Batches must arrive in ``obs_id`` order; the files of one batch may hold its rows in any
+    order. The largest date of every batch
     is logged under ``out/state``, so the watermark survives a restart. Late rows go to
     ``out/quarantine``; the others pass unchanged to ``out/on_time``.
     """

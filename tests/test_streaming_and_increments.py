@@ -61,6 +61,19 @@ def test_late_rows_quarantined_across_batches(spark, tmp_path):
     assert on_time == [1, 3, 4]
 
 
+def test_files_that_arrive_together_are_one_batch(spark, tmp_path):
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    os.makedirs(feed)
+    # the older file has the larger ids
+    land(spark, feed, "a", [(3, "1", 1, day(1000), "P", 1.0, day(1000)), (4, "1", 1, day(10), "P", 1.0, day(1001))], stamp=1)
+    land(spark, feed, "b", [(1, "1", 1, day(500), "P", 1.0, day(998)), (2, "1", 1, day(20), "P", 1.0, day(999))], stamp=2)
+    start_late_quarantine(spark, feed, out, ckpt, files_per_batch=None)
+    land(spark, feed, "c", [(5, "1", 1, day(600), "P", 1.0, day(1002))], stamp=3)
+    start_late_quarantine(spark, feed, out, ckpt, files_per_batch=None)
+    got = {r.obs_id: r.watermark for r in quarantined(spark, out).collect()}
+    assert got == {2: day(500 - 365), 4: day(1000 - 365), 5: day(1000 - 365)}
+
+
 WB = ("sheet_id bigint, workbook string, sheet_pos int, sheet_name string, headers array<string>, "
       "received_at timestamp_ntz, row_id bigint, row_no int, cells array<string>")
 HEADERS = ["Мастер", "ВИН", "Операция", "кол-часов", "Цена ремонта", "Год", "Производитель", "Модель"]
