@@ -37,11 +37,14 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header line, replacing the dataset at ``path``."""
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
+    """Write ``df`` as CSV files with a header line, replacing the dataset at ``path``.
+
+    No file has more than ``rows_per_file`` rows: as quoted text may hold line breaks, one task reads a whole file.
+    """
     marked = {name: F.when(F.col(f"`{name}`").rlike(CSV_NULL_LIKE), F.concat(F.lit("\\"), F.col(f"`{name}`")))
               .otherwise(F.col(f"`{name}`")) for name, kind in df.dtypes if kind == "string"}
-    df.withColumns(marked).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.withColumns(marked).write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:

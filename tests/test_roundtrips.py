@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from depotflow.plans.exports import avro_to_json, export_csv, export_partitioned
 from depotflow.plans.observations import load_period_dictionary
-from depotflow.sinks import write_partitioned
-from depotflow.sources.files import avro_format, read_json_array, read_text_lines, read_xml_rows
+from depotflow.sinks import write_csv, write_partitioned
+from depotflow.sources.files import avro_format, read_exported_csv, read_json_array, read_text_lines, read_xml_rows
 
 OBS = "obs_id bigint, var_id string, dor_id bigint, obs_date timestamp_ntz, operiod string, fact double, received_at timestamp_ntz"
 
@@ -35,6 +35,15 @@ def test_csv_keeps_every_value(spark, tmp_path):
     assert text.startswith("obs_id,var_id,dor_id,obs_date,operiod,fact,received_at")
 
 
+def test_csv_files_have_a_bounded_number_of_rows(spark, tmp_path):
+    # made-up texts with line breaks
+    df = spark.range(0, 95, 1, 1).select("id", F.concat(F.lit("a\n"), "id").alias("text"))
+    write_csv(df, str(tmp_path / "csv"), rows_per_file=10)
+    back = read_exported_csv(spark, str(tmp_path / "csv"), df.schema)
+    sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sorted(sizes) == [5] + [10] * 9 and rows_equal(back.collect(), df.collect())
+
+
 def test_partitioned_export_rewrites_only_present_partitions(spark, tmp_path):
     cols = "obs_id bigint, var_key string, road_key string, dor_name string, var_name string, obs_date timestamp_ntz, year int, operiod string, fact double"
     t = dt.datetime(2001, 1, 31)
