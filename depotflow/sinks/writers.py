@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotflow.operators.lookup import null_safe_join, stored
@@ -57,15 +57,18 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], rows_per
     """Write Parquet partitioned by ``columns``; only partitions present in ``df`` are replaced.
 
     The partitions are counted first. Each gets at most one file for every ``rows_per_file`` rows it has or begins, so
-    small ones are not scattered over the files of all tasks and a large one is written by many.
+    small ones are not scattered over the files of all tasks and a large one is written by many. A task writes one
+    file, so what it sorts in memory does not grow with the table.
     """
     parts = [F.col(name).alias(f"_part_{name}") for name in columns]
     files = F.ceil(F.count(F.lit(1)) / rows_per_file)
-    sizes = stored(df.groupBy(*parts).agg(files.alias("_files")), "partitions")
+    counted = df.groupBy(*parts).agg(files.alias("_files"))
+    earlier = Window.orderBy(*[f"_part_{name}" for name in columns]).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stored(counted.withColumn("_first", F.coalesce(F.sum("_files").over(earlier), F.lit(0))), "partitions")
     spread = F.pmod(F.xxhash64(*[F.col(f"`{name}`") for name in df.columns]), "_files")
     sized = null_safe_join(df, sizes, [(name, f"_part_{name}") for name in columns], how="inner")
     total = sizes.agg(F.coalesce(F.sum("_files"), F.lit(1))).first()[0]
-    (sized.repartition(total, *columns, spread).drop("_files").write.mode("overwrite")
+    (sized.repartitionById(total, (F.col("_first") + spread).cast("int")).drop("_files", "_first").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
 
 

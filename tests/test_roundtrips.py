@@ -69,6 +69,15 @@ def test_partitions_have_files_by_their_size(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 1000
 
 
+def test_a_task_writes_one_file_of_a_partitioned_dataset(spark, tmp_path):
+    rows = spark.range(0, 1000, 1, 4).select("id", (F.col("id") % 20).alias("group"))
+    write_partitioned(rows, str(tmp_path), ["group"], rows_per_file=30)
+    files = [f for folder in os.listdir(tmp_path) if "=" in folder for f in os.listdir(tmp_path / folder) if f.endswith(".parquet")]
+    tasks = {f.split("-")[1] for f in files}  # part-<task>-...
+    assert len(files) == len(tasks) == 40
+    assert spark.read.parquet(str(tmp_path)).count() == 1000
+
+
 def test_avro_to_json_keeps_text_and_nulls(spark, tmp_path):
     # made-up dictionary rows
     roads = spark.createDataFrame([(1, " Заречная "), (2, None), (2, None)], "dor_id bigint, name string")
