@@ -87,7 +87,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame) -> list[Part]:
         """Write rows, resolved, to a new folder; returns its part of each bucket."""
         folder = f"parts/{uuid.uuid4().hex}"
-        self.resolve(rows).withColumn("bucket", self.bucket).repartition(self.buckets, "bucket").write.partitionBy(
+        self.resolve(rows).withColumn("bucket", self.bucket).repartitionById(self.buckets, F.col("bucket")).write.partitionBy(
             "bucket").parquet(f"{self.path}/{folder}")
         written = self.spark.read.schema(f"{self.schema}, bucket int").parquet(f"{self.path}/{folder}")
         return [Part(row["bucket"], folder, row["count"]) for row in written.groupBy("bucket").count().collect()]

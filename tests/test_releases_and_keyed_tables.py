@@ -95,6 +95,13 @@ def test_batches_touch_only_their_buckets_and_replays_change_nothing(spark, tmp_
     assert {r.key: r.value for r in table.read().collect()} == expected
 
 
+def test_each_bucket_is_written_by_a_task_of_its_own(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], latest, "key string, value string, version long", buckets=12)
+    table.merge(spark.range(600).selectExpr("string(id) AS key", "'v' AS value", "id AS version"), 0)
+    files = list(tmp_path.glob("parts/*/bucket=*/part-*.parquet"))
+    assert len({file.parent.name for file in files}) == len({file.name.split("-")[1] for file in files}) == len(files) == 12
+
+
 def test_late_rows_do_not_replace_newer_measurements(spark, tmp_path):
     day = dt.datetime(2003, 1, 31)
     schema = "obs_id long, var_id string, dor_id long, obs_date timestamp_ntz, operiod string, fact double, received_at timestamp_ntz"
